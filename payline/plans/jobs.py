@@ -241,11 +241,12 @@ def replay_batches(store: TableStore, bronze: DataFrame, strict: bool = False,
     """
     order = (
         bronze.groupBy("_batch_id").agg(F.max("_ingested_at").alias("_last"))
-        .select("_batch_id", F.row_number().over(
-            _batch_order_window()).alias("_seq"))
+        .select(F.col("_batch_id").alias("_order_batch"),
+                F.row_number().over(_batch_order_window()).alias("_seq"))
     )
-    staged = bronze.join(order, bronze["_batch_id"].eqNullSafe(order["_batch_id"]), "inner") \
-        .select(*[bronze[c] for c in bronze.columns], order["_seq"])
+    rows = bronze.alias("rows")
+    staged = rows.join(order, F.col("rows._batch_id").eqNullSafe(F.col("_order_batch")), "inner") \
+        .select(*[F.col(f"rows.`{c}`") for c in bronze.columns], "_seq")
     store.replace(staged, "replay_input", ["_seq"])
     positions = [r[0] for r in order.select("_seq").orderBy("_seq").collect()]
     source = store.spark.read.parquet(store.path("replay_input"))
@@ -260,3 +261,43 @@ def _batch_order_window():
 
     # One row per batch: the ordering window sees batch summaries, not rows.
     return Window.orderBy(F.col("_last").asc_nulls_last(), F.col("_batch_id").asc_nulls_last())
+
+
+# -- schema changes -------------------------------------------------------
+
+def align_to(df: DataFrame, schema) -> DataFrame:
+    """Select ``schema``'s columns from ``df``: missing ones as typed NULLs, others cast to the new type."""
+    present = set(df.columns)
+    return df.select(*[
+        (F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in schema.fields
+    ])
+
+
+def append_syncing_columns(store: TableStore, name: str, incoming: DataFrame,
+                           partition_by: list[str] | None = None) -> list[str]:
+    """Append rows whose columns may differ from the stored table, adopting the incoming column set.
+
+    New columns are NULL in old rows, dropped columns disappear, changed types
+    take the incoming type.  When nothing changed this is a plain append;
+    otherwise the whole table is rewritten next to itself and swapped in.
+    Returns the table's column order after the append.
+    """
+    if not store.exists(name):
+        store.replace(incoming, name, partition_by)
+        return incoming.columns
+    stored = store.stored_schema(name)
+    same = {(f.name, f.dataType) for f in stored.fields} == {(f.name, f.dataType) for f in incoming.schema.fields}
+    if same:
+        store.append(incoming.select([f.name for f in stored.fields]), name, partition_by)
+        return incoming.columns
+    old = store.spark.read.parquet(store.path(name))
+    combined = align_to(old, incoming.schema).unionByName(incoming)
+    store.replace_via_copy(combined, name, partition_by)
+    return incoming.columns
+
+
+def resume_run(store: TableStore, raw: DataFrame, as_of: date, loaded_at: datetime | None = None) -> DataFrame:
+    """Rerun a stopped scheduled run from its first step; bronze loads nothing twice and silver reads its own mark."""
+    refresh(store, raw, as_of, loaded_at=loaded_at)
+    return store.read(SILVER, SILVER_SCHEMA)
