@@ -19,8 +19,7 @@ LOADED_AT_SQL = "TIMESTAMPTZ '2026-01-05 00:00:00+00'"
 BRONZE_CTE = """
 bronze AS (
     SELECT symbol, date, recordDate, paymentDate, declarationDate, adjDividend, dividend, "yield",
-           frequency, _ingested_at, CAST(_ingested_at AT TIME ZONE 'UTC' AS DATE) AS _ingested_date,
-           _source, _batch_id, false AS _new
+           frequency, _ingested_at, _ingested_date, _source, _batch_id, false AS _new
     FROM bronze_landed
     UNION ALL
     SELECT symbol, date, recordDate, paymentDate, declarationDate, adjDividend, dividend, "yield",

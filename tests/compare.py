@@ -30,7 +30,8 @@ def norm(v):
     if isinstance(v, Decimal):
         return format(v.normalize(), "f") if v == v else str(v)
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        # Doubles from pow() may differ in the last bits between the JVM and DuckDB.
+        return None if math.isnan(v) else float(f"{v:.12g}")
     if isinstance(v, int):
         return v
     if isinstance(v, dt.datetime):
