@@ -1,22 +1,23 @@
 """Keep one row per key.
 
-The winner is found with ``max`` over a struct of the ordering columns
-followed by every other column.  That is a plain aggregation, so Spark
-combines rows map-side before the shuffle: a key delivered in every batch
-(a hot symbol re-sent thousands of times) shrinks to one row per input
-partition before it moves, and no task ever holds a whole group.  Struct
-comparison puts NULL below any value, and the trailing columns break ties
-deterministically, so reruns pick the same row.
+The winner is the first row of its key in a window ordered by the ordering
+columns and then every other column, all descending with NULL last, kept by
+``row_number() == 1``.  Spark plans that filter with a partial
+``WindowGroupLimit`` before the shuffle: every input partition sends at most
+one row per key, so a key delivered in every batch (a hot symbol re-sent
+thousands of times) shrinks before it moves, and no task holds a whole
+group.  The trailing columns break ties deterministically, so reruns pick
+the same row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-WINNER = "_winner"
+RANK = "_keep_rank"
 
 
 def keep_latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -27,9 +28,5 @@ def keep_latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     """
     keys, order = list(keys), list(order)
     rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.struct(*[F.col(c) for c in order + rest])
-    winners = df.groupBy(*keys).agg(F.max(packed).alias(WINNER))
-    return winners.select(
-        *[F.col(k) for k in keys],
-        *[F.col(WINNER)[c].alias(c) for c in order + rest],
-    ).select(df.columns)
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order + rest])
+    return df.withColumn(RANK, F.row_number().over(w)).where(F.col(RANK) == 1).drop(RANK)

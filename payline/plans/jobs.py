@@ -125,17 +125,22 @@ def upsert_silver(store: TableStore, bronze: DataFrame, strict: bool = False,
                   loaded_at: datetime | None = None, report: bool = True) -> SilverLoad:
     """Clean and deduplicate bronze rows newer than silver's mark, then upsert them by key.
 
-    The mark is read once, before any write.  The updates are staged as a
-    table so they are computed once; only the ex_year partitions they touch
-    are read back and rewritten.  Keys match null-safely, nothing is deleted,
+    The mark is read once, before any write.  With ``report`` the updates are
+    staged as a table so they are computed once for the report and the write;
+    without it the touched years come from the new rows directly.  Only the
+    ex_year partitions the updates touch are read back and rewritten.  Keys match null-safely, nothing is deleted,
     and an update replaces the stored row whatever its flag.
     """
     mark = high_water_mark_micros(store.read(SILVER, SILVER_SCHEMA))
-    updates = build_silver(newer_than(bronze, mark), strict, loaded_at)
-    store.replace(updates, SILVER_UPDATES)
-    updates = store.read(SILVER_UPDATES, SILVER_SCHEMA)
-    touched = sorted((r[0] for r in updates.select("ex_year").distinct().collect()),
-                     key=lambda y: (y is None, y))
+    fresh = newer_than(bronze, mark)
+    updates = build_silver(fresh, strict, loaded_at)
+    if report:
+        store.replace(updates, SILVER_UPDATES)
+        updates = store.read(SILVER_UPDATES, SILVER_SCHEMA)
+        years = updates.select("ex_year")
+    else:
+        years = parse_fields(fresh, strict, keep=[]).select(F.year("ex_date").alias("ex_year"))
+    touched = sorted((r[0] for r in years.distinct().collect()), key=lambda y: (y is None, y))
     if not touched:
         if report:
             store.replace(_empty_upsert_report(updates), UPSERT_REPORT)
