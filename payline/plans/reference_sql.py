@@ -372,7 +372,7 @@ SELECT _batch_id, count(*) AS rows, min(_ingested_date) AS first_ingested_date
 FROM bronze_landed GROUP BY _batch_id"""
 
 SOURCE_VOLUME_BY_MONTH_SQL = f"""{_with(BRONZE_CTE)}
-SELECT CAST(date_trunc('month', _ingested_date) AS DATE) AS month, _source, count(*) AS rows
+SELECT CAST(date_trunc('month', _ingested_at AT TIME ZONE 'UTC') AS DATE) AS month, _source, count(*) AS rows
 FROM bronze GROUP BY 1, 2"""
 
 EXACT_DUPLICATE_ROWS_SQL = f"""{_with(BRONZE_CTE)}
