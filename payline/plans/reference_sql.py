@@ -578,6 +578,73 @@ UNION ALL SELECT 'payout_calendar', (SELECT count(*) FROM payout_calendar)"""
 REFRESH_INCREMENTAL_SQL = _table_counts(INCREMENTAL_BASE)
 REFRESH_FULL_SQL = _table_counts(SILVER_BASE)
 
+_PAYLOAD_FIELDS = ["symbol", "date", "recordDate", "paymentDate", "declarationDate", "adjDividend", "dividend",
+                   "yield", "frequency"]
+_NUMBER_TOKEN = r"-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
+
+
+def _payload_field(name: str) -> str:
+    """A top-level field as text: JSON numbers as written in the payload, strings decoded, null as NULL."""
+    path = f"'$.\"{name}\"'"
+    raw = f"regexp_extract(payload, '\"{name}\"\\s*:\\s*({_NUMBER_TOKEN})', 1)"
+    return (f"CASE WHEN json_type(payload, {path}) IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT') THEN {raw} "
+            f"ELSE json_extract_string(payload, {path}) END AS \"{name}\"")
+
+
+INGESTED_CTE = f"""
+valid_messages AS (SELECT * FROM dividend_messages WHERE {_MESSAGE_VALID}),
+ranked_messages AS (
+    SELECT *, CASE WHEN message_id IS NULL THEN 1 ELSE row_number() OVER (
+        PARTITION BY message_id ORDER BY log_partition, log_offset, topic) END AS _copy
+    FROM valid_messages
+),
+ingested AS (
+    SELECT topic, log_partition, log_offset, publish_time, message_id,
+           {", ".join(_payload_field(f) for f in _PAYLOAD_FIELDS)}
+    FROM ranked_messages WHERE _copy = 1
+)"""
+
+INGEST_MESSAGES_SQL = f"{_with(INGESTED_CTE)}\nSELECT * FROM ingested"
+
+STREAM_SILVER_CTE = f"""{INGESTED_CTE},
+m_parsed AS (
+    SELECT upper(trim(symbol, ' ')) AS symbol, {_iso('date')} AS ex_date, {_iso('recordDate')} AS record_date,
+           {_iso('paymentDate')} AS payment_date, {_iso('declarationDate')} AS declaration_date,
+           TRY_CAST(adjDividend AS DECIMAL(12, 6)) AS dividend_adj, TRY_CAST(dividend AS DECIMAL(12, 6)) AS dividend_raw,
+           CAST(round(TRY_CAST("yield" AS DECIMAL(18, 10)) * 100, 6) AS DECIMAL(19, 6)) AS yield_pct,
+           CASE WHEN frequency IS NULL THEN NULL ELSE {INITCAP_FREQUENCY} END AS frequency,
+           publish_time, topic, log_partition, log_offset
+    FROM ingested
+),
+m_typed AS (
+    SELECT symbol, ex_date, record_date, payment_date, declaration_date, CAST(year(ex_date) AS INTEGER) AS ex_year,
+           dividend_adj, dividend_raw, yield_pct, frequency,
+           CAST(CASE frequency WHEN 'Quarterly' THEN 91 WHEN 'Monthly' THEN 30
+                WHEN 'Semi-annual' THEN 182 WHEN 'Annual' THEN 365 END AS INTEGER) AS frequency_days,
+           CAST(payment_date - ex_date AS INTEGER) AS days_to_payment,
+           CAST(ex_date - declaration_date AS INTEGER) AS declaration_to_ex_lag,
+           CAST(record_date - ex_date AS INTEGER) AS ex_to_record_lag,
+           CASE WHEN dividend_adj <> dividend_raw THEN true WHEN yield_pct = 0 THEN true
+                WHEN dividend_adj <= 0 THEN true WHEN payment_date < ex_date THEN true ELSE false END AS dq_flag,
+           publish_time, topic, log_partition, log_offset
+    FROM m_parsed
+),
+stream_silver AS (
+    SELECT * EXCLUDE (_rn, log_partition, log_offset) FROM (
+        SELECT *, row_number() OVER (PARTITION BY symbol, ex_date
+                                     ORDER BY publish_time DESC, log_partition DESC, log_offset DESC) AS _rn
+        FROM m_typed)
+    WHERE _rn = 1
+)"""
+
+STREAM_SILVER_SQL = f"{_with(STREAM_SILVER_CTE)}\nSELECT * FROM stream_silver"
+
+STREAM_LATEST_EVENT_PER_SYMBOL_SQL = f"""{_with(STREAM_SILVER_CTE)}
+SELECT symbol, ex_date, payment_date, dividend_adj, frequency, dq_flag, publish_time FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ex_date DESC) AS rn
+    FROM stream_silver WHERE symbol IS NOT NULL AND ex_date IS NOT NULL)
+WHERE rn = 1"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "load_silver_full": LOAD_SILVER_FULL_SQL,
@@ -636,4 +703,7 @@ BY_QUERY = {
     "incremental_vs_full_diff": INCREMENTAL_VS_FULL_DIFF_SQL,
     "refresh_incremental": REFRESH_INCREMENTAL_SQL,
     "refresh_full": REFRESH_FULL_SQL,
+    "ingest_messages": INGEST_MESSAGES_SQL,
+    "stream_silver": STREAM_SILVER_SQL,
+    "stream_latest_event_per_symbol": STREAM_LATEST_EVENT_PER_SYMBOL_SQL,
 }
