@@ -7,7 +7,7 @@ events never shift a look-back.  Builders return unsorted rows; apply
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -124,12 +124,13 @@ def project_next(latest: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def payout_calendar(silver: DataFrame, as_of: date, loaded_at: datetime | None = None) -> DataFrame:
+def payout_calendar(silver: DataFrame, as_of: date | None = None, loaded_at: datetime | None = None) -> DataFrame:
     """Every clean event as a confirmed row, plus one projected next payment per symbol.
 
-    A projection is kept only when its payment date is on or after ``as_of``;
-    symbols without a nominal cadence get none.
+    A projection is kept only when its payment date is on or after ``as_of``
+    (today in UTC when not given); symbols without a nominal cadence get none.
     """
+    as_of = as_of or datetime.now(timezone.utc).date()
     clean = clean_rows(silver)
     confirmed = clean.select(
         "symbol", "ex_date", "payment_date", "declaration_date",

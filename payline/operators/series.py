@@ -55,3 +55,14 @@ def running_increases(value: str, previous: str, w: WindowSpec) -> Column:
 def in_series_order(df: DataFrame, key: str = "symbol", order: str = "ex_date") -> DataFrame:
     """Sort by symbol, then ex-date, ascending with NULL first."""
     return df.orderBy(F.col(key).asc_nulls_first(), F.col(order).asc_nulls_first())
+
+
+def by_series_range(df: DataFrame, key: str = "symbol") -> DataFrame:
+    """Range-partition rows by symbol, for series windows whose output is then sorted by symbol and ex-date.
+
+    A range partitioning on the symbol satisfies both the windows (all rows
+    of a symbol together) and the global sort (partitions in symbol order),
+    so the window's sort within each partition is the final order: one
+    shuffle instead of a hash shuffle followed by a range shuffle.
+    """
+    return df.repartitionByRange(F.col(key).asc_nulls_first())

@@ -26,7 +26,7 @@ from payline.operators.incremental import (
     upsert_rows,
 )
 from payline.operators.marts import dividend_growth, payout_calendar, yield_history
-from payline.operators.series import in_series_order
+from payline.operators.series import by_series_range, in_series_order
 from payline.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
 from payline.sources.tables import TableStore, new_run_id
 
@@ -38,6 +38,7 @@ GOLD = ("yield_history", "dividend_growth", "payout_calendar")
 BRONZE_CHECKS = "bronze_checks"
 SILVER_UPDATES = "silver_updates"
 UPSERT_REPORT = "silver_upsert_report"
+PARSE_FAILURES = "silver_parse_failures"
 
 BRONZE_PARTITIONS = ["_ingested_date"]
 SILVER_PARTITIONS = ["ex_year"]
@@ -109,15 +110,30 @@ class SilverLoad:
     mode: str
     mark_micros: int | None = None
     touched_years: list[int | None] = field(default_factory=list)
+    parse_failures: int = 0
+
+
+def record_parse_failures(store: TableStore, rows: DataFrame) -> int:
+    """Write the values a lenient load turns into NULL, per field and value; returns how many there are.
+
+    Runs before silver is written, so the report exists even if the load then fails.
+    """
+    from payline.operators.reports import value_parse_failures
+
+    store.replace(value_parse_failures(rows).coalesce(1), PARSE_FAILURES)
+    total = store.spark.read.parquet(store.path(PARSE_FAILURES)).agg(F.sum("rows")).first()[0] or 0
+    if total:
+        log.warning("%d raw values could not be parsed and load as NULL; see %s", total, PARSE_FAILURES)
+    return int(total)
 
 
 def load_silver(store: TableStore, bronze: DataFrame, full_refresh: bool = False, strict: bool = False,
                 loaded_at: datetime | None = None, report: bool = True) -> SilverLoad:
     """Load silver from bronze rows: a full rebuild, or an incremental upsert of rows after the mark."""
     if full_refresh or not store.exists(SILVER):
-        store.replace(build_silver(bronze, strict, loaded_at).hint("rebalance", *SILVER_PARTITIONS),
-                      SILVER, SILVER_PARTITIONS)
-        return SilverLoad(mode="full")
+        failures = 0 if strict else record_parse_failures(store, bronze)
+        store.replace(build_silver(bronze, strict, loaded_at), SILVER, SILVER_PARTITIONS)
+        return SilverLoad(mode="full", parse_failures=failures)
     return upsert_silver(store, bronze, strict, loaded_at, report)
 
 
@@ -133,6 +149,7 @@ def upsert_silver(store: TableStore, bronze: DataFrame, strict: bool = False,
     """
     mark = high_water_mark_micros(store.read(SILVER, SILVER_SCHEMA))
     fresh = newer_than(bronze, mark)
+    failures = 0 if strict or not report else record_parse_failures(store, fresh)
     updates = build_silver(fresh, strict, loaded_at)
     if report:
         store.replace(updates, SILVER_UPDATES)
@@ -144,12 +161,12 @@ def upsert_silver(store: TableStore, bronze: DataFrame, strict: bool = False,
     if not touched:
         if report:
             store.replace(_empty_upsert_report(updates), UPSERT_REPORT)
-        return SilverLoad(mode="incremental", mark_micros=mark, touched_years=[])
+        return SilverLoad(mode="incremental", mark_micros=mark, touched_years=[], parse_failures=failures)
     existing = store.read(SILVER, SILVER_SCHEMA).where(_year_in(touched))
     if report:
         store.replace(_upsert_report(existing, updates), UPSERT_REPORT)
     store.overwrite_partitions(upsert_rows(existing, updates, EVENT_KEY), SILVER, SILVER_PARTITIONS)
-    return SilverLoad(mode="incremental", mark_micros=mark, touched_years=touched)
+    return SilverLoad(mode="incremental", mark_micros=mark, touched_years=touched, parse_failures=failures)
 
 
 def _year_in(years: list[int | None]):
@@ -194,11 +211,12 @@ def read_upsert_report(store: TableStore) -> DataFrame:
 
 # -- gold -----------------------------------------------------------------
 
-def build_gold(store: TableStore, as_of: date, loaded_at: datetime | None = None) -> None:
+def build_gold(store: TableStore, as_of: date | None = None, loaded_at: datetime | None = None) -> None:
     """Rebuild the three gold tables in full from stored silver, each in series order."""
     silver = store.read(SILVER, SILVER_SCHEMA)
-    store.replace(in_series_order(yield_history(silver, loaded_at)), "yield_history")
-    store.replace(in_series_order(dividend_growth(silver, loaded_at)), "dividend_growth")
+    ranged = by_series_range(silver)
+    store.replace(in_series_order(yield_history(ranged, loaded_at)), "yield_history")
+    store.replace(in_series_order(dividend_growth(ranged, loaded_at)), "dividend_growth")
     store.replace(in_series_order(payout_calendar(silver, as_of, loaded_at)), "payout_calendar")
 
 
@@ -211,7 +229,7 @@ def read_gold(store: TableStore, name: str) -> DataFrame:
 TABLES = (BRONZE, SILVER) + GOLD
 
 
-def refresh(store: TableStore, raw: DataFrame, as_of: date, full_refresh: bool = False,
+def refresh(store: TableStore, raw: DataFrame, as_of: date | None = None, full_refresh: bool = False,
             strict: bool = False, loaded_at: datetime | None = None) -> DataFrame:
     """One whole run: land bronze, check it, load silver, rebuild gold; rows per written table.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from payline.operators import marts, reports
 from payline.operators.checks import check_not_null
 from payline.operators.incremental import high_water_mark
-from payline.operators.series import in_series_order
+from payline.operators.series import by_series_range, in_series_order
 from payline.plans import inputs, jobs
 from payline.plans.inputs import AS_OF, LOADED_AT
 from payline.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
@@ -230,8 +230,10 @@ def declared_upcoming_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- gold -----------------------------------------------------------------
 
-def _gold(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _gold(spark: SparkSession, data_dir: str, name: str, ordered: bool = False) -> DataFrame:
     silver = inputs.silver(spark, data_dir)
+    if ordered and name != "payout_calendar":
+        silver = by_series_range(silver)
     if name == "yield_history":
         return marts.yield_history(silver, LOADED_AT)
     if name == "dividend_growth":
@@ -242,7 +244,7 @@ def _gold(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def _gold_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Rebuild one gold table in full in a fresh store and return it in series order."""
     store = run_store(spark, name)
-    store.replace(in_series_order(_gold(spark, data_dir, name)), name)
+    store.replace(in_series_order(_gold(spark, data_dir, name, ordered=True)), name)
     return in_series_order(jobs.read_gold(store, name))
 
 

@@ -97,3 +97,12 @@ def test_schema_sync_adopts_incoming_columns(spark, store):
     got = spark.read.parquet(store.path("t")).select(cols)
     assert got.dtypes == [("k", "int"), ("a", "bigint"), ("c", "string")]
     assert sorted(got.collect(), key=lambda r: r.k) == [(1, 2, None), (2, 3, "y")]
+
+
+def test_unparseable_values_are_counted_before_silver(spark, store):
+    rows = [ev("K1", "N/A", "b1", T1), ev("K2", "0.30", "b1", T1, date="2024-3-1"), ev("K3", "0.40", "b1", T1)]
+    jobs.load_bronze(store, raw_df(spark, rows))
+    result = jobs.load_silver(store, store.read(jobs.BRONZE, BRONZE_SCHEMA))
+    assert result.parse_failures == 3
+    report = {(r.field, r.raw_value): r.rows for r in spark.read.parquet(store.path(jobs.PARSE_FAILURES)).collect()}
+    assert report == {("adjDividend", "N/A"): 1, ("dividend", "N/A"): 1, ("date", "2024-3-1"): 1}

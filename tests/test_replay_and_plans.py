@@ -87,3 +87,14 @@ def test_gold_windows_share_one_exchange(spark, data_root, store):
     silver = store.read(jobs.SILVER, SILVER_SCHEMA)
     for df in (marts.yield_history(silver), marts.dividend_growth(silver)):
         assert plan_text(df).count("Exchange hashpartitioning") == 1
+
+
+def test_sorted_gold_needs_one_shuffle(spark, data_root, store):
+    from payline.operators import marts
+    from payline.operators.series import by_series_range, in_series_order
+    from payline.schemas import SILVER_SCHEMA
+
+    jobs.load_silver(store, inputs.bronze(spark, f"{data_root}/sf0.001"), full_refresh=True)
+    ranged = by_series_range(store.read(jobs.SILVER, SILVER_SCHEMA))
+    for df in (marts.yield_history(ranged), marts.dividend_growth(ranged)):
+        assert plan_text(in_series_order(df)).count("Exchange") == 1
