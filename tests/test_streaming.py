@@ -98,3 +98,33 @@ def test_hourly_counts(spark):
     assert got[datetime(2025, 11, 1, 0)] == (6, 5, 3)
     assert got[datetime(2025, 11, 1, 1)] == (1, 1, 0)
     assert got[datetime(2025, 10, 31, 23)] == (1, 1, 0)
+
+
+def test_restart_from_checkpoint_neither_loses_nor_repeats(spark, tmp_path):
+    from payline.sources.storage import run_store
+
+    store = run_store(spark, "restart")
+    folder = tmp_path / "log"
+    spark.createDataFrame(MESSAGES[:5], MESSAGE_SCHEMA).coalesce(1).write.parquet(str(folder / "part0"))
+    def stream():
+        return spark.readStream.schema(MESSAGE_SCHEMA).parquet(str(folder) + "/part*")
+
+    checkpoint = store.path("_ck/capture")
+    capture.start_capture(spark, stream(), store, checkpoint).awaitTermination()
+    assert _landed(store) == [("dividends.v1", 0, 0)]
+    spark.createDataFrame(MESSAGES[5:], MESSAGE_SCHEMA).coalesce(1).write.parquet(str(folder / "part1"))
+    capture.start_capture(spark, stream(), store, checkpoint).awaitTermination()
+    capture.start_capture(spark, stream(), store, checkpoint).awaitTermination()
+    assert _landed(store) == [("dividends.v1", 0, 0), ("dividends.v1", 1, 0), ("dividends.v1", 1, 1), ("dividends.v1", 1, 2)]
+    assert capture.position_table(store).count() == len(MESSAGES)
+
+
+def test_replayed_micro_batch_is_written_once(spark):
+    from payline.sources.storage import run_store
+
+    store = run_store(spark, "replayed")
+    sink = capture.LogCapture(store)
+    batch = spark.createDataFrame(MESSAGES, MESSAGE_SCHEMA)
+    sink(batch, 0)
+    sink(batch, 0)
+    assert len(_landed(store)) == 4 and capture.quarantine_table(store).count() == 3
