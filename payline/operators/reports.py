@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from payline.functions.cleaning import (
     amount,
+    utc_date,
     cadence_days,
     iso_date,
     normalize_frequency,
@@ -488,3 +489,43 @@ def silver_diff(full: DataFrame, incremental: DataFrame) -> DataFrame:
     )
     return out.where(~(F.col("in_full") & F.col("in_incremental"))
                      | ~F.col("full_ingested_at").eqNullSafe(F.col("incremental_ingested_at")))
+
+
+def yield_band_breaks(silver: DataFrame, rows: int = 8, min_rows: int = 4) -> DataFrame:
+    """Clean events whose yield leaves the range of the ``rows`` clean events before it.
+
+    The band is the minimum and maximum yield_pct of up to ``rows`` preceding
+    clean events of the symbol, shown only when at least ``min_rows`` of them
+    exist; ``direction`` tells whether the yield broke above or below it.
+    """
+    w = series_window()
+    before = w.rowsBetween(-rows, -1)
+    banded = clean_rows(silver).where(F.col("yield_pct").isNotNull()).select(
+        "symbol", "ex_date", "yield_pct",
+        F.min("yield_pct").over(before).alias("band_min"),
+        F.max("yield_pct").over(before).alias("band_max"),
+        F.count(F.lit(1)).over(before).alias("_n"),
+    )
+    direction = (F.when(F.col("yield_pct") > F.col("band_max"), "above")
+                 .when(F.col("yield_pct") < F.col("band_min"), "below"))
+    return banded.where((F.col("_n") >= min_rows) & direction.isNotNull()).select(
+        "symbol", "ex_date", "yield_pct", "band_min", "band_max", direction.alias("direction"))
+
+
+def feed_freshness(typed: DataFrame) -> DataFrame:
+    """Per batch: rows, events dated after the write, and days from the newest past ex-date to the write.
+
+    A growing lag means the feed stopped delivering recent events.
+    """
+    write_day = utc_date("_ingested_at")
+    dated = typed.select("_batch_id", "ex_date", write_day.alias("_day"), "_ingested_at")
+    per_batch = dated.groupBy("_batch_id").agg(
+        _count().alias("rows"),
+        F.max("_ingested_at").alias("last_ingested_at"),
+        F.count_if(F.col("ex_date") > F.col("_day")).alias("future_events"),
+        F.max(F.when(F.col("ex_date") <= F.col("_day"), F.col("ex_date"))).alias("newest_past_ex_date"),
+    )
+    return per_batch.select(
+        "_batch_id", "rows", "last_ingested_at", "future_events", "newest_past_ex_date",
+        F.datediff(utc_date("last_ingested_at"), F.col("newest_past_ex_date")).alias("lag_days"),
+    )

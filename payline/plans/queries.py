@@ -224,6 +224,16 @@ def yield_median_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.yield_median_by_year(inputs.silver(spark, data_dir))
 
 
+def yield_band_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean events whose yield breaks out of the band of the eight clean events before them."""
+    return reports.yield_band_breaks(inputs.silver(spark, data_dir))
+
+
+def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bronze batch: how recent its newest past event is, and how many future events it carries."""
+    return reports.feed_freshness(inputs.typed_bronze(spark, data_dir))
+
+
 def declared_upcoming_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.declared_upcoming_events(inputs.silver(spark, data_dir), AS_OF)
 

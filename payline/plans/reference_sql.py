@@ -645,6 +645,25 @@ SELECT symbol, ex_date, payment_date, dividend_adj, frequency, dq_flag, publish_
     FROM stream_silver WHERE symbol IS NOT NULL AND ex_date IS NOT NULL)
 WHERE rn = 1"""
 
+YIELD_BAND_BREAKS_SQL = f"""{SILVER_BASE},
+banded AS (
+    SELECT symbol, ex_date, yield_pct, min(yield_pct) OVER w AS band_min, max(yield_pct) OVER w AS band_max,
+           count(*) OVER w AS n
+    FROM clean WHERE yield_pct IS NOT NULL
+    WINDOW w AS (PARTITION BY symbol ORDER BY ex_date ASC NULLS FIRST ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING)
+)
+SELECT symbol, ex_date, yield_pct, band_min, band_max,
+       CASE WHEN yield_pct > band_max THEN 'above' ELSE 'below' END AS direction
+FROM banded WHERE n >= 4 AND (yield_pct > band_max OR yield_pct < band_min)"""
+
+FEED_FRESHNESS_SQL = f"""{_with(BRONZE_CTE, TYPED_CTE)},
+dated AS (SELECT _batch_id, ex_date, CAST(_ingested_at AT TIME ZONE 'UTC' AS DATE) AS day, _ingested_at FROM typed)
+SELECT _batch_id, count(*) AS rows, max(_ingested_at) AS last_ingested_at,
+       count(*) FILTER (WHERE ex_date > day) AS future_events,
+       max(ex_date) FILTER (WHERE ex_date <= day) AS newest_past_ex_date,
+       CAST(CAST(max(_ingested_at) AT TIME ZONE 'UTC' AS DATE) - max(ex_date) FILTER (WHERE ex_date <= day) AS INTEGER) AS lag_days
+FROM dated GROUP BY _batch_id"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "load_silver_full": LOAD_SILVER_FULL_SQL,
@@ -706,4 +725,6 @@ BY_QUERY = {
     "ingest_messages": INGEST_MESSAGES_SQL,
     "stream_silver": STREAM_SILVER_SQL,
     "stream_latest_event_per_symbol": STREAM_LATEST_EVENT_PER_SYMBOL_SQL,
+    "yield_band_breaks": YIELD_BAND_BREAKS_SQL,
+    "feed_freshness": FEED_FRESHNESS_SQL,
 }
