@@ -1,4 +1,4 @@
-"""Table contracts and the cadence table that drives cleaning and growth."""
+"""Table schemas and the cadence table that drives cleaning and growth."""
 
 from __future__ import annotations
 

@@ -48,7 +48,7 @@ class TableStore:
 
     # -- reads -------------------------------------------------------------
     def read(self, name: str, schema: T.StructType) -> DataFrame:
-        """Read a table with its contract schema, columns in contract order.
+        """Read a table with its declared schema, columns in declared order.
 
         Passing the schema keeps partition columns typed even when the only
         partition is NULL, and lets an empty table read back with its columns.
