@@ -12,7 +12,6 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payline.functions.cleaning import MICROS_PER_DAY
 
 # Mark used when silver holds no stamped row: 1900-01-01 00:00:00 UTC.
 FLOOR_MARK = datetime(1900, 1, 1, tzinfo=timezone.utc)
@@ -66,18 +65,15 @@ def mark_literal(mark_micros: int) -> Column:
     return F.timestamp_micros(F.lit(mark_micros))
 
 
-def newer_than(df: DataFrame, mark_micros: int, ts: str = "_ingested_at",
-               date_col: str | None = "_ingested_date") -> DataFrame:
+def newer_than(df: DataFrame, mark_micros: int, ts: str = "_ingested_at") -> DataFrame:
     """Rows written strictly after the mark; NULL write times never pass.
 
-    When the input is partitioned by the UTC ingest date, the implied
-    ``date >= date(mark)`` filter prunes whole partitions.
+    The comparison is on the write time itself: it is pushed into the
+    Parquet scan, whose row-group statistics skip data written before the
+    mark.  The ingest-date partition column is not used to prune, because a
+    stored date need not agree with the write time.
     """
-    cond = F.col(ts) > mark_literal(mark_micros)
-    if date_col and date_col in df.columns:
-        mark_day = mark_micros // MICROS_PER_DAY
-        cond = cond & (F.col(date_col) >= F.date_from_unix_date(F.lit(mark_day)))
-    return df.where(cond)
+    return df.where(F.col(ts) > mark_literal(mark_micros))
 
 
 def not_newer_than(df: DataFrame, mark_micros: int, ts: str = "_ingested_at") -> DataFrame:

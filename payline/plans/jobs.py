@@ -260,32 +260,21 @@ def replay_batches(store: TableStore, bronze: DataFrame, strict: bool = False,
     Batches are ordered by their latest write time (none last), then id (NULL
     last).  The first batch is a full load of its rows; every later one is an
     incremental load whose mark is recomputed from stored silver.  Bronze is
-    first staged partitioned by batch position so each load reads only its batch.
+    first staged partitioned by batch id, so each load reads only its own
+    batch; the driver holds just the ordered list of batch ids, one per load.
     """
-    order = (
-        bronze.groupBy("_batch_id").agg(F.max("_ingested_at").alias("_last"))
-        .select(F.col("_batch_id").alias("_order_batch"),
-                F.row_number().over(_batch_order_window()).alias("_seq"))
-    )
-    rows = bronze.alias("rows")
-    staged = rows.join(order, F.col("rows._batch_id").eqNullSafe(F.col("_order_batch")), "inner") \
-        .select(*[F.col(f"rows.`{c}`") for c in bronze.columns], "_seq")
-    store.replace(staged, "replay_input", ["_seq"])
-    positions = [r[0] for r in order.select("_seq").orderBy("_seq").collect()]
-    source = store.spark.read.parquet(store.path("replay_input"))
-    for i, seq in enumerate(positions):
-        rows = source.where(F.col("_seq") == seq).drop("_seq").select(BRONZE_SCHEMA.names)
-        load_silver(store, rows, full_refresh=(i == 0), strict=strict, loaded_at=loaded_at, report=False)
+    summary = bronze.groupBy("_batch_id").agg(F.max("_ingested_at").alias("_last"))
+    ordered = summary.orderBy(F.col("_last").asc_nulls_last(), F.col("_batch_id").asc_nulls_last())
+    batch_ids = [r["_batch_id"] for r in ordered.select("_batch_id").collect()]
+    store.replace(bronze, "replay_input", ["_batch_id"])
+    source = store.read("replay_input", BRONZE_SCHEMA)
+    for i, batch in enumerate(batch_ids):
+        same = F.col("_batch_id").isNull() if batch is None else F.col("_batch_id") == batch
+        load_silver(store, source.where(same), full_refresh=(i == 0), strict=strict,
+                    loaded_at=loaded_at, report=False)
     return store.read(SILVER, SILVER_SCHEMA)
 
 
-def _batch_order_window():
-    from pyspark.sql import Window
-
-    # One row per batch: the ordering window sees batch summaries, not rows.
-    return Window.orderBy(F.col("_last").asc_nulls_last(), F.col("_batch_id").asc_nulls_last())
-
-
 # -- schema changes -------------------------------------------------------
 
 def align_to(df: DataFrame, schema) -> DataFrame:

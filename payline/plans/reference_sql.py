@@ -664,6 +664,20 @@ SELECT _batch_id, count(*) AS rows, max(_ingested_at) AS last_ingested_at,
        CAST(CAST(max(_ingested_at) AT TIME ZONE 'UTC' AS DATE) - max(ex_date) FILTER (WHERE ex_date <= day) AS INTEGER) AS lag_days
 FROM dated GROUP BY _batch_id"""
 
+# Sequential batch loads stated at once: a batch's mark is the running maximum of the latest write times of
+# the batches before it; the first batch loads whole, later ones only rows newer than their mark.
+REPLAY_BATCHES_IN_ORDER_SQL = f"""{_with(BRONZE_CTE)},
+batch_last AS (SELECT _batch_id, max(_ingested_at) AS last FROM bronze GROUP BY _batch_id),
+ordered AS (SELECT _batch_id, last,
+                   row_number() OVER (ORDER BY last ASC NULLS LAST, _batch_id ASC NULLS LAST) AS seq FROM batch_last),
+marks AS (SELECT _batch_id, seq, max(last) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_mark
+          FROM ordered),
+accepted AS (
+    SELECT b.* FROM bronze b JOIN marks m ON b._batch_id IS NOT DISTINCT FROM m._batch_id
+    WHERE m.seq = 1 OR b._ingested_at > coalesce(m.prev_mark, {FLOOR_MARK_SQL})
+),{typed_ctes("accepted", "r_")},{latest_cte("r_typed", "silver")}
+SELECT {SILVER_COLUMNS_SQL} FROM silver"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "load_silver_full": LOAD_SILVER_FULL_SQL,
@@ -726,5 +740,6 @@ BY_QUERY = {
     "stream_silver": STREAM_SILVER_SQL,
     "stream_latest_event_per_symbol": STREAM_LATEST_EVENT_PER_SYMBOL_SQL,
     "yield_band_breaks": YIELD_BAND_BREAKS_SQL,
+    "replay_batches_in_order": REPLAY_BATCHES_IN_ORDER_SQL,
     "feed_freshness": FEED_FRESHNESS_SQL,
 }
