@@ -76,11 +76,6 @@ def newer_than(df: DataFrame, mark_micros: int, ts: str = "_ingested_at") -> Dat
     return df.where(F.col(ts) > mark_literal(mark_micros))
 
 
-def not_newer_than(df: DataFrame, mark_micros: int, ts: str = "_ingested_at") -> DataFrame:
-    """Rows an incremental load skips: NULL write time or not after the mark."""
-    return df.where(F.col(ts).isNull() | (F.col(ts) <= mark_literal(mark_micros)))
-
-
 def null_safe_key_match(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     cond = None
     for k in keys:

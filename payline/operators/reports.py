@@ -24,8 +24,8 @@ from payline.functions.cleaning import (
     quality_rules,
     utc_month,
 )
-from payline.operators.cleaning import EVENT_KEY, clean_rows, parse_fields
-from payline.operators.incremental import high_water_mark, not_newer_than, null_safe_key_match, unseen_batches
+from payline.operators.cleaning import EVENT_KEY, clean_rows, land, parse_fields
+from payline.operators.incremental import high_water_mark, null_safe_key_match, unseen_batches
 from payline.operators.series import series_window
 from payline.schemas import BRONZE_COLUMNS, RAW_COLUMNS, YIELD_RATIO
 
@@ -317,8 +317,6 @@ def rows_missing_from_landed_batches(raw: DataFrame, bronze: DataFrame) -> DataF
 
 def source_rows_with_origin(raw: DataFrame, bronze: DataFrame) -> DataFrame:
     """Bronze after the load with a flag telling appended rows from rows already there."""
-    from payline.operators.cleaning import land
-
     old = bronze.select(*BRONZE_COLUMNS, F.lit(False).alias("_new"))
     new = land(unseen_batches(raw, bronze)).select(*BRONZE_COLUMNS, F.lit(True).alias("_new"))
     return old.unionByName(new)
@@ -359,8 +357,6 @@ def landed_batch_summary(bronze: DataFrame) -> DataFrame:
 
 def late_rows_skipped(raw: DataFrame, bronze: DataFrame, silver_before: DataFrame) -> DataFrame:
     """Rows the load appends to bronze that the incremental silver load will not pick up."""
-    from payline.operators.cleaning import land
-
     mark = high_water_mark(silver_before).scalar()
     appended = land(unseen_batches(raw, bronze))
     return appended.where(F.col("_ingested_at").isNull() | (F.col("_ingested_at") <= mark))

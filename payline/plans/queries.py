@@ -11,7 +11,6 @@ and return the table as stored.  Calendar queries use the run date
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from payline.operators import marts, reports
 from payline.operators.checks import check_not_null

@@ -3,7 +3,6 @@
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from payline.plans import jobs
 from payline.schemas import BRONZE_SCHEMA, SILVER_SCHEMA

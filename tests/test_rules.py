@@ -4,14 +4,13 @@ from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from payline.operators import marts
 from payline.operators.checks import check_not_null
 from payline.operators.cleaning import typed_rows
 from payline.operators.incremental import unseen_batches
 from payline.plans import jobs
-from payline.schemas import BRONZE_SCHEMA, RAW_SCHEMA, SILVER_SCHEMA
+from payline.schemas import BRONZE_SCHEMA, RAW_SCHEMA
 
 T0 = datetime(2025, 1, 1, 6, tzinfo=timezone.utc)
 BASE = dict(symbol=" aaa ", date="2024-02-09", recordDate="2024-02-12", paymentDate="2024-02-15",

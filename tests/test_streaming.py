@@ -5,7 +5,6 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import functions as F
 
 from payline.schemas import MESSAGE_SCHEMA
-from payline.sources.feed import stream_messages
 from payline.streaming import audits, capture, upserts
 from payline.streaming.messages import field_profile, landing_records, quarantined
 
