@@ -1,26 +1,31 @@
-"""The three gold tables, built from silver.
+"""The three gold tables, built from silver, and the steps they are made of.
 
 Each builder drops quality-flagged rows before any window, so flagged
 events never shift a look-back.  Builders return unsorted rows; apply
 ``series.in_series_order`` (or write through a plan) for the published order.
+Window steps over the same series share one shuffle and one sort: Catalyst
+merges windows with the same partitioning and ordering.
 """
 
 from __future__ import annotations
 
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from payline.functions.growth import cagr_percent, growth_percent
 from payline.operators.cleaning import clean_rows, stamp
 from payline.operators.series import (
-    by_cadence,
     five_years_back_offsets,
-    lags,
+    lagged_by_cadence,
+    require_history,
     running_increases,
     series_window,
-    trailing,
+    trailing_count,
+    trailing_mean,
+    trailing_range,
+    trailing_sum,
     year_back_offsets,
 )
 from payline.schemas import DIVIDEND_GROWTH_COLUMNS, PAYOUT_CALENDAR_COLUMNS, YIELD_HISTORY_COLUMNS
@@ -31,6 +36,8 @@ MIN_ROWS_8 = 4
 MIN_RAISES = 20
 
 
+# -- yield history --------------------------------------------------------
+
 def yield_history(silver: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
     """Rolling yield statistics per clean event.
 
@@ -38,18 +45,52 @@ def yield_history(silver: DataFrame, loaded_at: datetime | None = None) -> DataF
     eight-row yield mean, minimum and maximum are rounded to 6 places, and the
     eight-row ones stay NULL until the frame holds four rows.
     """
-    w = series_window()
-    w4, w8 = trailing(w, 4), trailing(w, 8)
-    enough = F.count(F.lit(1)).over(w8) >= MIN_ROWS_8
-    out = clean_rows(silver).select(
-        "symbol", "ex_date", "ex_year", "payment_date", "frequency", "dividend_adj", "yield_pct",
-        F.sum("dividend_adj").over(w4).alias("ttm_dividend_adj"),
-        F.round(F.avg("yield_pct").over(w4), 6).alias("yield_ma_4q"),
-        F.when(enough, F.round(F.avg("yield_pct").over(w8), 6)).alias("yield_ma_8q"),
-        F.when(enough, F.round(F.min("yield_pct").over(w8), 6)).alias("yield_min_8q"),
-        F.when(enough, F.round(F.max("yield_pct").over(w8), 6)).alias("yield_max_8q"),
-    )
-    return stamp(out, "_gold_loaded_at", loaded_at).select(YIELD_HISTORY_COLUMNS)
+    rows = clean_rows(silver).select(
+        "symbol", "ex_date", "ex_year", "payment_date", "frequency", "dividend_adj", "yield_pct")
+    rows = trailing_sum(rows, "dividend_adj", 4, "ttm_dividend_adj")
+    rows = trailing_mean(rows, "yield_pct", 4, "yield_ma_4q")
+    rows = trailing_mean(rows, "yield_pct", 8, "yield_ma_8q")
+    rows = trailing_range(rows, "yield_pct", 8, ("yield_min_8q", "yield_max_8q"))
+    rows = trailing_count(rows, 8, "_rows_8")
+    rows = require_history(rows, ["yield_ma_8q", "yield_min_8q", "yield_max_8q"], "_rows_8", MIN_ROWS_8)
+    return stamp(rows, "_gold_loaded_at", loaded_at).select(YIELD_HISTORY_COLUMNS)
+
+
+# -- dividend growth ------------------------------------------------------
+
+def prior_year(df: DataFrame, w: WindowSpec | None = None) -> DataFrame:
+    """``yoy_prev_dividend_adj``: the amount one year back, counted in rows of the row's own cadence."""
+    offsets, default = year_back_offsets()
+    return df.withColumn("yoy_prev_dividend_adj", lagged_by_cadence("dividend_adj", offsets, default, w=w))
+
+
+def prior_five_years(df: DataFrame, w: WindowSpec | None = None) -> DataFrame:
+    """Amount and ex-date five years back, in rows of the row's own cadence; the date is for CAGR only."""
+    offsets, default = five_years_back_offsets()
+    return (df.withColumn("five_yr_prev_dividend_adj", lagged_by_cadence("dividend_adj", offsets, default, w=w))
+            .withColumn("_five_yr_prev_ex_date", lagged_by_cadence("ex_date", offsets, default, w=w)))
+
+
+def period_growth(df: DataFrame) -> DataFrame:
+    """``qoq_growth_pct`` against the previous clean event, whatever the cadence."""
+    return df.withColumn("qoq_growth_pct", growth_percent(F.col("dividend_adj"), F.col("prev_dividend_adj")))
+
+
+def annual_growth(df: DataFrame) -> DataFrame:
+    """``yoy_growth_pct`` against the amount one year back."""
+    return df.withColumn("yoy_growth_pct", growth_percent(F.col("dividend_adj"), F.col("yoy_prev_dividend_adj")))
+
+
+def cagr(df: DataFrame) -> DataFrame:
+    """``cagr_5y_pct`` from the amount and date five years back."""
+    return df.withColumn("cagr_5y_pct", cagr_percent(
+        F.col("dividend_adj"), F.col("five_yr_prev_dividend_adj"), F.col("ex_date"), F.col("_five_yr_prev_ex_date")))
+
+
+def flag_consistent_grower(df: DataFrame, min_raises: int = MIN_RAISES) -> DataFrame:
+    """True when the rounded CAGR is positive and the lifetime raise count reaches ``min_raises``; never NULL."""
+    grows = (F.col("cagr_5y_pct") > 0) & (F.col("cumulative_increases") >= min_raises)
+    return df.withColumn("is_consistent_grower", F.when(grows, True).otherwise(False))
 
 
 def dividend_growth(silver: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
@@ -59,37 +100,16 @@ def dividend_growth(silver: DataFrame, loaded_at: datetime | None = None) -> Dat
     years as many rows as the row's own cadence pays in that time.
     """
     w = series_window()
-    year_back, year_default = year_back_offsets()
-    five_back, five_default = five_years_back_offsets()
-    amount_offsets = {1, year_default, five_default, *year_back.values(), *five_back.values()}
-    date_offsets = {five_default, *five_back.values()}
-
-    lagged = clean_rows(silver).select("symbol", "ex_date", "ex_year", "frequency", "dividend_adj")
-    lagged = lags(lagged, "dividend_adj", amount_offsets, w, "_amt_")
-    lagged = lags(lagged, "ex_date", date_offsets, w, "_date_")
-    freq = F.col("frequency")
-    picked = lagged.select(
-        "symbol", "ex_date", "ex_year", "frequency", "dividend_adj",
-        F.col("_amt_1").alias("prev_dividend_adj"),
-        by_cadence(freq, {k: f"_amt_{n}" for k, n in year_back.items()}, f"_amt_{year_default}").alias("yoy_prev_dividend_adj"),
-        by_cadence(freq, {k: f"_amt_{n}" for k, n in five_back.items()}, f"_amt_{five_default}").alias("five_yr_prev_dividend_adj"),
-        by_cadence(freq, {k: f"_date_{n}" for k, n in five_back.items()}, f"_date_{five_default}").alias("_five_yr_prev_ex_date"),
-        running_increases("dividend_adj", "_amt_1", w).alias("cumulative_increases"),
-    )
-    amt = F.col("dividend_adj")
-    rates = picked.select(
-        "*",
-        growth_percent(amt, F.col("prev_dividend_adj")).alias("qoq_growth_pct"),
-        growth_percent(amt, F.col("yoy_prev_dividend_adj")).alias("yoy_growth_pct"),
-        cagr_percent(amt, F.col("five_yr_prev_dividend_adj"), F.col("ex_date"), F.col("_five_yr_prev_ex_date")).alias("cagr_5y_pct"),
-    )
-    flagged = rates.withColumn(
-        "is_consistent_grower",
-        F.when((F.col("cagr_5y_pct") > 0) & (F.col("cumulative_increases") >= MIN_RAISES), True).otherwise(False),
-    )
-    return stamp(flagged, "_gold_loaded_at", loaded_at).select(DIVIDEND_GROWTH_COLUMNS)
+    rows = clean_rows(silver).select("symbol", "ex_date", "ex_year", "frequency", "dividend_adj")
+    rows = rows.withColumn("prev_dividend_adj", F.lag("dividend_adj", 1).over(w))
+    rows = prior_five_years(prior_year(rows, w), w)
+    rows = rows.withColumn("cumulative_increases", running_increases("dividend_adj", "prev_dividend_adj", w))
+    rows = flag_consistent_grower(cagr(annual_growth(period_growth(rows))))
+    return stamp(rows, "_gold_loaded_at", loaded_at).select(DIVIDEND_GROWTH_COLUMNS)
 
 
+# -- payout calendar ------------------------------------------------------
+
 def latest_payment(silver: DataFrame) -> DataFrame:
     """Per symbol, the clean event with the greatest ex-date among those with a payment date.
 
@@ -124,15 +144,14 @@ def project_next(latest: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def payout_calendar(silver: DataFrame, as_of: date | None = None, loaded_at: datetime | None = None) -> DataFrame:
-    """Every clean event as a confirmed row, plus one projected next payment per symbol.
+def upcoming(projected: DataFrame) -> DataFrame:
+    """Projections whose payment is on or after the as-of date; no cadence means no projection."""
+    return projected.where(F.col("days_until_payment") >= 0)
 
-    A projection is kept only when its payment date is on or after ``as_of``
-    (today in UTC when not given); symbols without a nominal cadence get none.
-    """
-    as_of = as_of or datetime.now(timezone.utc).date()
-    clean = clean_rows(silver)
-    confirmed = clean.select(
+
+def confirmed_rows(clean: DataFrame) -> DataFrame:
+    """Calendar rows for every clean event: confirmed, not projected, no days-until."""
+    return clean.select(
         "symbol", "ex_date", "payment_date", "declaration_date",
         F.col("dividend_adj").alias("expected_amount"),
         "frequency", "days_to_payment",
@@ -140,20 +159,31 @@ def payout_calendar(silver: DataFrame, as_of: date | None = None, loaded_at: dat
         F.lit(False).alias("is_projected"),
         F.lit(None).cast("int").alias("days_until_payment"),
     )
-    projected = (
-        project_next(latest_payment(silver), as_of)
-        .where(F.col("days_until_payment") >= 0)
-        .select(
-            "symbol",
-            F.col("next_ex_date").alias("ex_date"),
-            F.col("next_payment_date").alias("payment_date"),
-            F.lit(None).cast("date").alias("declaration_date"),
-            F.col("latest_dividend_adj").alias("expected_amount"),
-            "frequency",
-            F.col("frequency_days").alias("days_to_payment"),
-            F.lit(False).alias("is_confirmed"),
-            F.lit(True).alias("is_projected"),
-            "days_until_payment",
-        )
+
+
+def projected_rows(projections: DataFrame) -> DataFrame:
+    """Calendar rows for projections: last amount carried flat, no declaration, days_to_payment = cadence."""
+    return projections.select(
+        "symbol",
+        F.col("next_ex_date").alias("ex_date"),
+        F.col("next_payment_date").alias("payment_date"),
+        F.lit(None).cast("date").alias("declaration_date"),
+        F.col("latest_dividend_adj").alias("expected_amount"),
+        "frequency",
+        F.col("frequency_days").alias("days_to_payment"),
+        F.lit(False).alias("is_confirmed"),
+        F.lit(True).alias("is_projected"),
+        "days_until_payment",
     )
-    return stamp(confirmed.unionByName(projected), "_gold_loaded_at", loaded_at).select(PAYOUT_CALENDAR_COLUMNS)
+
+
+def payout_calendar(silver: DataFrame, as_of: date | None = None, loaded_at: datetime | None = None) -> DataFrame:
+    """Every clean event as a confirmed row, plus one projected next payment per symbol.
+
+    A projection is kept only when its payment date is on or after ``as_of``
+    (today in UTC when not given); symbols without a nominal cadence get none.
+    """
+    as_of = as_of or datetime.now(timezone.utc).date()
+    calendar = confirmed_rows(clean_rows(silver)).unionByName(
+        projected_rows(upcoming(project_next(latest_payment(silver), as_of))))
+    return stamp(calendar, "_gold_loaded_at", loaded_at).select(PAYOUT_CALENDAR_COLUMNS)

@@ -25,19 +25,6 @@ def trailing(w: WindowSpec, rows: int) -> WindowSpec:
     return w.rowsBetween(-(rows - 1), Window.currentRow)
 
 
-def lags(df: DataFrame, column: str, offsets: Iterable[int], w: WindowSpec, prefix: str) -> DataFrame:
-    """Add ``{prefix}{n}`` = ``column`` ``n`` rows back, for each offset."""
-    return df.select("*", *[F.lag(column, n).over(w).alias(f"{prefix}{n}") for n in sorted(set(offsets))])
-
-
-def by_cadence(frequency: Column, pick: dict[str, str], default: str) -> Column:
-    """Choose a column by the row's normalised cadence label."""
-    expr = None
-    for label, name in pick.items():
-        expr = F.when(frequency == label, F.col(name)) if expr is None else expr.when(frequency == label, F.col(name))
-    return expr.otherwise(F.col(default))
-
-
 def year_back_offsets() -> tuple[dict[str, int], int]:
     return {label: one for label, (_, one, _) in CADENCES.items()}, DEFAULT_LOOKBACK[0]
 
@@ -66,3 +53,45 @@ def by_series_range(df: DataFrame, key: str = "symbol") -> DataFrame:
     shuffle instead of a hash shuffle followed by a range shuffle.
     """
     return df.repartitionByRange(F.col(key).asc_nulls_first())
+
+
+def trailing_sum(df: DataFrame, value: str, rows: int, name: str, w: WindowSpec | None = None) -> DataFrame:
+    """Sum of ``value`` over this row and the ``rows - 1`` before it, NULLs skipped, unrounded."""
+    return df.withColumn(name, F.sum(value).over(trailing(w or series_window(), rows)))
+
+
+def trailing_mean(df: DataFrame, value: str, rows: int, name: str, places: int = 6,
+                  w: WindowSpec | None = None) -> DataFrame:
+    """Mean of ``value`` over the trailing frame, NULLs skipped, rounded half-up to ``places``."""
+    return df.withColumn(name, F.round(F.avg(value).over(trailing(w or series_window(), rows)), places))
+
+
+def trailing_range(df: DataFrame, value: str, rows: int, names: tuple[str, str], places: int = 6,
+                   w: WindowSpec | None = None) -> DataFrame:
+    """Minimum and maximum of ``value`` over the trailing frame, rounded half-up to ``places``."""
+    frame = trailing(w or series_window(), rows)
+    return (df.withColumn(names[0], F.round(F.min(value).over(frame), places))
+            .withColumn(names[1], F.round(F.max(value).over(frame), places)))
+
+
+def trailing_count(df: DataFrame, rows: int, name: str, w: WindowSpec | None = None) -> DataFrame:
+    """Rows in the trailing frame, NULL values included."""
+    return df.withColumn(name, F.count(F.lit(1)).over(trailing(w or series_window(), rows)))
+
+
+def require_history(df: DataFrame, columns: list[str], count_col: str, min_rows: int) -> DataFrame:
+    """NULL the given columns on rows whose trailing frame holds fewer than ``min_rows`` rows."""
+    enough = F.col(count_col) >= min_rows
+    return df.select(*[F.when(enough, F.col(c)).alias(c) if c in columns else F.col(c) for c in df.columns])
+
+
+def lagged_by_cadence(value: str, offsets: dict[str, int], default: int, frequency: str = "frequency",
+                      w: WindowSpec | None = None) -> Column:
+    """``value`` as many rows back as the row's own cadence label says (``default`` for other labels)."""
+    w = w or series_window()
+    freq = F.col(frequency)
+    expr = None
+    for label, n in offsets.items():
+        lagged = F.lag(value, n).over(w)
+        expr = F.when(freq == label, lagged) if expr is None else expr.when(freq == label, lagged)
+    return expr.otherwise(F.lag(value, default).over(w))
