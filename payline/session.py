@@ -28,6 +28,7 @@ def build_session(app_name: str = "payline", master: str | None = None,
         "spark.sql.adaptive.rebalancePartitionsSmallPartitionFactor": "0.2",
         "spark.sql.sources.partitionOverwriteMode": "static",
         "spark.sql.parquet.filterPushdown": "true",
+        "spark.sql.files.maxPartitionBytes": "256m",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
