@@ -127,3 +127,15 @@ def test_replayed_micro_batch_is_written_once(spark):
     sink(batch, 0)
     sink(batch, 0)
     assert len(_landed(store)) == 4 and capture.quarantine_table(store).count() == 3
+
+
+def test_redelivery_split_is_the_same_with_or_without_broadcast(spark):
+    records = landing_records(spark.createDataFrame(MESSAGES, MESSAGE_SCHEMA))
+    landed = records.where("log_partition = 0").withColumn("log_offset", F.col("log_offset") + 100)
+    candidates = capture.first_copies(records)
+    outcomes = []
+    for limit in (capture.BROADCAST_ID_LIMIT, 0):
+        kept, superseded = capture.drop_redeliveries(candidates, landed, broadcast_limit=limit)
+        outcomes.append((sorted(map(tuple, kept.collect())), sorted(map(tuple, superseded.collect()))))
+    assert outcomes[0] == outcomes[1]
+    assert [r[1:3] for r in outcomes[0][1]] == [(0, 100)]
