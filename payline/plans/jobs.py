@@ -82,6 +82,9 @@ def load_bronze(store: TableStore, raw: DataFrame, full_refresh: bool = False) -
     """
     if full_refresh or not store.exists(BRONZE):
         store.replace(land(raw), BRONZE, BRONZE_PARTITIONS)
+        abandoned = store.abandon_pending(BRONZE)
+        if abandoned:
+            log.warning("bronze rebuilt in full; interrupted loads %s will not be published", abandoned)
         return BronzeLoad(mode="full")
     recovered = store.publish_pending(BRONZE)
     if recovered:

@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 STAGING = "_staging"
 STAGED_MARK = "_STAGED"
 PUBLISHED_MARK = "_PUBLISHED"
+ABANDONED_MARK = "_ABANDONED"
 
 
 class TableStore:
@@ -110,7 +111,8 @@ class TableStore:
         for status in self._fs.listStatus(base):
             folder = status.getPath()
             if (self._fs.exists(self._Path(folder, STAGED_MARK))
-                    and not self._fs.exists(self._Path(folder, PUBLISHED_MARK))):
+                    and not self._fs.exists(self._Path(folder, PUBLISHED_MARK))
+                    and not self._fs.exists(self._Path(folder, ABANDONED_MARK))):
                 runs.append(folder.getName())
         return sorted(runs)
 
@@ -147,6 +149,13 @@ class TableStore:
             self.publish(name, run)
         return runs
 
+    def abandon_pending(self, name: str) -> list[str]:
+        """Mark staged but unpublished runs as never to be published (the table was rebuilt without them)."""
+        runs = self.staged_runs(name)
+        for run in runs:
+            self._touch(f"{self.path(name)}{STAGING}/{run}/{ABANDONED_MARK}")
+        return runs
+
     def _touch(self, path: str) -> None:
         self._fs.create(self._Path(path), True).close()
 

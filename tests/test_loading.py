@@ -105,3 +105,15 @@ def test_unparseable_values_are_counted_before_silver(spark, store):
     assert result.parse_failures == 3
     report = {(r.field, r.raw_value): r.rows for r in spark.read.parquet(store.path(jobs.PARSE_FAILURES)).collect()}
     assert report == {("adjDividend", "N/A"): 1, ("dividend", "N/A"): 1, ("date", "2024-3-1"): 1}
+
+
+def test_full_refresh_retires_interrupted_loads(spark, store):
+    raw = raw_df(spark, [ev("K1", "0.20", "b1", T1), ev("K2", "0.30", "b2", T2)])
+    jobs.load_bronze(store, raw_df(spark, [ev("K1", "0.20", "b1", T1)]))
+    from payline.operators.cleaning import land
+    from payline.operators.incremental import unseen_batches
+
+    store.stage(land(unseen_batches(raw, store.read(jobs.BRONZE, BRONZE_SCHEMA))), jobs.BRONZE, None, "stopped")
+    jobs.load_bronze(store, raw, full_refresh=True)
+    jobs.load_bronze(store, raw)
+    assert store.read(jobs.BRONZE, BRONZE_SCHEMA).count() == 2 and store.staged_runs(jobs.BRONZE) == []
