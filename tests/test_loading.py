@@ -117,3 +117,24 @@ def test_full_refresh_retires_interrupted_loads(spark, store):
     jobs.load_bronze(store, raw, full_refresh=True)
     jobs.load_bronze(store, raw)
     assert store.read(jobs.BRONZE, BRONZE_SCHEMA).count() == 2 and store.staged_runs(jobs.BRONZE) == []
+
+
+def test_rerun_without_new_data_changes_nothing(spark, data_root):
+    from payline.plans import inputs, queries
+
+    d = f"{data_root}/sf0.001"
+    store = queries.silver_store(spark, d, "rerun")
+    raw = inputs.raw(spark, d)
+
+    def snapshot():
+        tables = {}
+        for name in jobs.TABLES:
+            df = spark.read.parquet(store.path(name))
+            keep = [c for c in df.columns if not c.endswith("_loaded_at")]
+            tables[name] = sorted(map(tuple, df.select(keep).collect()), key=repr)
+        return tables
+
+    jobs.refresh(store, raw, inputs.AS_OF)
+    first = snapshot()
+    jobs.refresh(store, raw, inputs.AS_OF)
+    assert snapshot() == first

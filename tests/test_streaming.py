@@ -139,3 +139,23 @@ def test_redelivery_split_is_the_same_with_or_without_broadcast(spark):
         outcomes.append((sorted(map(tuple, kept.collect())), sorted(map(tuple, superseded.collect()))))
     assert outcomes[0] == outcomes[1]
     assert [r[1:3] for r in outcomes[0][1]] == [(0, 100)]
+
+
+def test_latest_event_state_survives_restart(spark, tmp_path):
+    from payline.sources.storage import run_store
+
+    store = run_store(spark, "latest-restart")
+    folder = tmp_path / "log"
+    spark.createDataFrame(MESSAGES[:1], MESSAGE_SCHEMA).coalesce(1).write.parquet(str(folder / "part0"))
+
+    def run_all():
+        stream = spark.readStream.schema(MESSAGE_SCHEMA).parquet(str(folder) + "/part*")
+        capture.start_capture(spark, stream, store, store.path("_ck/capture")).awaitTermination()
+        upserts.start_latest_event(spark, store, store.path("_ck/latest")).awaitTermination()
+        return {r.symbol: r for r in upserts.latest_event_table(store).collect()}
+
+    first = run_all()
+    assert str(first["ABC"].dividend_adj) == "0.100000"
+    spark.createDataFrame(MESSAGES[1:], MESSAGE_SCHEMA).coalesce(1).write.parquet(str(folder / "part1"))
+    second = run_all()
+    assert set(second) == {"ABC", "XYZ"} and str(second["ABC"].dividend_adj) == "0.200000"
