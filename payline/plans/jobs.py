@@ -115,6 +115,16 @@ class SilverLoad:
     mark_micros: int | None = None
     touched_years: list[int | None] = field(default_factory=list)
     parse_failures: int = 0
+    written: dict = field(default_factory=dict)
+
+
+def _observed(df: DataFrame, name: str):
+    """Attach row metrics that Spark gathers while the write runs, without another scan."""
+    from pyspark.sql import Observation
+
+    obs = Observation(name)
+    return df.observe(obs, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("dq_flag")).alias("flagged"),
+                      F.count_if(F.col("symbol").isNull() | F.col("ex_date").isNull()).alias("null_key_rows")), obs
 
 
 def record_parse_failures(store: TableStore, rows: DataFrame) -> int:
@@ -134,8 +144,9 @@ def load_silver(store: TableStore, bronze: DataFrame, full_refresh: bool = False
     """Load silver from bronze rows: a full rebuild, or an incremental upsert of rows after the mark."""
     if full_refresh or not store.exists(SILVER):
         failures = 0 if strict else record_parse_failures(store, bronze)
-        store.replace(build_silver(bronze, strict, loaded_at), SILVER, SILVER_PARTITIONS)
-        return SilverLoad(mode="full", parse_failures=failures)
+        silver, obs = _observed(build_silver(bronze, strict, loaded_at), "silver_full_load")
+        store.replace(silver, SILVER, SILVER_PARTITIONS)
+        return SilverLoad(mode="full", parse_failures=failures, written=obs.get)
     return upsert_silver(store, bronze, strict, loaded_at, report)
 
 
@@ -167,8 +178,10 @@ def upsert_silver(store: TableStore, bronze: DataFrame, strict: bool = False,
     existing = store.read(SILVER, SILVER_SCHEMA).where(_year_in(touched))
     if report:
         store.replace(_upsert_report(existing, updates), UPSERT_REPORT)
-    store.overwrite_partitions(upsert_rows(existing, updates, EVENT_KEY), SILVER, SILVER_PARTITIONS)
-    return SilverLoad(mode="incremental", mark_micros=mark, touched_years=touched, parse_failures=failures)
+    merged, obs = _observed(upsert_rows(existing, updates, EVENT_KEY), "silver_upsert")
+    store.overwrite_partitions(merged, SILVER, SILVER_PARTITIONS)
+    return SilverLoad(mode="incremental", mark_micros=mark, touched_years=touched, parse_failures=failures,
+                      written=obs.get)
 
 
 def _year_in(years: list[int | None]):

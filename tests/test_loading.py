@@ -138,3 +138,15 @@ def test_rerun_without_new_data_changes_nothing(spark, data_root):
     first = snapshot()
     jobs.refresh(store, raw, inputs.AS_OF)
     assert snapshot() == first
+
+
+def test_loads_report_written_rows(spark, store):
+    rows = [ev("K1", "0.20", "b1", T1), {**ev("K2", "0.30", "b1", T1), "dividend": "0.60"}, ev("K3", "0.40", "b1", T1)]
+    jobs.load_bronze(store, raw_df(spark, rows))
+    full = jobs.load_silver(store, store.read(jobs.BRONZE, BRONZE_SCHEMA))
+    # K2 declares a different amount; K3 keeps the base payment date, which precedes its ex-date.
+    assert full.written == {"rows": 3, "flagged": 2, "null_key_rows": 0}
+    rows.append(ev("K1", "0.25", "b2", T2))
+    jobs.load_bronze(store, raw_df(spark, rows))
+    inc = jobs.load_silver(store, store.read(jobs.BRONZE, BRONZE_SCHEMA))
+    assert inc.touched_years == [2023] and inc.written["rows"] == 1
