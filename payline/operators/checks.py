@@ -22,3 +22,22 @@ def check_not_null(df: DataFrame, columns: list[str] | None = None) -> DataFrame
         F.col("null_rows").cast("bigint").alias("null_rows"),
         (F.col("null_rows") == 0).alias("passed"),
     )
+
+
+def null_counts_by_file(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """NULL counts per input file, one row per file: the unit an incremental check can cache."""
+    columns = NOT_NULL_COLUMNS if columns is None else columns
+    return df.groupBy(F.input_file_name().alias("file")).agg(
+        *[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
+
+
+def checks_from_counts(per_file: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The not-null check result summed from per-file counts."""
+    columns = NOT_NULL_COLUMNS if columns is None else columns
+    totals = per_file.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in columns])
+    stacked = totals.unpivot([], columns, "column_name", "null_rows")
+    return stacked.select(
+        "column_name",
+        F.col("null_rows").cast("bigint").alias("null_rows"),
+        (F.col("null_rows") == 0).alias("passed"),
+    )

@@ -14,7 +14,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payline.operators.checks import check_not_null
+from payline.operators.checks import check_not_null, checks_from_counts, null_counts_by_file
 from payline.operators.cleaning import EVENT_KEY, enrich, land, parse_fields, silver_shape, stamp
 from payline.operators.dedupe import keep_latest
 from payline.operators.incremental import (
@@ -37,6 +37,7 @@ BRONZE = "bronze"
 SILVER = "silver"
 GOLD = ("yield_history", "dividend_growth", "payout_calendar")
 BRONZE_CHECKS = "bronze_checks"
+BRONZE_FILE_COUNTS = "bronze_null_counts_by_file"
 SILVER_UPDATES = "silver_updates"
 UPSERT_REPORT = "silver_upsert_report"
 PARSE_FAILURES = "silver_parse_failures"
@@ -99,14 +100,41 @@ def load_bronze(store: TableStore, raw: DataFrame, full_refresh: bool = False) -
     return BronzeLoad(mode="append", recovered_runs=recovered, files_published=moved, null_batch_in_target=has_null)
 
 
-def check_bronze(store: TableStore, run_id: str | None = None) -> DataFrame:
-    """Run the bronze not-null checks and record them in the store; returns this run's result."""
+def check_bronze(store: TableStore, run_id: str | None = None, incremental: bool = True) -> DataFrame:
+    """Run the bronze not-null checks and record them in the store; returns this run's result.
+
+    Bronze files never change once published, so with ``incremental`` the
+    check keeps NULL counts per file and reads only files it has not counted
+    yet; the result sums the counts of the files bronze holds now.  A table
+    rebuilt in full has new files, which are simply counted afresh.
+    """
     run_id = run_id or new_run_id()
-    result = check_not_null(store.read(BRONZE, BRONZE_SCHEMA)).withColumn("run_id", F.lit(run_id))
-    store.append(result.coalesce(1), BRONZE_CHECKS)
+    bronze = store.read(BRONZE, BRONZE_SCHEMA)
+    if incremental:
+        result = checks_from_counts(_file_counts(store, bronze))
+    else:
+        result = check_not_null(bronze)
+    store.append(result.withColumn("run_id", F.lit(run_id)).coalesce(1), BRONZE_CHECKS)
     return store.spark.read.parquet(store.path(BRONZE_CHECKS)).where(F.col("run_id") == run_id).drop("run_id")
 
 
+def _file_counts(store: TableStore, bronze: DataFrame) -> DataFrame:
+    """Per-file NULL counts for every current bronze file, counting only files not seen before."""
+    spark = store.spark
+    current = spark.createDataFrame([(f,) for f in bronze.inputFiles()], "file string")
+    known = None
+    if store.exists(BRONZE_FILE_COUNTS):
+        known = spark.read.parquet(store.path(BRONZE_FILE_COUNTS))
+        new_files = [r.file for r in current.join(known.select("file"), "file", "left_anti").collect()]
+    else:
+        new_files = [r.file for r in current.collect()]
+    if new_files:
+        fresh = spark.read.schema(BRONZE_SCHEMA).parquet(*new_files)
+        store.append(null_counts_by_file(fresh).coalesce(1), BRONZE_FILE_COUNTS)
+    counts = spark.read.parquet(store.path(BRONZE_FILE_COUNTS))
+    return counts.join(current, "file", "left_semi")
+
+
 # -- silver ---------------------------------------------------------------
 
 @dataclass

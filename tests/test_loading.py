@@ -150,3 +150,24 @@ def test_loads_report_written_rows(spark, store):
     jobs.load_bronze(store, raw_df(spark, rows))
     inc = jobs.load_silver(store, store.read(jobs.BRONZE, BRONZE_SCHEMA))
     assert inc.touched_years == [2023] and inc.written["rows"] == 1
+
+
+def test_cached_not_null_check_equals_a_full_scan(spark, store):
+    from payline.operators.checks import check_not_null
+
+    def both():
+        cached = sorted(map(tuple, jobs.check_bronze(store).collect()))
+        full = sorted(map(tuple, check_not_null(store.read(jobs.BRONZE, BRONZE_SCHEMA)).collect()))
+        return cached, full
+
+    rows = [ev("K1", "0.20", "b1", T1), {**ev("K2", "0.30", "b1", T1), "symbol": None}]
+    jobs.load_bronze(store, raw_df(spark, rows))
+    cached, full = both()
+    assert cached == full and ("symbol", 1, False) in cached
+    rows += [{**ev("K3", "0.40", "b2", T2), "date": None}, {**ev("K1", "0.1", "b3", T3), "_ingested_at": None}]
+    jobs.load_bronze(store, raw_df(spark, rows))
+    cached, full = both()
+    assert cached == full and ("date", 1, False) in cached and ("_ingested_at", 1, False) in cached
+    jobs.load_bronze(store, raw_df(spark, rows[:1]), full_refresh=True)
+    cached, full = both()
+    assert cached == full == [("_ingested_at", 0, True), ("date", 0, True), ("symbol", 0, True)]
