@@ -121,13 +121,12 @@ def check_bronze(store: TableStore, run_id: str | None = None, incremental: bool
 def _file_counts(store: TableStore, bronze: DataFrame) -> DataFrame:
     """Per-file NULL counts for every current bronze file, counting only files not seen before."""
     spark = store.spark
+    if not store.exists(BRONZE_FILE_COUNTS):
+        store.append(null_counts_by_file(bronze).coalesce(1), BRONZE_FILE_COUNTS)
+        return spark.read.parquet(store.path(BRONZE_FILE_COUNTS))
     current = spark.createDataFrame([(f,) for f in bronze.inputFiles()], "file string")
-    known = None
-    if store.exists(BRONZE_FILE_COUNTS):
-        known = spark.read.parquet(store.path(BRONZE_FILE_COUNTS))
-        new_files = [r.file for r in current.join(known.select("file"), "file", "left_anti").collect()]
-    else:
-        new_files = [r.file for r in current.collect()]
+    known = spark.read.parquet(store.path(BRONZE_FILE_COUNTS)).select("file")
+    new_files = [r.file for r in current.join(known, "file", "left_anti").collect()]
     if new_files:
         fresh = spark.read.schema(BRONZE_SCHEMA).parquet(*new_files)
         store.append(null_counts_by_file(fresh).coalesce(1), BRONZE_FILE_COUNTS)
