@@ -10,7 +10,8 @@ operations that Spark's file commit protocol makes safe:
   completely to a staging folder, a marker records that, and publishing
   moves the staged files into the table one rename at a time.  A stop in the
   middle leaves a marker, and the next ``publish_pending`` moves the files that
-  are left, so every staged batch ends up in the table exactly once.
+  are left, so every staged batch ends up in the table exactly once.  When the
+  table is rebuilt in full instead, ``abandon_pending`` retires such runs.
 
 Partitioned writes carry a ``rebalance`` hint: adaptive execution then splits
 an oversized partition (a hot ingest date) over several tasks and merges
