@@ -7,10 +7,10 @@ piece or match.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payline.llm import mixing, secret_scan
+from payline.llm import mixing, quality, secret_scan, toxicity
 from payline.llm.common import saved, word_count
 
 
@@ -38,3 +38,24 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *[count(k) for k in base],
         F.sha2(secret_scan.span_list(spans, base), 256).alias("base_sha256"),
         secret_scan.span_list(spans).alias("spans"))
+
+
+def _remainder(key: str, n: int) -> Column:
+    """CRC-32 of the id's text modulo ``n``: which fold a document is in."""
+    return F.crc32(F.col(key).cast("string")) % n
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, by a model that never saw a fifth of the labels."""
+    docs, held_out = _table(spark, data_dir, "documents"), _remainder("doc_id", 5) == 0
+    model = quality.fit(docs, _table(spark, data_dir, "labels").where(~held_out), "doc_id", "text", "quality")
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality.score(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, by a lexicon that never saw a third of the labels."""
+    docs, held_out = _table(spark, data_dir, "documents"), _remainder("doc_id", 3) == 1
+    model = toxicity.fit(docs, _table(spark, data_dir, "labels").where(~held_out), "doc_id", "text", "toxic")
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.score(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
