@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payline.llm import mixing, quality, secret_scan, toxicity
+from payline.llm import mixing, packing, quality, secret_scan, toxicity
 from payline.llm.common import saved, word_count
 
 
@@ -59,3 +59,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.fit(docs, _table(spark, data_dir, "labels").where(~held_out), "doc_id", "text", "toxic")
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.score(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document's tokens lie in training sequences of 2048, with a checksum of each piece."""
+    return packing.pack(_table(spark, data_dir, "documents")).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens", "sequence_id", "offset")
