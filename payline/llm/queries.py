@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payline.llm import mixing, packing, quality, secret_scan, toxicity
+from payline.llm import mixing, packing, quality, secret_scan, toxicity, vector_search
 from payline.llm.common import saved, word_count
 
 
@@ -66,3 +66,9 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(_table(spark, data_dir, "documents")).select(
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
         "doc_tokens", "sequence_id", "offset")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best inner products of every fiftieth vector with all others, over components in 256ths."""
+    vectors = vector_search.integer_vectors(_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    return vector_search.top_k(vectors, F.col("id") % 50 == 0).withColumnRenamed("id", "vec_id")
