@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payline.llm import mixing, packing, quality, secret_scan, toxicity, vector_search
+from payline.llm import mixing, near_duplicates, packing, quality, secret_scan, toxicity, vector_search
 from payline.llm.common import saved, word_count
 
 
@@ -72,3 +72,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best inner products of every fiftieth vector with all others, over components in 256ths."""
     vectors = vector_search.integer_vectors(_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
     return vector_search.top_k(vectors, F.col("id") % 50 == 0).withColumnRenamed("id", "vec_id")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents share at least four fifths of their word pairs, directly or through others."""
+    return near_duplicates.group(_table(spark, data_dir, "documents"), words=2, percent=80)
