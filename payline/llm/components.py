@@ -31,10 +31,11 @@ def components(links: DataFrame, first: str = "a", second: str = "b") -> DataFra
     """
     a, b = F.col(first), F.col(second)
     edges = saved(links.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct(), "links")
-    state = None
     while True:
         edges = saved(_star(_star(edges, True), False), "stars")
-        total = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if total == state:
+        # In a star, an id hangs on one other, and nothing hangs on it.
+        roles = edges.select(F.col("a").alias("id"), F.lit(1).alias("hangs")).unionByName(
+            edges.select(F.col("b").alias("id"), F.lit(0).alias("hangs")))
+        uses = roles.groupBy("id").agg(F.sum("hangs").alias("hangs"), F.count_if(F.col("hangs") == 0).alias("holds"))
+        if uses.where("hangs > 1 or (hangs = 1 and holds > 0)").isEmpty():
             return edges.select(F.col("a").alias("id"), F.col("b").alias("component_id"))
-        state = total

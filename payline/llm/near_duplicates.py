@@ -7,15 +7,16 @@ their sets' Jaccard similarity reaches a threshold; groups are what links connec
    smallest id goes on.
 2. Each class gets a signature of 48 MinHash values of 16 bits. A value differs
    between two sets with the probability 1 - similarity, so pairs at a similarity
-   of 0.8 differ in more than 21 values once in 20,000 times, closer ones less.
-3. The signature is cut into 11 chunks. Signatures that differ in at most 21
-   values have a chunk with at most one difference. So each chunk is indexed with
-   each of its values left out, and every such pair meets under one of 48 keys.
+   of 0.8 differ in more than 23 values three times in a million, closer ones less.
+3. The signature is cut into 12 chunks of 4 values. Signatures that differ in at
+   most 23 values have a chunk with at most one difference. So each chunk is
+   indexed with each of its values left out, and every such pair meets under one
+   of 48 keys.
 4. Pairs that meet and are close enough by signature are confirmed on full sets.
 
 A key may hold a very large group of near copies. Its pairs are never all made:
-members are first compared with a few leaders, and only members that are still in
-different groups are then compared with each other.
+members are first compared with one leader per key, drawn at random, and only
+members that are still in different groups are then compared with each other.
 
 Edge cases: NULL texts and texts without words have an empty set and no links;
 with fewer words than a shingle has, the whole sequence is the one shingle; rows
@@ -29,21 +30,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payline.llm.common import saved
 from payline.llm.components import components
 from payline.llm.word_hashes import chunks, hash_words, mix
 
-VALUES = 48
-CHUNKS = np.array_split(np.arange(VALUES), 11)
-MOST_DIFFERENT = 2 * len(CHUNKS) - 1
+#: Values of a signature; four of them share a 64-bit number, which is one chunk.
+VALUES, LANES = 48, 4
+CHUNKS = VALUES // LANES
+MOST_DIFFERENT = 2 * CHUNKS - 1
 _MULTIPLY = (mix(np.arange(1, VALUES + 1)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _ADD = (mix(np.arange(1001, VALUES + 1001)) >> np.uint64(32)).astype(np.uint32)
 
-#: Leader rounds before all remaining pairs are compared, and pairs per index row that are few enough for that.
-LEADER_ROUNDS, FEW_PAIRS = 6, 4
+#: Remaining pairs per index row that are few enough to compare them all.
+FEW_PAIRS = 4
 
 
 def _shingles(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -92,38 +94,55 @@ def _sign(words: int):
                         signature[filled, k] = (least * np.uint32(0x9E3779B1)) >> np.uint32(16)
                     for k in (0, 1):
                         prints[k, filled] = np.add.reduceat(mix(shingles + np.uint64(k)), starts)
-                rows = signature.view(np.uint8).reshape(len(sizes), -1)
+                chunked = pa.FixedSizeListArray.from_arrays(pa.array(signature.view("<i8").ravel()), CHUNKS)
                 yield pa.RecordBatch.from_arrays([
                     batch["id"].slice(at, len(sizes)), pa.array(sizes, pa.int64()), pa.array(prints[0].view(np.int64)),
-                    pa.array(prints[1].view(np.int64)), pa.array([r.tobytes() for r in rows], pa.binary())],
+                    pa.array(prints[1].view(np.int64)), chunked.cast(pa.list_(pa.int64()))],
                     names=["id", "n", "print_a", "print_b", "signature"])
 
     return of
 
 
-def _signatures(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), "<u2").reshape(-1, VALUES)
-
-
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each class under one key per chunk and value left out of it."""
+    """Each class under one key for every value of its signature: the value's chunk without it."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        signature = mix(_signatures(batch["signature"]).astype(np.uint64) + (np.arange(VALUES, dtype=np.uint64) << np.uint64(16)))
-        for values in CHUNKS:
-            total = signature[:, values].sum(axis=1, dtype=np.uint64)
-            for left_out in values:
-                key = mix(total - signature[:, left_out] + np.uint64(left_out))
-                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), batch["id"]], names=["key", "id"])
-
-
-def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose signatures differ in few enough values."""
-    for batch in batches:
-        if batch.num_rows:
-            different = (_signatures(batch["sig_a"]) != _signatures(batch["sig_b"])).sum(axis=1)
-            yield batch.select(["a", "b"]).filter(pa.array(different <= MOST_DIFFERENT))
+        values = batch["signature"].flatten().to_numpy().view("<u2").reshape(-1, VALUES)
+        placed = mix(values.astype(np.uint64) + (np.arange(VALUES, dtype=np.uint64) << np.uint64(16)))
+        for slot in range(VALUES):
+            chunk = placed[:, slot - slot % LANES:slot - slot % LANES + LANES].sum(axis=1, dtype=np.uint64)
+            key = mix(chunk - placed[:, slot] + np.uint64(slot))
+            slots = pa.array(np.full(batch.num_rows, slot, np.int32))
+            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), slots, batch["id"]], names=["key", "slot", "id"])
+
+
+def _differences(a: str, b: str) -> list[Column]:
+    """Per chunk, in how many of its values two signatures differ."""
+    out = []
+    for i in range(CHUNKS):
+        x = F.col(a)[i].bitwiseXOR(F.col(b)[i])
+        # Any set bit of a value is brought down to the value's lowest bit.
+        for by in (8, 4, 2, 1):
+            x = x.bitwiseOR(F.shiftrightunsigned(x, by))
+        out.append(F.bit_count(x.bitwiseAND(F.lit(0x0001000100010001))))
+    return out
+
+
+def _close(a: str, b: str) -> Column:
+    """Whether two classes are near enough by signature and set size to be compared in full."""
+    return sum(_differences(f"sig_{a}", f"sig_{b}"), F.lit(0)) <= MOST_DIFFERENT
+
+
+def _first_meeting() -> Column:
+    """Whether ``slot`` is the first key under which two signatures meet, so that a pair is made once."""
+    differ = _differences("sig_a", "sig_b")
+    first = F.when(differ[0] <= 1, 0)
+    for i in range(1, CHUNKS):
+        first = first.when(differ[i] <= 1, i)
+    chunk = F.floor(F.col("slot") / LANES).cast("int")
+    # Equal chunks meet under each of their keys; chunks with one difference under one.
+    return (first == chunk) & ((F.col("slot") % LANES == 0) | (F.col("sig_a")[chunk] != F.col("sig_b")[chunk]))
 
 
 def _sets(words: int):
@@ -138,14 +157,9 @@ def _sets(words: int):
     return of
 
 
-def _links(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets reach the similarity, checked by size, then signature, then in full."""
-    side = lambda name: classes.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("signature").alias(f"sig_{name}"))
-    sized = (pairs.distinct().join(side("a"), "a").join(side("b"), "b")
-             .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
-    kind = classes.schema["id"].dataType.simpleString()
-    close = sized.select("a", "b", "sig_a", "sig_b").mapInArrow(_close, f"a {kind}, b {kind}")
-    both = (close.join(sets.select(F.col("id").alias("a"), F.col("set").alias("set_a")), "a")
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose full sets reach the similarity."""
+    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("set_a")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("set").alias("set_b")), "b"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return (both.select("a", "b", shared.alias("shared"), (F.size("set_a") + F.size("set_b")).alias("total"))
@@ -159,20 +173,23 @@ def group(documents: DataFrame, key: str = "doc_id", text: str = "text", words:
     """
     kind = documents.schema[key].dataType.simpleString()
     rows = documents.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"))
-    signed = saved(rows.mapInArrow(_sign(words), f"id {kind}, n long, print_a long, print_b long, signature binary"), "signed")
+    signed = saved(rows.mapInArrow(_sign(words), f"id {kind}, n long, print_a long, print_b long, signature array<long>"), "signed")
     same = ["n", "print_a", "print_b"]
     filled = signed.where("n > 0 and id is not null")
     firsts = saved(filled.groupBy(*same).agg(F.min_by("signature", "id").alias("signature"), F.min("id").alias("id")), "classes")
-    index = firsts.select("id", "signature").mapInArrow(_index, f"key long, id {kind}")
+    index = firsts.select("id", "signature").mapInArrow(_index, f"key long, slot int, id {kind}")
     shared = index.groupBy("key").agg(F.min("id").alias("x"), F.max("id").alias("y")).where("x <> y").select("key")
     index = saved(index.join(shared, "key"), "index")
     met = index.select("id").distinct()
     sets = saved(rows.join(met, "id", "left_semi").mapInArrow(_sets(words), f"id {kind}, set array<long>"), "sets")
 
-    links, groups = None, index.select("id", F.col("id").alias("component_id")).limit(0)
-    for turn in range(LEADER_ROUNDS + 1):
-        labelled = index.join(groups, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
-        leader = F.min(F.struct(F.xxhash64(F.lit(turn), "id").alias("order"), "id", "component_id"))
+    signed_as = lambda name: firsts.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("signature").alias(f"sig_{name}"))
+    near = _close("a", "b") & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+
+    links, groups, labelled, before = None, None, index.withColumn("component_id", F.col("id")), float("inf")
+    while True:
+        # Each key draws its own leader, so a large group's members meet many of each other.
+        leader = F.min(F.struct(F.xxhash64(F.lit(before), "key", "id").alias("order"), "id", "component_id"))
         parts = labelled.groupBy("key", "component_id").agg(F.count("*").alias("n"), leader.alias("leader"))
         open_keys = saved(
             parts.groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"), F.count("*").alias("parts"),
@@ -180,21 +197,28 @@ def group(documents: DataFrame, key: str = "doc_id", text: str = "text", words:
         pairs, rows_left = open_keys.agg(F.sum((F.col("n") * F.col("n") - F.col("within")) / 2), F.sum("n")).first()
         if not pairs:
             break
-        last = pairs <= FEW_PAIRS * rows_left or turn == LEADER_ROUNDS
+        # Leaders are worth another round only while they join groups.
+        last = pairs <= FEW_PAIRS * rows_left or pairs > before / 4
+        before = pairs
         if last:
-            here = labelled.join(open_keys.select("key"), "key")
-            there = here.select("key", F.col("id").alias("other"), F.col("component_id").alias("other_component"))
-            met_pairs = here.join(there, "key").where("id < other and component_id <> other_component").select(
-                F.col("id").alias("a"), F.col("other").alias("b"))
+            here = labelled.join(open_keys.select("key"), "key").withColumnRenamed("component_id", "of_a").join(
+                signed_as("a"), F.col("id") == F.col("a")).drop("id")
+            there = here.select("key", F.col("a").alias("b"), F.col("of_a").alias("of_b"), F.col("n_a").alias("n_b"),
+                                F.col("sig_a").alias("sig_b"))
+            met_pairs = here.join(there, "key").where((F.col("a") < F.col("b")) & (F.col("of_a") != F.col("of_b")) & near & _first_meeting())
         else:
             led = labelled.join(open_keys.select("key", "leader"), "key").where("component_id <> leader.component_id")
-            met_pairs = led.select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b"))
-        found = saved(_links(met_pairs, firsts, sets, percent), "confirmed")
+            met_pairs = (led.select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b")).distinct()
+                         .join(signed_as("a"), "a").join(signed_as("b"), "b").where(near))
+        found = saved(_confirmed(met_pairs.select("a", "b"), sets, percent), "confirmed")
         links = found if links is None else links.unionByName(found)
         groups = components(links)
         if last:
             break
+        labelled = index.join(groups, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
 
+    if groups is None:
+        groups = firsts.select("id", F.col("id").alias("component_id")).limit(0)
     rest = signed.where("n = 0 or id is null").select("id", F.col("id").alias("component_id"), "n")
     return (filled.select("id", "n", *same[1:]).join(firsts.select(*same, F.col("id").alias("_first")), same)
             .join(groups.withColumnRenamed("id", "_first"), "_first", "left")
