@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payline.llm import mixing, near_duplicates, packing, quality, secret_scan, toxicity, vector_search
+from payline.llm import mixing, near_duplicates, packing, quality, repeats, secret_scan, toxicity, vector_search
 from payline.llm.common import saved, word_count
 
 
@@ -77,3 +77,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents share at least four fifths of their word pairs, directly or through others."""
     return near_duplicates.group(_table(spark, data_dir, "documents"), words=2, percent=80)
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words every document loses to passages of 35 words found elsewhere, and a checksum of the rest."""
+    kept = repeats.remove_repeats(_table(spark, data_dir, "documents"), window=35)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
