@@ -5,7 +5,7 @@ their sets' Jaccard similarity reaches a threshold; groups are what links connec
 
 1. Documents with equal sets form one class, found by grouping. Only a class's
    smallest id goes on.
-2. Each class gets a signature of 48 MinHash values of 16 bits. A value differs
+2. Each class gets a signature of 48 MinHash values of 14 bits. A value differs
    between two sets with the probability 1 - similarity, so pairs at a similarity
    of 0.8 differ in more than 23 values three times in a million, closer ones less.
 3. The signature is cut into 12 chunks of 4 values. Signatures that differ in at
@@ -46,6 +46,8 @@ _ADD = (mix(np.arange(1001, VALUES + 1001)) >> np.uint64(32)).astype(np.uint32)
 
 #: Remaining pairs per index row that are few enough to compare them all.
 FEW_PAIRS = 4
+#: Largest size of the sets that are broadcast to confirm pairs.
+BROADCAST_BYTES = 64 << 20
 
 
 def _shingles(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -91,7 +93,7 @@ def _sign(words: int):
                     short = (shingles >> np.uint64(32)).astype(np.uint32)
                     for k in range(VALUES):
                         least = np.minimum.reduceat(short * _MULTIPLY[k] + _ADD[k], starts)
-                        signature[filled, k] = (least * np.uint32(0x9E3779B1)) >> np.uint32(16)
+                        signature[filled, k] = (least * np.uint32(0x9E3779B1)) >> np.uint32(18)
                     for k in (0, 1):
                         prints[k, filled] = np.add.reduceat(mix(shingles + np.uint64(k)), starts)
                 chunked = pa.FixedSizeListArray.from_arrays(pa.array(signature.view("<i8").ravel()), CHUNKS)
@@ -119,14 +121,9 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _differences(a: str, b: str) -> list[Column]:
     """Per chunk, in how many of its values two signatures differ."""
-    out = []
-    for i in range(CHUNKS):
-        x = F.col(a)[i].bitwiseXOR(F.col(b)[i])
-        # Any set bit of a value is brought down to the value's lowest bit.
-        for by in (8, 4, 2, 1):
-            x = x.bitwiseOR(F.shiftrightunsigned(x, by))
-        out.append(F.bit_count(x.bitwiseAND(F.lit(0x0001000100010001))))
-    return out
+    # A value has 14 of its 16 bits; adding the largest value sets the next bit of every value that is not 0.
+    return [F.bit_count((F.col(a)[i].bitwiseXOR(F.col(b)[i]) + F.lit(0x3FFF3FFF3FFF3FFF)).bitwiseAND(F.lit(0x4000400040004000)))
+            for i in range(CHUNKS)]
 
 
 def _close(a: str, b: str) -> Column:
@@ -158,12 +155,20 @@ def _sets(words: int):
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full sets reach the similarity."""
-    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("set_a")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("set").alias("set_b")), "b"))
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    return (both.select("a", "b", shared.alias("shared"), (F.size("set_a") + F.size("set_b")).alias("total"))
-            .where(100 * F.col("shared") >= percent * (F.col("total") - F.col("shared"))).select("a", "b"))
+    """The pairs (``a``, ``b``) whose full sets reach the similarity.
+
+    Many pairs among few documents would carry the same sets around again and
+    again, so sets of a small measured size are broadcast.
+    """
+    pairs = saved(pairs, "near-pairs")
+    ids = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
+    used = saved(sets.join(ids, "id", "left_semi"), "compared-sets")
+    if (used.agg(F.sum(F.size("set") + 4)).first()[0] or 0) * 8 <= BROADCAST_BYTES:
+        used = F.broadcast(used)
+    overlap = F.size(F.array_intersect("set_a", "set_b"))
+    enough = 100 * overlap >= percent * (F.size("set_a") + F.size("set_b") - overlap)
+    return (pairs.join(used.select(F.col("id").alias("a"), F.col("set").alias("set_a")), "a")
+            .join(used.select(F.col("id").alias("b"), F.col("set").alias("set_b")), "b").where(enough).select("a", "b"))
 
 
 def group(documents: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:

@@ -86,8 +86,9 @@ def scan_unseen(documents: DataFrame, ledger: DataFrame | None = None, rules: tu
     without moving any text when they are few.
     """
     blobs = with_blob(documents.select(F.col(key).alias("_key"), F.coalesce(F.col(text), F.lit("")).alias("_text")), "_text")
-    firsts = blobs.groupBy("blob").agg(F.min("_key").alias("_first"), F.count("*").alias("_n")).where("_n > 1")
-    copies = (blobs.select("_key", "blob").join(firsts, "blob").where("_key <> _first").select("_key"))
+    # Both tables of ids have unique keys, so a content with very many copies does not gather anywhere.
+    firsts = blobs.groupBy("blob").agg(F.min("_key").alias("_key")).select("_key")
+    copies = blobs.select("_key").join(firsts, "_key", "left_anti")
     due = blobs.join(copies, "_key", "left_anti")
     ids = F.array(*[F.lit(r.id) for r in rules])
     if ledger is None:
