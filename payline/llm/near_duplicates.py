@@ -210,7 +210,9 @@ def group(documents: DataFrame, key: str = "doc_id", text: str = "text", words:
                 signed_as("a"), F.col("id") == F.col("a")).drop("id")
             there = here.select("key", F.col("a").alias("b"), F.col("of_a").alias("of_b"), F.col("n_a").alias("n_b"),
                                 F.col("sig_a").alias("sig_b"))
-            met_pairs = here.join(there, "key").where((F.col("a") < F.col("b")) & (F.col("of_a") != F.col("of_b")) & near & _first_meeting())
+            # The branch keeps Spark from comparing signatures before it has seen that the pair counts at all.
+            counts = (F.col("a") < F.col("b")) & (F.col("of_a") != F.col("of_b"))
+            met_pairs = here.join(there, "key").where(F.coalesce(F.when(counts, near & _first_meeting()), F.lit(False)))
         else:
             led = labelled.join(open_keys.select("key", "leader"), "key").where("component_id <> leader.component_id")
             met_pairs = (led.select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b")).distinct()
