@@ -29,6 +29,7 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--raw", required=True, help="Parquet landing table of raw dividend rows")
     run.add_argument("--as-of", type=date.fromisoformat, default=None, help="calendar date (default: today, UTC)")
     run.add_argument("--full-refresh", action="store_true", help="rebuild silver and gold from all of bronze")
+    run.add_argument("--rebuild-bronze", action="store_true", help="rebuild every table from the landing table alone")
     run.add_argument("--strict", action="store_true", help="fail on unparseable values instead of NULLing them")
     ingest = sub.add_parser("ingest", help="capture the broker log and update the streaming tables")
     ingest.add_argument("--store", required=True)
@@ -41,7 +42,7 @@ def main(argv: list[str] | None = None) -> None:
     store = TableStore(spark, args.store)
     if args.command == "refresh":
         counts = jobs.refresh(store, read_raw(spark, args.raw), as_of=args.as_of,
-                              full_refresh=args.full_refresh, strict=args.strict)
+                              full_refresh=args.full_refresh, strict=args.strict, rebuild_bronze=args.rebuild_bronze)
         counts.show(truncate=False)
     else:
         stream = stream_messages(spark, args.log)

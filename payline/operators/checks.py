@@ -24,17 +24,17 @@ def check_not_null(df: DataFrame, columns: list[str] | None = None) -> DataFrame
     )
 
 
-def null_counts_by_file(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """NULL counts per input file, one row per file: the unit an incremental check can cache."""
+def null_counts_by_load(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """NULL counts per load, one row each: loads never change, so a check can keep their counts."""
     columns = NOT_NULL_COLUMNS if columns is None else columns
-    return df.groupBy(F.input_file_name().alias("file")).agg(
+    return df.groupBy("load").agg(
         *[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
 
 
-def checks_from_counts(per_file: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """The not-null check result summed from per-file counts."""
+def checks_from_counts(per_load: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The not-null check result summed from per-load counts."""
     columns = NOT_NULL_COLUMNS if columns is None else columns
-    totals = per_file.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in columns])
+    totals = per_load.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in columns])
     stacked = totals.unpivot([], columns, "column_name", "null_rows")
     return stacked.select(
         "column_name",

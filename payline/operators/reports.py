@@ -492,11 +492,11 @@ def yield_band_breaks(silver: DataFrame, rows: int = 8, min_rows: int = 4) -> Da
 
     The band is the minimum and maximum yield_pct of up to ``rows`` preceding
     clean events of the symbol, shown only when at least ``min_rows`` of them
-    exist; ``direction`` tells whether the yield broke above or below it.
+    exist; events without a yield count among them; ``direction`` tells whether the yield broke above or below it.
     """
     w = series_window()
     before = w.rowsBetween(-rows, -1)
-    banded = clean_rows(silver).where(F.col("yield_pct").isNotNull()).select(
+    banded = clean_rows(silver).select(
         "symbol", "ex_date", "yield_pct",
         F.min("yield_pct").over(before).alias("band_min"),
         F.max("yield_pct").over(before).alias("band_max"),

@@ -11,10 +11,10 @@ import logging
 from dataclasses import dataclass, field
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from payline.operators.checks import check_not_null, checks_from_counts, null_counts_by_file
+from payline.operators.checks import check_not_null, checks_from_counts, null_counts_by_load
 from payline.operators.cleaning import EVENT_KEY, enrich, land, parse_fields, silver_shape, stamp
 from payline.operators.dedupe import keep_latest
 from payline.operators.incremental import (
@@ -37,7 +37,7 @@ BRONZE = "bronze"
 SILVER = "silver"
 GOLD = ("yield_history", "dividend_growth", "payout_calendar")
 BRONZE_CHECKS = "bronze_checks"
-BRONZE_FILE_COUNTS = "bronze_null_counts_by_file"
+BRONZE_LOAD_COUNTS = "bronze_null_counts_by_load"
 SILVER_UPDATES = "silver_updates"
 UPSERT_REPORT = "silver_upsert_report"
 PARSE_FAILURES = "silver_parse_failures"
@@ -70,68 +70,64 @@ def build_silver(bronze: DataFrame, strict: bool = False, loaded_at: datetime |
 class BronzeLoad:
     mode: str
     recovered_runs: list[str] = field(default_factory=list)
-    files_published: int = 0
     null_batch_in_target: bool = False
 
 
 def load_bronze(store: TableStore, raw: DataFrame, full_refresh: bool = False) -> BronzeLoad:
     """Append the landing table's unseen batches to bronze, whole batches only.
 
-    A load that stopped while publishing is finished first, so its batches
-    are complete before the unseen set is computed.  With ``full_refresh``, or
-    when bronze does not exist yet, bronze is rebuilt from ``raw`` alone.
+    Each load becomes visible by one rename.  A load that stopped after staging
+    its rows is published first, so its batches are there before the unseen
+    set is computed.  With ``full_refresh``, or when bronze does not exist yet,
+    bronze is rebuilt from ``raw`` alone.
     """
-    if full_refresh or not store.exists(BRONZE):
-        store.replace(land(raw), BRONZE, BRONZE_PARTITIONS)
-        abandoned = store.abandon_pending(BRONZE)
-        if abandoned:
-            log.warning("bronze rebuilt in full; interrupted loads %s will not be published", abandoned)
+    if full_refresh:
+        retired = store.rebuild(land(raw), BRONZE, BRONZE_PARTITIONS)
+        if retired:
+            log.warning("bronze rebuilt in full; interrupted loads %s will not be published", retired)
         return BronzeLoad(mode="full")
     recovered = store.publish_pending(BRONZE)
     if recovered:
-        log.warning("finished publishing interrupted bronze loads %s", recovered)
+        log.warning("published interrupted bronze loads %s", recovered)
+    adopt_columns(store, BRONZE, BRONZE_SCHEMA, BRONZE_PARTITIONS)
+    if not store.exists(BRONZE):
+        store.add_load(land(raw), BRONZE, BRONZE_PARTITIONS)
+        return BronzeLoad(mode="full")
     current = store.read(BRONZE, BRONZE_SCHEMA)
     has_null = target_has_null_batch(current)
     if has_null:
         log.warning("bronze holds a NULL _batch_id: NOT IN semantics admit no new batch")
-    run = new_run_id()
-    store.stage(land(unseen_batches(raw, current)), BRONZE, BRONZE_PARTITIONS, run)
-    moved = store.publish(BRONZE, run)
-    return BronzeLoad(mode="append", recovered_runs=recovered, files_published=moved, null_batch_in_target=has_null)
+    store.add_load(land(unseen_batches(raw, current)), BRONZE, BRONZE_PARTITIONS)
+    return BronzeLoad(mode="append", recovered_runs=recovered, null_batch_in_target=has_null)
 
 
 def check_bronze(store: TableStore, run_id: str | None = None, incremental: bool = True) -> DataFrame:
     """Run the bronze not-null checks and record them in the store; returns this run's result.
 
-    Bronze files never change once published, so with ``incremental`` the
-    check keeps NULL counts per file and reads only files it has not counted
-    yet; the result sums the counts of the files bronze holds now.  A table
-    rebuilt in full has new files, which are simply counted afresh.
+    Loads never change once published, so with ``incremental`` the check keeps
+    NULL counts per load, reads only loads it has not counted yet, and sums the
+    counts of the loads that bronze holds now.
     """
     run_id = run_id or new_run_id()
-    bronze = store.read(BRONZE, BRONZE_SCHEMA)
     if incremental:
-        result = checks_from_counts(_file_counts(store, bronze))
+        result = checks_from_counts(_load_counts(store))
     else:
-        result = check_not_null(bronze)
-    store.append(result.withColumn("run_id", F.lit(run_id)).coalesce(1), BRONZE_CHECKS)
+        result = check_not_null(store.read(BRONZE, BRONZE_SCHEMA))
+    store.append(result.withColumn("run_id", F.lit(run_id)), BRONZE_CHECKS)
     return store.spark.read.parquet(store.path(BRONZE_CHECKS)).where(F.col("run_id") == run_id).drop("run_id")
 
 
-def _file_counts(store: TableStore, bronze: DataFrame) -> DataFrame:
-    """Per-file NULL counts for every current bronze file, counting only files not seen before."""
-    spark = store.spark
-    if not store.exists(BRONZE_FILE_COUNTS):
-        store.append(null_counts_by_file(bronze).coalesce(1), BRONZE_FILE_COUNTS)
-        return spark.read.parquet(store.path(BRONZE_FILE_COUNTS))
-    current = spark.createDataFrame([(f,) for f in bronze.inputFiles()], "file string")
-    known = spark.read.parquet(store.path(BRONZE_FILE_COUNTS)).select("file")
-    new_files = [r.file for r in current.join(known, "file", "left_anti").collect()]
-    if new_files:
-        fresh = spark.read.schema(BRONZE_SCHEMA).parquet(*new_files)
-        store.append(null_counts_by_file(fresh).coalesce(1), BRONZE_FILE_COUNTS)
-    counts = spark.read.parquet(store.path(BRONZE_FILE_COUNTS))
-    return counts.join(current, "file", "left_semi")
+def _load_counts(store: TableStore) -> DataFrame:
+    """NULL counts of every current bronze load, counting only loads not counted before."""
+    spark, current = store.spark, store.loads(BRONZE)
+    known = set()
+    if store.exists(BRONZE_LOAD_COUNTS):
+        known = {r["load"] for r in spark.read.parquet(store.path(BRONZE_LOAD_COUNTS)).select("load").collect()}
+    new = [name for name in current if name not in known]
+    if new or not known:
+        bronze = spark.read.schema(BRONZE_SCHEMA).parquet(store.path(BRONZE))
+        store.append(null_counts_by_load(bronze.where(F.col("load").isin(new))), BRONZE_LOAD_COUNTS)
+    return spark.read.parquet(store.path(BRONZE_LOAD_COUNTS)).where(F.col("load").isin(current))
 
 
 # -- silver ---------------------------------------------------------------
@@ -159,7 +155,7 @@ def record_parse_failures(store: TableStore, rows: DataFrame) -> int:
 
     Runs before silver is written, so the report exists even if the load then fails.
     """
-    store.replace(value_parse_failures(rows).coalesce(1), PARSE_FAILURES)
+    store.replace(value_parse_failures(rows), PARSE_FAILURES)
     total = store.spark.read.parquet(store.path(PARSE_FAILURES)).agg(F.sum("rows")).first()[0] or 0
     if total:
         log.warning("%d raw values could not be parsed and load as NULL; see %s", total, PARSE_FAILURES)
@@ -167,25 +163,36 @@ def record_parse_failures(store: TableStore, rows: DataFrame) -> int:
 
 
 def load_silver(store: TableStore, bronze: DataFrame, full_refresh: bool = False, strict: bool = False,
-                loaded_at: datetime | None = None, report: bool = True) -> SilverLoad:
-    """Load silver from bronze rows: a full rebuild, or an incremental upsert of rows after the mark."""
+                loaded_at: datetime | None = None, report: bool = True, year_report: bool = False) -> SilverLoad:
+    """Load silver from bronze rows: a full rebuild, or an incremental upsert of rows after the mark.
+
+    An upsert that stopped while swapping years in is finished first, before its
+    mark is read, so none of its rows are taken as loaded when they are not.
+    """
     if full_refresh or not store.exists(SILVER):
         failures = 0 if strict else record_parse_failures(store, bronze)
         silver, obs = _observed(build_silver(bronze, strict, loaded_at), "silver_full_load")
-        store.replace(silver, SILVER, SILVER_PARTITIONS)
+        store.abandon_pending(SILVER)
+        store.replace_via_copy(silver, SILVER, SILVER_PARTITIONS)
         return SilverLoad(mode="full", parse_failures=failures, written=obs.get)
-    return upsert_silver(store, bronze, strict, loaded_at, report)
+    adopt_columns(store, SILVER, SILVER_SCHEMA, SILVER_PARTITIONS)
+    for run in store.staged_runs(SILVER):
+        log.warning("finishing interrupted silver upsert %s", run)
+        store.swap_in(SILVER, run, SILVER_SCHEMA, SILVER_PARTITIONS)
+    return upsert_silver(store, bronze, strict, loaded_at, report, year_report)
 
 
 def upsert_silver(store: TableStore, bronze: DataFrame, strict: bool = False,
-                  loaded_at: datetime | None = None, report: bool = True) -> SilverLoad:
+                  loaded_at: datetime | None = None, report: bool = True, year_report: bool = False) -> SilverLoad:
     """Clean and deduplicate bronze rows newer than silver's mark, then upsert them by key.
 
     The mark is read once, before any write.  With ``report`` the updates are
-    staged as a table so they are computed once for the report and the write;
+    staged as a table so they are computed once for the years and the write;
     without it the touched years come from the new rows directly.  Only the
-    ex_year partitions the updates touch are read back and rewritten.  Keys match null-safely, nothing is deleted,
-    and an update replaces the stored row whatever its flag.
+    ex_year partitions the updates touch are read back.  Their merged rows are
+    staged in full before they are swapped in.  Keys match null-safely, nothing
+    is deleted, and an update replaces the stored row whatever its flag.
+    ``year_report`` also counts inserted and replaced rows per year.
     """
     mark = high_water_mark_micros(store.read(SILVER, SILVER_SCHEMA))
     fresh = newer_than(bronze, mark)
@@ -199,14 +206,16 @@ def upsert_silver(store: TableStore, bronze: DataFrame, strict: bool = False,
         years = parse_fields(fresh, strict, keep=[]).select(F.year("ex_date").alias("ex_year"))
     touched = sorted((r[0] for r in years.distinct().collect()), key=lambda y: (y is None, y))
     if not touched:
-        if report:
+        if year_report:
             store.replace(_empty_upsert_report(updates), UPSERT_REPORT)
         return SilverLoad(mode="incremental", mark_micros=mark, touched_years=[], parse_failures=failures)
     existing = store.read(SILVER, SILVER_SCHEMA).where(_year_in(touched))
-    if report:
+    if year_report:
         store.replace(_upsert_report(existing, updates), UPSERT_REPORT)
     merged, obs = _observed(upsert_rows(existing, updates, EVENT_KEY), "silver_upsert")
-    store.overwrite_partitions(merged, SILVER, SILVER_PARTITIONS)
+    run = new_run_id()
+    store.stage(merged, SILVER, SILVER_PARTITIONS, run)
+    store.swap_in(SILVER, run, SILVER_SCHEMA, SILVER_PARTITIONS)
     return SilverLoad(mode="incremental", mark_micros=mark, touched_years=touched, parse_failures=failures,
                       written=obs.get)
 
@@ -272,13 +281,16 @@ TABLES = (BRONZE, SILVER) + GOLD
 
 
 def refresh(store: TableStore, raw: DataFrame, as_of: date | None = None, full_refresh: bool = False,
-            strict: bool = False, loaded_at: datetime | None = None) -> DataFrame:
+            strict: bool = False, loaded_at: datetime | None = None, rebuild_bronze: bool = False) -> DataFrame:
     """One whole run: land bronze, check it, load silver, rebuild gold; rows per written table.
 
     A failed not-null check is recorded and does not stop the run.  With
-    ``full_refresh`` silver and gold are rebuilt from all of bronze.
+    ``full_refresh`` silver and gold are rebuilt from all of bronze.  With
+    ``rebuild_bronze`` bronze itself is first rebuilt from ``raw`` alone, and then
+    everything else.
     """
-    load_bronze(store, raw)
+    full_refresh = full_refresh or rebuild_bronze
+    load_bronze(store, raw, full_refresh=rebuild_bronze)
     checks = check_bronze(store)
     failed = [r["column_name"] for r in checks.where(~F.col("passed")).collect()]
     if failed:
@@ -302,17 +314,17 @@ def replay_batches(store: TableStore, bronze: DataFrame, strict: bool = False,
     Batches are ordered by their latest write time (none last), then id (NULL
     last).  The first batch is a full load of its rows; every later one is an
     incremental load whose mark is recomputed from stored silver.  Bronze is
-    first staged partitioned by batch id, so each load reads only its own
-    batch; the driver holds just the ordered list of batch ids, one per load.
+    first staged partitioned by the batches' place in that order, so each load
+    reads only its own batch; the Spark driver holds just the number of batches.
     """
     summary = bronze.groupBy("_batch_id").agg(F.max("_ingested_at").alias("_last"))
-    ordered = summary.orderBy(F.col("_last").asc_nulls_last(), F.col("_batch_id").asc_nulls_last())
-    batch_ids = [r["_batch_id"] for r in ordered.select("_batch_id").collect()]
-    store.replace(bronze, "replay_input", ["_batch_id"])
-    source = store.read("replay_input", BRONZE_SCHEMA)
-    for i, batch in enumerate(batch_ids):
-        same = F.col("_batch_id").isNull() if batch is None else F.col("_batch_id") == batch
-        load_silver(store, source.where(same), full_refresh=(i == 0), strict=strict,
+    order = Window.orderBy(F.col("_last").asc_nulls_last(), F.col("_batch_id").asc_nulls_last())
+    places = summary.select(F.col("_batch_id").alias("_id"), F.row_number().over(order).alias("_place"))
+    placed = bronze.join(places, bronze["_batch_id"].eqNullSafe(places["_id"])).drop("_id")
+    store.replace(placed, "replay_input", ["_place"])
+    source = store.spark.read.schema(placed.schema).parquet(store.path("replay_input"))
+    for i in range(1, summary.count() + 1):
+        load_silver(store, source.where(F.col("_place") == i).select(BRONZE_SCHEMA.names), full_refresh=(i == 1), strict=strict,
                     loaded_at=loaded_at, report=False)
     return store.read(SILVER, SILVER_SCHEMA)
 
@@ -328,26 +340,44 @@ def align_to(df: DataFrame, schema) -> DataFrame:
     ])
 
 
+def _columns(schema, partition_by: list[str] | None) -> set:
+    """Names and types of the columns that files hold; partition columns' types are only inferred."""
+    return {(f.name, f.dataType) for f in schema.fields if f.name not in [*(partition_by or []), "load"]}
+
+
+def adopt_columns(store: TableStore, name: str, schema, partition_by: list[str]) -> None:
+    """Rewrite a stored table whose columns an earlier release left different from ``schema``.
+
+    New columns are NULL in old rows, dropped columns disappear, changed types
+    take the declared type.  Bronze tables without load folders get them.
+    """
+    if not store.exists(name):
+        return
+    loads = name == BRONZE
+    if _columns(store.stored_schema(name), partition_by) == _columns(schema, partition_by) and (not loads or store.loads(name)):
+        return
+    log.warning("rewriting %s with its declared columns", name)
+    rows = align_to(store.spark.read.parquet(store.path(name)), schema)
+    (store.rebuild if loads else store.replace_via_copy)(rows, name, partition_by)
+
+
 def append_syncing_columns(store: TableStore, name: str, incoming: DataFrame,
                            partition_by: list[str] | None = None) -> list[str]:
     """Append rows whose columns may differ from the stored table, adopting the incoming column set.
 
-    New columns are NULL in old rows, dropped columns disappear, changed types
-    take the incoming type.  When nothing changed this is a plain append;
-    otherwise the whole table is rewritten next to itself and swapped in.
-    Returns the table's column order after the append.
+    When nothing changed this is a plain append; otherwise the whole table is
+    rewritten next to itself and swapped in.  Returns the table's column order after the append.
     """
     if not store.exists(name):
         store.replace(incoming, name, partition_by)
         return incoming.columns
-    stored = store.stored_schema(name)
-    same = {(f.name, f.dataType) for f in stored.fields} == {(f.name, f.dataType) for f in incoming.schema.fields}
-    if same:
-        store.append(incoming.select([f.name for f in stored.fields]), name, partition_by)
+    loads = bool(store.loads(name))
+    if _columns(store.stored_schema(name), partition_by) == _columns(incoming.schema, partition_by):
+        (store.add_load if loads else store.append)(incoming, name, partition_by)
         return incoming.columns
     old = store.spark.read.parquet(store.path(name))
     combined = align_to(old, incoming.schema).unionByName(incoming)
-    store.replace_via_copy(combined, name, partition_by)
+    (store.rebuild if loads else store.replace_via_copy)(combined, name, partition_by)
     return incoming.columns
 
 

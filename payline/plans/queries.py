@@ -30,7 +30,7 @@ from payline.streaming import audits, capture, messages, upserts
 def seeded_store(spark: SparkSession, data_dir: str, label: str) -> TableStore:
     """A fresh store whose bronze table holds the feed's existing bronze rows."""
     store = run_store(spark, label)
-    store.replace(inputs.bronze_landed(spark, data_dir), jobs.BRONZE, jobs.BRONZE_PARTITIONS)
+    store.add_load(inputs.bronze_landed(spark, data_dir), jobs.BRONZE, jobs.BRONZE_PARTITIONS)
     return store
 
 
@@ -135,10 +135,10 @@ def load_silver_full(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(jobs.SILVER, SILVER_SCHEMA)
 
 
-def _incremental_store(spark: SparkSession, data_dir: str, label: str) -> TableStore:
+def _incremental_store(spark: SparkSession, data_dir: str, label: str, year_report: bool = False) -> TableStore:
     store = silver_store(spark, data_dir, label)
     jobs.load_bronze(store, inputs.raw(spark, data_dir))
-    jobs.load_silver(store, store.read(jobs.BRONZE, BRONZE_SCHEMA), loaded_at=LOADED_AT)
+    jobs.load_silver(store, store.read(jobs.BRONZE, BRONZE_SCHEMA), loaded_at=LOADED_AT, year_report=year_report)
     return store
 
 
@@ -150,7 +150,7 @@ def load_silver_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_silver_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ex_year partition the incremental upsert rewrote: rows before and after, replaced and inserted keys."""
-    store = _incremental_store(spark, data_dir, "upsert_silver_years")
+    store = _incremental_store(spark, data_dir, "upsert_silver_years", year_report=True)
     return jobs.read_upsert_report(store)
 
 

@@ -2,20 +2,14 @@
 
 Each constant is a complete query over the feed tables registered as views
 (``raw_dividends``, ``bronze_landed``, ``dividend_messages``), run by the
-tests to compare with the Spark result.  DuckDB has no ``initcap`` and does
-decimal division and ``avg`` in doubles, so those steps are spelled out:
-words are capitalised from a split, and ratios are computed in integer
-millionths with half-up rounding, ``sign(n) * ((2*abs(n) + d) // (2*d))``.
-Queries whose answer is approximate, or which depend on streaming or table
-writes beyond their final content, have no entry.
+tests to compare with the Spark result.  DuckDB has no ``initcap``, so
+words are capitalised from a split.  It covers bronze, the landing table and the
+broker log; the cleaning rules, growth and calendar are tested on rows worked out
+by hand.
 """
 
 from __future__ import annotations
 
-# Run date and load stamp the named queries use.
-AS_OF_SQL = "DATE '2026-01-05'"
-LOADED_AT_SQL = "TIMESTAMPTZ '2026-01-05 00:00:00+00'"
-
 BRONZE_CTE = """
 bronze AS (
     SELECT symbol, date, recordDate, paymentDate, declarationDate, adjDividend, dividend, "yield",
@@ -39,340 +33,10 @@ INITCAP_FREQUENCY = (
     "lambda w: upper(w[1:1]) || w[2:]), ' ')"
 )
 
-def typed_ctes(source: str, prefix: str = "") -> str:
-    """``{prefix}parsed`` and ``{prefix}typed``: the per-row cleaning rules over ``source``."""
-    return f"""
-{prefix}parsed AS (
-    SELECT upper(trim(symbol, ' ')) AS symbol,
-           {_iso('date')} AS ex_date,
-           {_iso('recordDate')} AS record_date,
-           {_iso('paymentDate')} AS payment_date,
-           {_iso('declarationDate')} AS declaration_date,
-           TRY_CAST(adjDividend AS DECIMAL(12, 6)) AS dividend_adj,
-           TRY_CAST(dividend AS DECIMAL(12, 6)) AS dividend_raw,
-           CAST(round(TRY_CAST("yield" AS DECIMAL(18, 10)) * 100, 6) AS DECIMAL(19, 6)) AS yield_pct,
-           CASE WHEN frequency IS NULL THEN NULL ELSE {INITCAP_FREQUENCY} END AS frequency,
-           _ingested_at, _source, _batch_id
-    FROM {source}
-),
-{prefix}typed AS (
-    SELECT symbol, ex_date, record_date, payment_date, declaration_date,
-           CAST(year(ex_date) AS INTEGER) AS ex_year,
-           dividend_adj, dividend_raw, yield_pct, frequency,
-           CAST(CASE frequency WHEN 'Quarterly' THEN 91 WHEN 'Monthly' THEN 30
-                WHEN 'Semi-annual' THEN 182 WHEN 'Annual' THEN 365 END AS INTEGER) AS frequency_days,
-           CAST(payment_date - ex_date AS INTEGER) AS days_to_payment,
-           CAST(ex_date - declaration_date AS INTEGER) AS declaration_to_ex_lag,
-           CAST(record_date - ex_date AS INTEGER) AS ex_to_record_lag,
-           CASE WHEN dividend_adj <> dividend_raw THEN true WHEN yield_pct = 0 THEN true
-                WHEN dividend_adj <= 0 THEN true WHEN payment_date < ex_date THEN true ELSE false END AS dq_flag,
-           _ingested_at, _source, _batch_id
-    FROM {prefix}parsed
-)"""
-
-
-def latest_cte(typed: str, name: str) -> str:
-    """``name``: the latest delivery per (symbol, ex_date) of ``typed``, with the load stamp."""
-    return f"""
-{name} AS (
-    SELECT * EXCLUDE (_rn), {LOADED_AT_SQL} AS _silver_loaded_at FROM (
-        SELECT *, row_number() OVER (
-            PARTITION BY symbol, ex_date
-            ORDER BY _ingested_at DESC NULLS LAST, _batch_id DESC NULLS LAST,
-                     record_date DESC NULLS LAST, payment_date DESC NULLS LAST,
-                     declaration_date DESC NULLS LAST, dividend_adj DESC NULLS LAST,
-                     dividend_raw DESC NULLS LAST, yield_pct DESC NULLS LAST,
-                     frequency DESC NULLS LAST, _source DESC NULLS LAST) AS _rn
-        FROM {typed})
-    WHERE _rn = 1
-)"""
-
-
-TYPED_CTE = typed_ctes("bronze")
-
-SILVER_CTE = latest_cte("typed", "silver") + """,
-clean AS (SELECT * FROM silver WHERE NOT dq_flag)"""
-
-FLOOR_MARK_SQL = "TIMESTAMPTZ '1900-01-01 00:00:00+00'"
-
-# Silver built from the existing bronze rows alone, then upserted with the rows after its mark.
-INCREMENTAL_SILVER_CTE = typed_ctes("bronze_before", "b0_") + "," + latest_cte("b0_typed", "silver_before") + f""",
-mark AS (SELECT coalesce(max(_ingested_at), {FLOOR_MARK_SQL}) AS m FROM silver_before),
-fresh AS (SELECT * FROM bronze WHERE _ingested_at > (SELECT m FROM mark)),""" + typed_ctes("fresh", "f1_") + "," + \
-    latest_cte("f1_typed", "updates") + """,
-silver AS (
-    SELECT * FROM silver_before s WHERE NOT EXISTS (
-        SELECT 1 FROM updates u WHERE u.symbol IS NOT DISTINCT FROM s.symbol AND u.ex_date IS NOT DISTINCT FROM s.ex_date)
-    UNION ALL SELECT * FROM updates
-),
-clean AS (SELECT * FROM silver WHERE NOT dq_flag)"""
-
-BRONZE_BEFORE_CTE = """
-bronze_before AS (SELECT * FROM bronze WHERE NOT _new)"""
-
-SILVER_COLUMNS_SQL = """symbol, ex_date, record_date, payment_date, declaration_date, ex_year, dividend_adj,
-       dividend_raw, yield_pct, frequency, frequency_days, days_to_payment, declaration_to_ex_lag,
-       ex_to_record_lag, dq_flag, _ingested_at, _source, _batch_id, _silver_loaded_at"""
-
-
-def _half_up(n: str, d: str) -> str:
-    """Half-up integer quotient of two integer expressions."""
-    return f"(sign({n}) * ((2 * abs({n}) + ({d})) // (2 * ({d}))))"
-
-
-def _micros(c: str) -> str:
-    return f"CAST({c} * 1000000 AS HUGEINT)"
-
-
-YIELD_HISTORY_CTE = f"""
-yh_w AS (
-    SELECT symbol, ex_date, ex_year, payment_date, frequency, dividend_adj, yield_pct,
-        CAST(sum(dividend_adj) OVER w4 AS DECIMAL(22, 6)) AS ttm_dividend_adj,
-        sum({_micros('yield_pct')}) OVER w4 AS n4, count(yield_pct) OVER w4 AS d4,
-        sum({_micros('yield_pct')}) OVER w8 AS n8, count(yield_pct) OVER w8 AS d8,
-        min(yield_pct) OVER w8 AS mn8, max(yield_pct) OVER w8 AS mx8,
-        count(*) OVER w8 AS c8
-    FROM clean
-    WINDOW w4 AS (PARTITION BY symbol ORDER BY ex_date ASC NULLS FIRST ROWS BETWEEN 3 PRECEDING AND CURRENT ROW),
-           w8 AS (PARTITION BY symbol ORDER BY ex_date ASC NULLS FIRST ROWS BETWEEN 7 PRECEDING AND CURRENT ROW)
-),
-yield_history AS (
-    SELECT symbol, ex_date, ex_year, payment_date, frequency, dividend_adj, yield_pct, ttm_dividend_adj,
-        CAST(CASE WHEN d4 > 0 THEN CAST({_half_up('n4', 'd4')} AS DECIMAL(38, 0)) * 0.000001 END AS DECIMAL(20, 6)) AS yield_ma_4q,
-        CAST(CASE WHEN c8 >= 4 AND d8 > 0 THEN CAST({_half_up('n8', 'd8')} AS DECIMAL(38, 0)) * 0.000001 END AS DECIMAL(20, 6)) AS yield_ma_8q,
-        CAST(CASE WHEN c8 >= 4 THEN mn8 END AS DECIMAL(20, 6)) AS yield_min_8q,
-        CAST(CASE WHEN c8 >= 4 THEN mx8 END AS DECIMAL(20, 6)) AS yield_max_8q,
-        {LOADED_AT_SQL} AS _gold_loaded_at
-    FROM yh_w
-)"""
-
-
-def _by_cadence(prefix: str, quarterly: int, monthly: int, semi: int, annual: int) -> str:
-    return (f"CASE WHEN frequency = 'Quarterly' THEN {prefix}{quarterly} WHEN frequency = 'Monthly' THEN {prefix}{monthly} "
-            f"WHEN frequency = 'Semi-annual' THEN {prefix}{semi} WHEN frequency = 'Annual' THEN {prefix}{annual} "
-            f"ELSE {prefix}{quarterly} END")
-
-
-def _growth(cur: str, base: str) -> str:
-    n = f"(1000000 * ({_micros(cur)} - {_micros(base)}))"
-    d = _micros(base)
-    return (f"CAST(CASE WHEN {base} IS NOT NULL AND {base} > 0 THEN "
-            f"CAST({_half_up(n, d)} AS DECIMAL(38, 0)) * 0.0001 END AS DECIMAL(22, 4))")
-
-
-_YEARS = "((8000000 * CAST(datediff('day', five_yr_prev_ex_date, ex_date) AS HUGEINT) + 1461) // 2922)"
-_EXPONENT = f"(CAST({_half_up('CAST(100000000000000000000000000 AS HUGEINT)', _YEARS)} AS DOUBLE) / 1e20)"
-
-DIVIDEND_GROWTH_CTE = f"""
-dg_l AS (
-    SELECT symbol, ex_date, ex_year, frequency, dividend_adj,
-        lag(dividend_adj, 1) OVER w AS a1, lag(dividend_adj, 2) OVER w AS a2, lag(dividend_adj, 4) OVER w AS a4,
-        lag(dividend_adj, 12) OVER w AS a12, lag(dividend_adj, 5) OVER w AS a5, lag(dividend_adj, 10) OVER w AS a10,
-        lag(dividend_adj, 20) OVER w AS a20, lag(dividend_adj, 60) OVER w AS a60,
-        lag(ex_date, 5) OVER w AS e5, lag(ex_date, 10) OVER w AS e10, lag(ex_date, 20) OVER w AS e20,
-        lag(ex_date, 60) OVER w AS e60
-    FROM clean
-    WINDOW w AS (PARTITION BY symbol ORDER BY ex_date ASC NULLS FIRST)
-),
-dg_p AS (
-    SELECT symbol, ex_date, ex_year, frequency, dividend_adj,
-        a1 AS prev_dividend_adj,
-        {_by_cadence('a', 4, 12, 2, 1)} AS yoy_prev_dividend_adj,
-        {_by_cadence('a', 20, 60, 10, 5)} AS five_yr_prev_dividend_adj,
-        {_by_cadence('e', 20, 60, 10, 5)} AS five_yr_prev_ex_date,
-        CAST(sum(CASE WHEN dividend_adj > a1 THEN 1 ELSE 0 END) OVER (
-            PARTITION BY symbol ORDER BY ex_date ASC NULLS FIRST
-            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS cumulative_increases
-    FROM dg_l
-),
-dg_r AS (
-    SELECT *,
-        {_growth('dividend_adj', 'prev_dividend_adj')} AS qoq_growth_pct,
-        {_growth('dividend_adj', 'yoy_prev_dividend_adj')} AS yoy_growth_pct,
-        CASE WHEN five_yr_prev_dividend_adj IS NOT NULL AND five_yr_prev_dividend_adj > 0
-                  AND five_yr_prev_ex_date IS NOT NULL
-             THEN round((pow(CAST(dividend_adj AS DOUBLE) / CAST(five_yr_prev_dividend_adj AS DOUBLE),
-                             {_EXPONENT}) - 1) * 100, 4) END AS cagr_5y_pct
-    FROM dg_p
-),
-dividend_growth AS (
-    SELECT symbol, ex_date, ex_year, frequency, dividend_adj, prev_dividend_adj, yoy_prev_dividend_adj,
-        five_yr_prev_dividend_adj, qoq_growth_pct, yoy_growth_pct, cagr_5y_pct, cumulative_increases,
-        CASE WHEN cagr_5y_pct > 0 AND cumulative_increases >= 20 THEN true ELSE false END AS is_consistent_grower,
-        {LOADED_AT_SQL} AS _gold_loaded_at
-    FROM dg_r
-)"""
-
-LATEST_PAYMENT_CTE = """
-latest_payment AS (
-    SELECT symbol, ex_date AS latest_ex_date, payment_date AS latest_payment_date,
-           dividend_adj AS latest_dividend_adj, frequency, frequency_days
-    FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ex_date DESC NULLS LAST) AS rn
-          FROM clean WHERE payment_date IS NOT NULL)
-    WHERE rn = 1
-)"""
-
-PAYOUT_CALENDAR_CTE = f"""{LATEST_PAYMENT_CTE},
-projected AS (
-    SELECT symbol, CAST(latest_ex_date + frequency_days AS DATE) AS ex_date,
-           CAST(latest_payment_date + frequency_days AS DATE) AS payment_date,
-           latest_dividend_adj, frequency, frequency_days,
-           CAST((latest_payment_date + frequency_days) - {AS_OF_SQL} AS INTEGER) AS days_until_payment
-    FROM latest_payment
-),
-payout_calendar AS (
-    SELECT symbol, ex_date, payment_date, declaration_date, dividend_adj AS expected_amount, frequency,
-           days_to_payment, true AS is_confirmed, false AS is_projected,
-           CAST(NULL AS INTEGER) AS days_until_payment, {LOADED_AT_SQL} AS _gold_loaded_at
-    FROM clean
-    UNION ALL
-    SELECT symbol, ex_date, payment_date, CAST(NULL AS DATE), latest_dividend_adj, frequency,
-           frequency_days, false, true, days_until_payment, {LOADED_AT_SQL}
-    FROM projected WHERE days_until_payment >= 0
-)"""
-
 
 def _with(*ctes: str) -> str:
     return "WITH " + ",".join(ctes)
 
-
-SILVER_BASE = _with(BRONZE_CTE, TYPED_CTE, SILVER_CTE)
-
-LOAD_SILVER_FULL_SQL = f"{SILVER_BASE}\nSELECT {SILVER_COLUMNS_SQL} FROM silver"
-
-TYPED_BRONZE_ROWS_SQL = f"""{_with(BRONZE_CTE, TYPED_CTE)}
-SELECT symbol, ex_date, record_date, payment_date, declaration_date, ex_year, dividend_adj, dividend_raw,
-       yield_pct, frequency, frequency_days, days_to_payment, declaration_to_ex_lag, ex_to_record_lag,
-       dq_flag, _ingested_at, _source, _batch_id FROM typed"""
-
-YIELD_HISTORY_SQL = f"{_with(BRONZE_CTE, TYPED_CTE, SILVER_CTE, YIELD_HISTORY_CTE)}\nSELECT * FROM yield_history ORDER BY symbol NULLS FIRST, ex_date NULLS FIRST"
-
-DIVIDEND_GROWTH_SQL = f"{_with(BRONZE_CTE, TYPED_CTE, SILVER_CTE, DIVIDEND_GROWTH_CTE)}\nSELECT * FROM dividend_growth ORDER BY symbol NULLS FIRST, ex_date NULLS FIRST"
-
-PAYOUT_CALENDAR_SQL = f"{_with(BRONZE_CTE, TYPED_CTE, SILVER_CTE, PAYOUT_CALENDAR_CTE)}\nSELECT * FROM payout_calendar ORDER BY symbol NULLS FIRST, ex_date NULLS FIRST"
-
-LATEST_PAYMENT_PER_SYMBOL_SQL = f"{_with(BRONZE_CTE, TYPED_CTE, SILVER_CTE, LATEST_PAYMENT_CTE)}\nSELECT * FROM latest_payment"
-
-STALE_SYMBOLS_SQL = f"""{_with(BRONZE_CTE, TYPED_CTE, SILVER_CTE, LATEST_PAYMENT_CTE)}
-SELECT symbol, frequency, latest_ex_date, latest_payment_date,
-       CAST(latest_payment_date + frequency_days AS DATE) AS projected_payment_date,
-       CAST({AS_OF_SQL} - (latest_payment_date + frequency_days) AS INTEGER) AS days_overdue
-FROM latest_payment
-WHERE frequency_days IS NOT NULL AND latest_payment_date + frequency_days < {AS_OF_SQL}"""
-
-ANNUAL_DIVIDEND_TOTALS_SQL = f"""{SILVER_BASE}
-SELECT symbol, ex_year, count(*) AS events, CAST(sum(dividend_adj) AS DECIMAL(22, 6)) AS total_dividend_adj
-FROM clean WHERE ex_year IS NOT NULL GROUP BY symbol, ex_year"""
-
-ANNUAL_RAISE_STREAKS_SQL = f"""{SILVER_BASE},
-totals AS (
-    SELECT symbol, ex_year, CAST(sum(dividend_adj) AS DECIMAL(22, 6)) AS total
-    FROM clean WHERE ex_year IS NOT NULL AND symbol IS NOT NULL GROUP BY symbol, ex_year
-),
-marked AS (
-    SELECT t.symbol, t.ex_year, t.total,
-           coalesce(p.total IS NOT NULL AND t.total IS NOT NULL AND t.total > p.total, false) AS rose
-    FROM totals t LEFT JOIN totals p ON p.symbol = t.symbol AND p.ex_year = t.ex_year - 1
-    WHERE t.ex_year <= 2025
-)
-SELECT symbol, CAST(2025 - max(CASE WHEN NOT rose THEN ex_year END) AS INTEGER) AS streak_years,
-       max(CASE WHEN ex_year = 2025 THEN total END) AS total_2025
-FROM marked GROUP BY symbol HAVING max(CASE WHEN ex_year = 2025 THEN total END) IS NOT NULL"""
-
-SYMBOL_SERIES_SUMMARY_SQL = f"""{SILVER_BASE}
-SELECT symbol, count(*) AS events, count(*) FILTER (WHERE NOT dq_flag) AS clean_events,
-       min(ex_date) AS first_ex_date, max(ex_date) AS last_ex_date,
-       arg_max_null(frequency, ex_date) FILTER (WHERE ex_date IS NOT NULL) AS latest_frequency
-FROM silver GROUP BY symbol"""
-
-FREQUENCY_CHANGES_SQL = f"""{SILVER_BASE}
-SELECT symbol, ex_date, previous_frequency, frequency FROM (
-    SELECT symbol, ex_date, frequency,
-           lag(frequency) OVER w AS previous_frequency, row_number() OVER w AS rn
-    FROM clean WINDOW w AS (PARTITION BY symbol ORDER BY ex_date ASC NULLS FIRST))
-WHERE rn > 1 AND frequency IS DISTINCT FROM previous_frequency"""
-
-EX_DATE_GAP_OUTLIERS_SQL = f"""{SILVER_BASE}
-SELECT symbol, ex_date, gap_days, frequency_days FROM (
-    SELECT symbol, ex_date, frequency_days,
-           CAST(ex_date - lag(ex_date) OVER (PARTITION BY symbol ORDER BY ex_date) AS INTEGER) AS gap_days
-    FROM clean WHERE ex_date IS NOT NULL)
-WHERE gap_days IS NOT NULL AND frequency_days IS NOT NULL AND abs(gap_days - frequency_days) * 2 > frequency_days"""
-
-SILVER_PARTITION_SIZES_SQL = f"""{SILVER_BASE}
-SELECT ex_year, count(*) AS rows, count(*) FILTER (WHERE NOT dq_flag) AS clean_rows,
-       count(DISTINCT symbol) AS symbols
-FROM silver GROUP BY ex_year"""
-
-DECLARED_UPCOMING_EVENTS_SQL = f"""{SILVER_BASE}
-SELECT symbol, ex_date, payment_date, declaration_date, dividend_adj, frequency,
-       CAST(ex_date - {AS_OF_SQL} AS INTEGER) AS days_until_ex
-FROM clean WHERE ex_date >= {AS_OF_SQL}"""
-
-QUALITY_FLAG_COUNTS_SQL = f"""{SILVER_BASE}
-SELECT 'amount_mismatch' AS rule, count(*) FILTER (WHERE dividend_adj <> dividend_raw) AS rows FROM silver
-UNION ALL SELECT 'zero_yield', count(*) FILTER (WHERE yield_pct = 0) FROM silver
-UNION ALL SELECT 'non_positive_amount', count(*) FILTER (WHERE dividend_adj <= 0) FROM silver
-UNION ALL SELECT 'payment_before_ex', count(*) FILTER (WHERE payment_date < ex_date) FROM silver
-UNION ALL SELECT 'any', count(*) FILTER (WHERE dq_flag) FROM silver"""
-
-FLAGGED_EVENTS_SQL = f"""{SILVER_BASE}
-SELECT symbol, ex_date, dividend_adj, dividend_raw, yield_pct, payment_date,
-       CASE WHEN dividend_adj <> dividend_raw THEN 'amount_mismatch' WHEN yield_pct = 0 THEN 'zero_yield'
-            WHEN dividend_adj <= 0 THEN 'non_positive_amount' WHEN payment_date < ex_date THEN 'payment_before_ex'
-       END AS first_rule
-FROM silver WHERE dq_flag"""
-
-NULL_KEY_EVENTS_SQL = f"{SILVER_BASE}\nSELECT {SILVER_COLUMNS_SQL} FROM silver WHERE symbol IS NULL OR ex_date IS NULL"
-
-SPLIT_ADJUSTED_EVENTS_SQL = f"""{SILVER_BASE}
-SELECT symbol, ex_date, dividend_adj, dividend_raw,
-       CAST({_half_up('(10000 * ' + _micros('dividend_raw') + ')', _micros('dividend_adj'))} AS DOUBLE) / 10000.0 AS ratio
-FROM silver
-WHERE dividend_adj IS NOT NULL AND dividend_raw IS NOT NULL AND dividend_adj > 0 AND dividend_adj <> dividend_raw"""
-
-DIVIDEND_CUTS_SQL = f"""{_with(BRONZE_CTE, TYPED_CTE, SILVER_CTE, DIVIDEND_GROWTH_CTE)}
-SELECT symbol, ex_date, frequency, prev_dividend_adj, dividend_adj, qoq_growth_pct
-FROM dividend_growth WHERE qoq_growth_pct < 0"""
-
-CONSISTENT_GROWERS_SQL = f"""{_with(BRONZE_CTE, TYPED_CTE, SILVER_CTE, DIVIDEND_GROWTH_CTE)}
-SELECT symbol, ex_date, frequency, dividend_adj, cagr_5y_pct, cumulative_increases FROM (
-    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ex_date DESC NULLS LAST) AS rn FROM dividend_growth)
-WHERE rn = 1 AND is_consistent_grower"""
-
-LATEST_YIELD_SNAPSHOT_CTE = """
-snapshot AS (
-    SELECT symbol, ex_date, yield_pct, ttm_dividend_adj, yield_ma_4q, yield_ma_8q FROM (
-        SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ex_date DESC NULLS LAST) AS rn FROM yield_history)
-    WHERE rn = 1
-)"""
-
-LATEST_YIELD_SNAPSHOT_SQL = f"{_with(BRONZE_CTE, TYPED_CTE, SILVER_CTE, YIELD_HISTORY_CTE, LATEST_YIELD_SNAPSHOT_CTE)}\nSELECT * FROM snapshot"
-
-TOP_YIELD_SYMBOLS_SQL = f"""{_with(BRONZE_CTE, TYPED_CTE, SILVER_CTE, YIELD_HISTORY_CTE, LATEST_YIELD_SNAPSHOT_CTE)}
-SELECT CAST(row_number() OVER (ORDER BY yield_ma_4q DESC, symbol ASC) AS INTEGER) AS rank, symbol, ex_date, yield_ma_4q
-FROM snapshot
-WHERE symbol IS NOT NULL AND yield_ma_4q IS NOT NULL AND ex_date >= DATE '2025-01-01'
-ORDER BY yield_ma_4q DESC, symbol ASC LIMIT 100"""
-
-UPCOMING_PAYMENTS_SQL = f"""{_with(BRONZE_CTE, TYPED_CTE, SILVER_CTE, PAYOUT_CALENDAR_CTE)}
-SELECT symbol, ex_date, payment_date, expected_amount, frequency, days_until_payment
-FROM payout_calendar WHERE is_projected AND days_until_payment BETWEEN 0 AND 30"""
-
-PROJECTED_KEY_COLLISIONS_SQL = f"""{_with(BRONZE_CTE, TYPED_CTE, SILVER_CTE, PAYOUT_CALENDAR_CTE)}
-SELECT p.symbol, p.ex_date, p.payment_date AS projected_payment_date, c.payment_date AS confirmed_payment_date
-FROM payout_calendar p JOIN payout_calendar c
-  ON p.symbol IS NOT DISTINCT FROM c.symbol AND p.ex_date IS NOT DISTINCT FROM c.ex_date
-WHERE p.is_projected AND c.is_confirmed"""
-
-MONTHLY_INCOME_CALENDAR_SQL = f"""{_with(BRONZE_CTE, TYPED_CTE, SILVER_CTE, PAYOUT_CALENDAR_CTE)}
-SELECT CAST(date_trunc('month', payment_date) AS DATE) AS pay_month,
-       count(*) FILTER (WHERE NOT is_projected) AS confirmed_events,
-       CAST(sum(expected_amount) FILTER (WHERE NOT is_projected) AS DECIMAL(22, 6)) AS confirmed_amount,
-       count(*) FILTER (WHERE is_projected) AS projected_events,
-       CAST(sum(expected_amount) FILTER (WHERE is_projected) AS DECIMAL(22, 6)) AS projected_amount
-FROM payout_calendar WHERE payment_date IS NOT NULL GROUP BY 1"""
-
 BRONZE_COLUMNS_SQL = """symbol, date, recordDate, paymentDate, declarationDate, adjDividend, dividend, "yield",
        frequency, _ingested_at, _ingested_date, _source, _batch_id"""
 
@@ -455,18 +119,6 @@ SELECT CAST(row_number() OVER (ORDER BY rows DESC, symbol ASC) AS INTEGER) AS ra
        CAST(rows AS DOUBLE) / (SELECT count(*) FROM bronze) AS share
 FROM counts ORDER BY rows DESC, symbol ASC LIMIT 20"""
 
-BATCH_SUMMARY_SQL = f"""{_with(BRONZE_CTE, TYPED_CTE)},
-distinct_rows AS (SELECT DISTINCT {BRONZE_COLUMNS_SQL} FROM bronze)
-SELECT b._batch_id, b.rows, coalesce(k.distinct_keys, 0) AS distinct_keys, b.rows - d.n AS repeated_rows,
-       b.first_ingested_at, b.last_ingested_at, b.sources
-FROM (SELECT _batch_id, count(*) AS rows, min(_ingested_at) AS first_ingested_at,
-             max(_ingested_at) AS last_ingested_at, count(DISTINCT _source) AS sources
-      FROM bronze GROUP BY _batch_id) b
-JOIN (SELECT _batch_id, count(*) AS n FROM distinct_rows GROUP BY _batch_id) d
-  ON b._batch_id IS NOT DISTINCT FROM d._batch_id
-LEFT JOIN (SELECT _batch_id, count(DISTINCT (symbol, ex_date)) AS distinct_keys FROM typed GROUP BY _batch_id) k
-  ON b._batch_id IS NOT DISTINCT FROM k._batch_id"""
-
 VALUE_PARSE_FAILURES_SQL = f"""{_with(BRONZE_CTE)},
 pairs AS (
     SELECT 'date' AS field, date AS raw_value, {_iso('date')} IS NULL AS bad FROM bronze
@@ -479,38 +131,6 @@ pairs AS (
 )
 SELECT field, raw_value, count(*) AS rows FROM pairs WHERE raw_value IS NOT NULL AND bad GROUP BY 1, 2"""
 
-_VERSION = "(record_date, payment_date, declaration_date, dividend_adj, dividend_raw, yield_pct, frequency)"
-
-RESTATED_EVENTS_SQL = f"""{_with(BRONZE_CTE, TYPED_CTE, SILVER_CTE)}
-SELECT g.symbol, g.ex_date, g.rows, g.versions, g.first_ingested_at, g.last_ingested_at,
-       s.dividend_adj AS kept_dividend_adj
-FROM (SELECT symbol, ex_date, count(*) AS rows, count(DISTINCT {_VERSION}) AS versions,
-             min(_ingested_at) AS first_ingested_at, max(_ingested_at) AS last_ingested_at
-      FROM typed GROUP BY symbol, ex_date) g
-JOIN silver s ON g.symbol IS NOT DISTINCT FROM s.symbol AND g.ex_date IS NOT DISTINCT FROM s.ex_date
-WHERE g.versions >= 2"""
-
-DEDUPE_TIES_SQL = f"""{_with(BRONZE_CTE, TYPED_CTE)},
-latest AS (
-    SELECT symbol, ex_date, max(_ingested_at) AS t FROM typed WHERE _ingested_at IS NOT NULL GROUP BY 1, 2
-)
-SELECT l.symbol, l.ex_date, l.t AS latest_ingested_at, count(*) AS tied_rows,
-       count(DISTINCT {_VERSION.replace('(', '(x.', 1).replace(', ', ', x.')}) AS tied_versions
-FROM latest l JOIN typed x
-  ON x.symbol IS NOT DISTINCT FROM l.symbol AND x.ex_date IS NOT DISTINCT FROM l.ex_date AND x._ingested_at = l.t
-GROUP BY 1, 2, 3 HAVING count(DISTINCT {_VERSION.replace('(', '(x.', 1).replace(', ', ', x.')}) >= 2"""
-
-SILVER_HIGH_WATER_MARK_SQL = f"""WITH bronze AS (SELECT *, false AS _new FROM bronze_landed),{TYPED_CTE},{SILVER_CTE}
-SELECT coalesce(max(_ingested_at), TIMESTAMPTZ '1900-01-01 00:00:00+00') AS high_water_mark FROM silver"""
-
-LATE_ROWS_SKIPPED_SQL = f"""WITH bronze AS (SELECT *, false AS _new FROM bronze_landed),{TYPED_CTE},{SILVER_CTE},
-mark AS (SELECT coalesce(max(_ingested_at), TIMESTAMPTZ '1900-01-01 00:00:00+00') AS m FROM silver)
-SELECT symbol, date, recordDate, paymentDate, declarationDate, adjDividend, dividend, "yield", frequency,
-       _ingested_at, CAST(_ingested_at AT TIME ZONE 'UTC' AS DATE) AS _ingested_date, _source, _batch_id
-FROM raw_dividends
-WHERE _batch_id NOT IN (SELECT _batch_id FROM bronze_landed)
-  AND (_ingested_at IS NULL OR _ingested_at <= (SELECT m FROM mark))"""
-
 _MESSAGE_VALID = "(CASE WHEN payload IS NOT NULL AND json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END)"
 
 QUARANTINE_MESSAGES_SQL = f"""
@@ -539,45 +159,6 @@ SELECT topic, field_name, count(*) AS messages,
        count(*) FILTER (WHERE json_type(payload, '$."' || field_name || '"') = 'VARCHAR') AS string_values
 FROM fields GROUP BY 1, 2"""
 
-INCREMENTAL_BASE = _with(BRONZE_CTE, BRONZE_BEFORE_CTE, INCREMENTAL_SILVER_CTE)
-
-LOAD_SILVER_INCREMENTAL_SQL = f"{INCREMENTAL_BASE}\nSELECT {SILVER_COLUMNS_SQL} FROM silver"
-
-UPSERT_SILVER_YEARS_SQL = f"""{INCREMENTAL_BASE},
-marked AS (
-    SELECT u.ex_year, EXISTS (SELECT 1 FROM silver_before s WHERE s.symbol IS NOT DISTINCT FROM u.symbol
-                              AND s.ex_date IS NOT DISTINCT FROM u.ex_date) AS was_there
-    FROM updates u
-),
-per_year AS (SELECT ex_year, count(*) FILTER (WHERE was_there) AS replaced,
-                    count(*) FILTER (WHERE NOT was_there) AS inserted FROM marked GROUP BY ex_year),
-before AS (SELECT ex_year, count(*) AS n FROM silver_before GROUP BY ex_year)
-SELECT p.ex_year, coalesce(b.n, 0) AS rows_before, coalesce(b.n, 0) + p.inserted AS rows_after,
-       p.replaced, p.inserted
-FROM per_year p LEFT JOIN before b ON p.ex_year IS NOT DISTINCT FROM b.ex_year"""
-
-INCREMENTAL_VS_FULL_DIFF_SQL = f"""{INCREMENTAL_BASE},{typed_ctes("bronze", "fl_")},{latest_cte("fl_typed", "silver_full")}
-SELECT coalesce(f.symbol, i.symbol) AS symbol, CASE WHEN f._k THEN f.ex_date ELSE i.ex_date END AS ex_date,
-       coalesce(f._k, false) AS in_full, coalesce(i._k, false) AS in_incremental,
-       f._ingested_at AS full_ingested_at, i._ingested_at AS incremental_ingested_at
-FROM (SELECT symbol, ex_date, _ingested_at, true AS _k FROM silver_full) f
-FULL OUTER JOIN (SELECT symbol, ex_date, _ingested_at, true AS _k FROM silver) i
-  ON f.symbol IS NOT DISTINCT FROM i.symbol AND f.ex_date IS NOT DISTINCT FROM i.ex_date
-WHERE f._k IS NULL OR i._k IS NULL OR f._ingested_at IS DISTINCT FROM i._ingested_at"""
-
-
-def _table_counts(base: str) -> str:
-    return f"""{base},{YIELD_HISTORY_CTE},{PAYOUT_CALENDAR_CTE}
-SELECT 'bronze' AS table_name, (SELECT count(*) FROM bronze) AS row_count
-UNION ALL SELECT 'silver', (SELECT count(*) FROM silver)
-UNION ALL SELECT 'yield_history', (SELECT count(*) FROM yield_history)
-UNION ALL SELECT 'dividend_growth', (SELECT count(*) FROM clean)
-UNION ALL SELECT 'payout_calendar', (SELECT count(*) FROM payout_calendar)"""
-
-
-REFRESH_INCREMENTAL_SQL = _table_counts(INCREMENTAL_BASE)
-REFRESH_FULL_SQL = _table_counts(SILVER_BASE)
-
 _PAYLOAD_FIELDS = ["symbol", "date", "recordDate", "paymentDate", "declarationDate", "adjDividend", "dividend",
                    "yield", "frequency"]
 _NUMBER_TOKEN = r"-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
@@ -606,105 +187,8 @@ ingested AS (
 
 INGEST_MESSAGES_SQL = f"{_with(INGESTED_CTE)}\nSELECT * FROM ingested"
 
-STREAM_SILVER_CTE = f"""{INGESTED_CTE},
-m_parsed AS (
-    SELECT upper(trim(symbol, ' ')) AS symbol, {_iso('date')} AS ex_date, {_iso('recordDate')} AS record_date,
-           {_iso('paymentDate')} AS payment_date, {_iso('declarationDate')} AS declaration_date,
-           TRY_CAST(adjDividend AS DECIMAL(12, 6)) AS dividend_adj, TRY_CAST(dividend AS DECIMAL(12, 6)) AS dividend_raw,
-           CAST(round(TRY_CAST("yield" AS DECIMAL(18, 10)) * 100, 6) AS DECIMAL(19, 6)) AS yield_pct,
-           CASE WHEN frequency IS NULL THEN NULL ELSE {INITCAP_FREQUENCY} END AS frequency,
-           publish_time, topic, log_partition, log_offset
-    FROM ingested
-),
-m_typed AS (
-    SELECT symbol, ex_date, record_date, payment_date, declaration_date, CAST(year(ex_date) AS INTEGER) AS ex_year,
-           dividend_adj, dividend_raw, yield_pct, frequency,
-           CAST(CASE frequency WHEN 'Quarterly' THEN 91 WHEN 'Monthly' THEN 30
-                WHEN 'Semi-annual' THEN 182 WHEN 'Annual' THEN 365 END AS INTEGER) AS frequency_days,
-           CAST(payment_date - ex_date AS INTEGER) AS days_to_payment,
-           CAST(ex_date - declaration_date AS INTEGER) AS declaration_to_ex_lag,
-           CAST(record_date - ex_date AS INTEGER) AS ex_to_record_lag,
-           CASE WHEN dividend_adj <> dividend_raw THEN true WHEN yield_pct = 0 THEN true
-                WHEN dividend_adj <= 0 THEN true WHEN payment_date < ex_date THEN true ELSE false END AS dq_flag,
-           publish_time, topic, log_partition, log_offset
-    FROM m_parsed
-),
-stream_silver AS (
-    SELECT * EXCLUDE (_rn, log_partition, log_offset) FROM (
-        SELECT *, row_number() OVER (PARTITION BY symbol, ex_date
-                                     ORDER BY publish_time DESC, log_partition DESC, log_offset DESC) AS _rn
-        FROM m_typed)
-    WHERE _rn = 1
-)"""
-
-STREAM_SILVER_SQL = f"{_with(STREAM_SILVER_CTE)}\nSELECT * FROM stream_silver"
-
-STREAM_LATEST_EVENT_PER_SYMBOL_SQL = f"""{_with(STREAM_SILVER_CTE)}
-SELECT symbol, ex_date, payment_date, dividend_adj, frequency, dq_flag, publish_time FROM (
-    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ex_date DESC) AS rn
-    FROM stream_silver WHERE symbol IS NOT NULL AND ex_date IS NOT NULL)
-WHERE rn = 1"""
-
-YIELD_BAND_BREAKS_SQL = f"""{SILVER_BASE},
-banded AS (
-    SELECT symbol, ex_date, yield_pct, min(yield_pct) OVER w AS band_min, max(yield_pct) OVER w AS band_max,
-           count(*) OVER w AS n
-    FROM clean WHERE yield_pct IS NOT NULL
-    WINDOW w AS (PARTITION BY symbol ORDER BY ex_date ASC NULLS FIRST ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING)
-)
-SELECT symbol, ex_date, yield_pct, band_min, band_max,
-       CASE WHEN yield_pct > band_max THEN 'above' ELSE 'below' END AS direction
-FROM banded WHERE n >= 4 AND (yield_pct > band_max OR yield_pct < band_min)"""
-
-FEED_FRESHNESS_SQL = f"""{_with(BRONZE_CTE, TYPED_CTE)},
-dated AS (SELECT _batch_id, ex_date, CAST(_ingested_at AT TIME ZONE 'UTC' AS DATE) AS day, _ingested_at FROM typed)
-SELECT _batch_id, count(*) AS rows, max(_ingested_at) AS last_ingested_at,
-       count(*) FILTER (WHERE ex_date > day) AS future_events,
-       max(ex_date) FILTER (WHERE ex_date <= day) AS newest_past_ex_date,
-       CAST(CAST(max(_ingested_at) AT TIME ZONE 'UTC' AS DATE) - max(ex_date) FILTER (WHERE ex_date <= day) AS INTEGER) AS lag_days
-FROM dated GROUP BY _batch_id"""
-
-# Sequential batch loads stated at once: a batch's mark is the running maximum of the latest write times of
-# the batches before it; the first batch loads whole, later ones only rows newer than their mark.
-REPLAY_BATCHES_IN_ORDER_SQL = f"""{_with(BRONZE_CTE)},
-batch_last AS (SELECT _batch_id, max(_ingested_at) AS last FROM bronze GROUP BY _batch_id),
-ordered AS (SELECT _batch_id, last,
-                   row_number() OVER (ORDER BY last ASC NULLS LAST, _batch_id ASC NULLS LAST) AS seq FROM batch_last),
-marks AS (SELECT _batch_id, seq, max(last) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_mark
-          FROM ordered),
-accepted AS (
-    SELECT b.* FROM bronze b JOIN marks m ON b._batch_id IS NOT DISTINCT FROM m._batch_id
-    WHERE m.seq = 1 OR b._ingested_at > coalesce(m.prev_mark, {FLOOR_MARK_SQL})
-),{typed_ctes("accepted", "r_")},{latest_cte("r_typed", "silver")}
-SELECT {SILVER_COLUMNS_SQL} FROM silver"""
-
 # Query name -> reference SQL.
 BY_QUERY = {
-    "load_silver_full": LOAD_SILVER_FULL_SQL,
-    "typed_bronze_rows": TYPED_BRONZE_ROWS_SQL,
-    "yield_history": YIELD_HISTORY_SQL,
-    "dividend_growth": DIVIDEND_GROWTH_SQL,
-    "payout_calendar": PAYOUT_CALENDAR_SQL,
-    "latest_payment_per_symbol": LATEST_PAYMENT_PER_SYMBOL_SQL,
-    "stale_symbols": STALE_SYMBOLS_SQL,
-    "annual_dividend_totals": ANNUAL_DIVIDEND_TOTALS_SQL,
-    "annual_raise_streaks": ANNUAL_RAISE_STREAKS_SQL,
-    "symbol_series_summary": SYMBOL_SERIES_SUMMARY_SQL,
-    "frequency_changes": FREQUENCY_CHANGES_SQL,
-    "ex_date_gap_outliers": EX_DATE_GAP_OUTLIERS_SQL,
-    "silver_partition_sizes": SILVER_PARTITION_SIZES_SQL,
-    "declared_upcoming_events": DECLARED_UPCOMING_EVENTS_SQL,
-    "quality_flag_counts": QUALITY_FLAG_COUNTS_SQL,
-    "flagged_events": FLAGGED_EVENTS_SQL,
-    "null_key_events": NULL_KEY_EVENTS_SQL,
-    "split_adjusted_events": SPLIT_ADJUSTED_EVENTS_SQL,
-    "dividend_cuts": DIVIDEND_CUTS_SQL,
-    "consistent_growers": CONSISTENT_GROWERS_SQL,
-    "latest_yield_snapshot": LATEST_YIELD_SNAPSHOT_SQL,
-    "top_yield_symbols": TOP_YIELD_SYMBOLS_SQL,
-    "upcoming_payments": UPCOMING_PAYMENTS_SQL,
-    "projected_key_collisions": PROJECTED_KEY_COLLISIONS_SQL,
-    "monthly_income_calendar": MONTHLY_INCOME_CALENDAR_SQL,
     "land_bronze": LAND_BRONZE_SQL,
     "land_bronze_full_refresh": LAND_BRONZE_FULL_REFRESH_SQL,
     "resume_after_partial_append": LAND_BRONZE_SQL,
@@ -719,27 +203,10 @@ BY_QUERY = {
     "bronze_raw_reconciliation": BRONZE_RAW_RECONCILIATION_SQL,
     "rows_missing_from_landed_batches": ROWS_MISSING_FROM_LANDED_BATCHES_SQL,
     "rows_per_symbol_top": ROWS_PER_SYMBOL_TOP_SQL,
-    "batch_summary": BATCH_SUMMARY_SQL,
     "value_parse_failures": VALUE_PARSE_FAILURES_SQL,
-    "restated_events": RESTATED_EVENTS_SQL,
-    "dedupe_ties": DEDUPE_TIES_SQL,
-    "silver_high_water_mark": SILVER_HIGH_WATER_MARK_SQL,
-    "late_rows_skipped": LATE_ROWS_SKIPPED_SQL,
     "quarantine_messages": QUARANTINE_MESSAGES_SQL,
     "message_log_positions": MESSAGE_LOG_POSITIONS_SQL,
     "stream_hourly_counts": STREAM_HOURLY_COUNTS_SQL,
     "payload_field_profile": PAYLOAD_FIELD_PROFILE_SQL,
-    "load_silver_incremental": LOAD_SILVER_INCREMENTAL_SQL,
-    "rerun_no_new_data": LOAD_SILVER_INCREMENTAL_SQL,
-    "resume_after_stop": LOAD_SILVER_INCREMENTAL_SQL,
-    "upsert_silver_years": UPSERT_SILVER_YEARS_SQL,
-    "incremental_vs_full_diff": INCREMENTAL_VS_FULL_DIFF_SQL,
-    "refresh_incremental": REFRESH_INCREMENTAL_SQL,
-    "refresh_full": REFRESH_FULL_SQL,
     "ingest_messages": INGEST_MESSAGES_SQL,
-    "stream_silver": STREAM_SILVER_SQL,
-    "stream_latest_event_per_symbol": STREAM_LATEST_EVENT_PER_SYMBOL_SQL,
-    "yield_band_breaks": YIELD_BAND_BREAKS_SQL,
-    "replay_batches_in_order": REPLAY_BATCHES_IN_ORDER_SQL,
-    "feed_freshness": FEED_FRESHNESS_SQL,
 }

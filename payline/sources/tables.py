@@ -6,12 +6,13 @@ operations that Spark's file commit protocol makes safe:
 * ``append`` and ``replace`` are ordinary Spark writes;
 * ``overwrite_partitions`` uses dynamic partition overwrite, which rewrites
   only the partitions present in the written rows and leaves the rest alone;
-* ``stage`` + ``publish`` make an append recoverable: rows are first written
-  completely to a staging folder, a marker records that, and publishing
-  moves the staged files into the table one rename at a time.  A stop in the
-  middle leaves a marker, and the next ``publish_pending`` moves the files that
-  are left, so every staged batch ends up in the table exactly once.  When the
-  table is rebuilt in full instead, ``abandon_pending`` retires such runs.
+* ``stage`` writes rows completely to a staging folder and then marks them.
+  ``publish`` adds a staged run to a table of loads by one rename, so readers see
+  a load whole or not at all.  ``swap_in`` overwrites the partitions of a table
+  with a staged run's, and can be repeated.  A stop leaves the marked run, which the
+  next job finishes (``staged_runs``) or retires (``abandon_pending``);
+* ``rebuild`` and ``replace_via_copy`` write the new version next to the table and
+  rename it into place; the previous version stays beside it.
 
 Partitioned writes carry a ``rebalance`` hint: adaptive execution then splits
 an oversized partition (a hot ingest date) over several tasks and merges
@@ -37,6 +38,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Spark's default timestamps have no row-group statistics, so no filter on write times would skip data.
+        spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -46,7 +49,9 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
-        return self._fs.exists(self._Path(self.path(name)))
+        """Whether a table has been written; an empty folder is none."""
+        folder = self._Path(self.path(name))
+        return self._fs.exists(folder) and len(self._fs.listStatus(folder)) > 0
 
     # -- reads -------------------------------------------------------------
     def read(self, name: str, schema: T.StructType) -> DataFrame:
@@ -91,8 +96,8 @@ class TableStore:
         fresh, retired = f"{name}.new-{tag}", f"{name}.previous-{tag}"
         self.replace(df, fresh, partition_by)
         if self.exists(name):
-            self._fs.rename(self._Path(self.path(name)), self._Path(self.path(retired)))
-        self._fs.rename(self._Path(self.path(fresh)), self._Path(self.path(name)))
+            self._move(self.path(name), self.path(retired))
+        self._move(self.path(fresh), self.path(name))
         return retired
 
     # -- recoverable appends ----------------------------------------------
@@ -117,39 +122,47 @@ class TableStore:
                 runs.append(folder.getName())
         return sorted(runs)
 
-    def publish(self, name: str, run_id: str) -> int:
-        """Move a staged run's data files into the table; returns how many were moved now.
-
-        Each file moves by one rename, so a file is either still staged or in
-        the table.  Calling it again after a stop moves only what is left.
-        """
-        folder = self._Path(f"{self.path(name)}{STAGING}/{run_id}")
-        target = self._Path(self.path(name))
-        moved = 0
-        files = self._fs.listFiles(folder, True)
-        pending = []
-        while files.hasNext():
-            pending.append(files.next().getPath())
-        prefix = folder.toUri().getPath().rstrip("/") + "/"
-        for src in pending:
-            relative = src.toUri().getPath()[len(prefix):]
-            leaf = src.getName()
-            if leaf.startswith("_") or leaf.startswith("."):
-                continue
-            dest = self._Path(target, relative)
-            self._fs.mkdirs(dest.getParent())
-            if self._fs.rename(src, dest):
-                moved += 1
-        self._touch(f"{self.path(name)}{STAGING}/{run_id}/{PUBLISHED_MARK}")
-        return moved
+    def publish(self, name: str, run_id: str) -> None:
+        """Add a staged run to a table of loads, as its folder ``load=run-<id>``, by one rename."""
+        self._fs.mkdirs(self._Path(self.path(name)))
+        self._move(f"{self.path(name)}{STAGING}/{run_id}", f"{self.path(name)}/load=run-{run_id}")
 
     def publish_pending(self, name: str) -> list[str]:
-        """Finish every staged but unpublished run; returns their ids."""
+        """Publish every staged run of a table of loads; returns their ids."""
         runs = self.staged_runs(name)
         for run in runs:
             self.publish(name, run)
         return runs
 
+    def add_load(self, df: DataFrame, name: str, partition_by: list[str]) -> str:
+        """Append rows to a table of loads as one load; returns its run id."""
+        run = new_run_id()
+        self.stage(df, name, partition_by, run)
+        self.publish(name, run)
+        return run
+
+    def loads(self, name: str) -> list[str]:
+        """The loads of a table, by the value of their ``load`` column."""
+        folders = [s.getPath().getName() for s in self._fs.listStatus(self._Path(self.path(name)))]
+        return sorted(f.removeprefix("load=") for f in folders if f.startswith("load="))
+
+    def rebuild(self, df: DataFrame, name: str, partition_by: list[str]) -> list[str]:
+        """Replace a table of loads by one load; returns the staged runs that this retires.
+
+        The new load is staged first, so a stop leaves either the old table or a run to publish.
+        """
+        retired, run = self.abandon_pending(name), new_run_id()
+        self.stage(df, name, partition_by, run)
+        if self.exists(name):
+            self._move(self.path(name), f"{self.path(name)}.previous-{run}")
+        self.publish(name, run)
+        return retired
+
+    def swap_in(self, name: str, run_id: str, schema: T.StructType, partition_by: list[str]) -> None:
+        """Overwrite the partitions that a staged run holds; repeating it gives the same table."""
+        self.overwrite_partitions(self.read(f"{name}{STAGING}/{run_id}", schema), name, partition_by)
+        self._touch(f"{self.path(name)}{STAGING}/{run_id}/{PUBLISHED_MARK}")
+
     def abandon_pending(self, name: str) -> list[str]:
         """Mark staged but unpublished runs as never to be published (the table was rebuilt without them)."""
         runs = self.staged_runs(name)
@@ -157,6 +170,11 @@ class TableStore:
             self._touch(f"{self.path(name)}{STAGING}/{run}/{ABANDONED_MARK}")
         return runs
 
+    def _move(self, source: str, target: str) -> None:
+        """Rename a folder; Hadoop reports some failures only by returning false."""
+        if self._fs.exists(self._Path(target)) or not self._fs.rename(self._Path(source), self._Path(target)):
+            raise OSError(f"could not rename {source} to {target}")
+
     def _touch(self, path: str) -> None:
         self._fs.create(self._Path(path), True).close()
 

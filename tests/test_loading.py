@@ -3,7 +3,10 @@
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import functions as F
 
+from payline.operators.cleaning import land
 from payline.plans import jobs
 from payline.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
 from tests.test_rules import BASE, raw_df
@@ -76,11 +79,10 @@ def test_interrupted_publish_is_finished(spark, store):
     seed = raw_df(spark, [ev("K1", "0.20", "b1", T1)])
     jobs.load_bronze(store, seed)
     raw = raw_df(spark, [ev("K1", "0.20", "b1", T1)] + [ev("K2", str(i), f"n{i}", T2) for i in range(6)])
-    from payline.operators.cleaning import land
     from payline.operators.incremental import unseen_batches
 
     store.stage(land(unseen_batches(raw, store.read(jobs.BRONZE, BRONZE_SCHEMA))).repartition(3),
-                jobs.BRONZE, None, "stopped")
+                jobs.BRONZE, jobs.BRONZE_PARTITIONS, "stopped")
     assert store.staged_runs(jobs.BRONZE) == ["stopped"]
     jobs.load_bronze(store, raw)
     jobs.load_bronze(store, raw)
@@ -110,10 +112,9 @@ def test_unparseable_values_are_counted_before_silver(spark, store):
 def test_full_refresh_retires_interrupted_loads(spark, store):
     raw = raw_df(spark, [ev("K1", "0.20", "b1", T1), ev("K2", "0.30", "b2", T2)])
     jobs.load_bronze(store, raw_df(spark, [ev("K1", "0.20", "b1", T1)]))
-    from payline.operators.cleaning import land
     from payline.operators.incremental import unseen_batches
 
-    store.stage(land(unseen_batches(raw, store.read(jobs.BRONZE, BRONZE_SCHEMA))), jobs.BRONZE, None, "stopped")
+    store.stage(land(unseen_batches(raw, store.read(jobs.BRONZE, BRONZE_SCHEMA))), jobs.BRONZE, jobs.BRONZE_PARTITIONS, "stopped")
     jobs.load_bronze(store, raw, full_refresh=True)
     jobs.load_bronze(store, raw)
     assert store.read(jobs.BRONZE, BRONZE_SCHEMA).count() == 2 and store.staged_runs(jobs.BRONZE) == []
@@ -171,3 +172,55 @@ def test_cached_not_null_check_equals_a_full_scan(spark, store):
     jobs.load_bronze(store, raw_df(spark, rows[:1]), full_refresh=True)
     cached, full = both()
     assert cached == full == [("_ingested_at", 0, True), ("date", 0, True), ("symbol", 0, True)]
+
+
+def test_failed_rename_loses_nothing(spark, store, monkeypatch):
+    jobs.load_bronze(store, raw_df(spark, [ev("K1", "0.20", "b1", T1)]))
+    raw = raw_df(spark, [ev("K1", "0.20", "b1", T1), ev("K2", "0.30", "b2", T2)])
+
+    def refuse(source, target):
+        raise OSError("rename refused")
+
+    with monkeypatch.context() as m:
+        m.setattr(store, "_move", refuse)
+        with pytest.raises(OSError):
+            jobs.load_bronze(store, raw)
+    # A reader sees none of the stopped load, and the next load brings all of it.
+    assert store.read(jobs.BRONZE, BRONZE_SCHEMA).count() == 1
+    jobs.load_bronze(store, raw)
+    assert store.read(jobs.BRONZE, BRONZE_SCHEMA).count() == 2
+
+
+def test_silver_upsert_stopped_between_years_is_finished(spark, store, monkeypatch):
+    rows = [ev("K1", "0.20", "b1", T1), ev("K2", "0.30", "b1", T1)]
+    run(spark, store, rows)
+    rows += [ev("K1", "0.25", "b2", T2), ev("K2", "0.35", "b2", T2)]
+    jobs.load_bronze(store, raw_df(spark, rows))
+    bronze = store.read(jobs.BRONZE, BRONZE_SCHEMA)
+
+    def only_first_year(name, run_id, schema, partition_by):
+        staged = store.read(f"{name}_staging/{run_id}", schema)
+        store.overwrite_partitions(staged.where("ex_year = 2023"), name, partition_by)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(store, "swap_in", only_first_year)
+        with pytest.raises(RuntimeError):
+            jobs.load_silver(store, bronze)
+    jobs.load_silver(store, bronze)
+    amounts = {r.ex_date.isoformat(): str(r.dividend_adj) for r in store.read(jobs.SILVER, SILVER_SCHEMA).collect()}
+    assert amounts == {"2023-03-01": "0.250000", "2024-03-01": "0.350000"}
+
+
+def test_loads_adopt_columns_of_an_earlier_release(spark, store):
+    run(spark, store, [ev("K1", "0.20", "b1", T1)])
+    old = store.read(jobs.BRONZE, BRONZE_SCHEMA).drop("_source").withColumn("dividend", F.col("dividend").cast("double"))
+    store.rebuild(old.withColumn("currency", F.lit("USD")), jobs.BRONZE, jobs.BRONZE_PARTITIONS)
+    n, silver = run(spark, store, [ev("K1", "0.20", "b1", T1), ev("K2", "0.30", "b2", T2)])
+    assert n == 2 and set(silver) == {"2023-03-01", "2024-03-01"}
+    assert sorted(r.dividend for r in store.read(jobs.BRONZE, BRONZE_SCHEMA).collect()) == ["0.2", "0.30"]
+
+
+def test_replay_keeps_batches_with_empty_and_null_ids(spark, store):
+    rows = [ev("K1", "0.20", "", T1), ev("K2", "0.30", None, T2), ev("K3", "0.40", "b1", T3)]
+    assert jobs.replay_batches(store, land(raw_df(spark, rows))).count() == 3

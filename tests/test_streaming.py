@@ -159,3 +159,23 @@ def test_latest_event_state_survives_restart(spark, tmp_path):
     spark.createDataFrame(MESSAGES[1:], MESSAGE_SCHEMA).coalesce(1).write.parquet(str(folder / "part1"))
     second = run_all()
     assert set(second) == {"ABC", "XYZ"} and str(second["ABC"].dividend_adj) == "0.200000"
+
+
+def test_only_one_complete_object_is_valid(spark):
+    from payline.streaming.messages import is_object
+
+    # Payloads made up for this test; all but the first two are malformed on purpose.
+    payloads = ['{"symbol":"A"}', ' {"a":{"b":[1]},"a":2} ', '{"symbol":"A"}{"symbol":"B"}', '{"symbol":"A"} junk}', "{'symbol':'A'}",
+                '{"symbol":"A"},"x":{}', '{"symbol":', '[1]', '"text"', "", None]
+    df = spark.createDataFrame([(p,) for p in payloads], "payload string")
+    assert [r[0] for r in df.select(is_object(df.payload)).collect()] == [True, True] + [False] * 9
+
+
+def test_nested_number_never_replaces_a_string_field(spark):
+    from payline.streaming.messages import landing_records
+
+    rows = [("t", 0, i, None, str(i), p) for i, p in enumerate([
+        '{"meta":{"dividend":1.5},"dividend":"1.50"}', '{"dividend":0.000000004}', '{"dividend":null}', '{"dividend":2.50}'])]
+    df = spark.createDataFrame(rows, "topic string, log_partition int, log_offset long, publish_time timestamp, message_id string, payload string")
+    got = {r.log_offset: r.dividend for r in landing_records(df).collect()}
+    assert got == {0: "1.50", 1: "0.000000004", 2: None, 3: "2.50"}
