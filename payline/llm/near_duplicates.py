@@ -47,7 +47,7 @@ _ADD = (mix(np.arange(1001, VALUES + 1001)) >> np.uint64(32)).astype(np.uint32)
 #: Remaining pairs per index row that are few enough to compare them all.
 FEW_PAIRS = 4
 #: Largest size of the sets that are broadcast to confirm pairs.
-BROADCAST_BYTES = 64 << 20
+BROADCAST_BYTES = 32 << 20
 
 
 def _shingles(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -198,7 +198,7 @@ def group(documents: DataFrame, key: str = "doc_id", text: str = "text", words:
         parts = labelled.groupBy("key", "component_id").agg(F.count("*").alias("n"), leader.alias("leader"))
         open_keys = saved(
             parts.groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"), F.count("*").alias("parts"),
-                                     F.min("leader").alias("leader")).where("parts > 1"), "open-keys")
+                                     F.min("leader").alias("leader"), F.max_by("component_id", "n").alias("main")).where("parts > 1"), "open-keys")
         pairs, rows_left = open_keys.agg(F.sum((F.col("n") * F.col("n") - F.col("within")) / 2), F.sum("n")).first()
         if not pairs:
             break
@@ -206,12 +206,13 @@ def group(documents: DataFrame, key: str = "doc_id", text: str = "text", words:
         last = pairs <= FEW_PAIRS * rows_left or pairs > before / 4
         before = pairs
         if last:
-            here = labelled.join(open_keys.select("key"), "key").withColumnRenamed("component_id", "of_a").join(
+            here = labelled.join(open_keys.select("key", "main"), "key").withColumnRenamed("component_id", "of_a").join(
                 signed_as("a"), F.col("id") == F.col("a")).drop("id")
-            there = here.select("key", F.col("a").alias("b"), F.col("of_a").alias("of_b"), F.col("n_a").alias("n_b"),
-                                F.col("sig_a").alias("sig_b"))
+            # Every pair of two groups has a side outside the key's main group, which may be very large.
+            there = here.where("of_a <> main").select("key", F.col("a").alias("b"), F.col("of_a").alias("of_b"), F.col("n_a").alias("n_b"),
+                                                      F.col("sig_a").alias("sig_b"))
             # The branch keeps Spark from comparing signatures before it has seen that the pair counts at all.
-            counts = (F.col("a") < F.col("b")) & (F.col("of_a") != F.col("of_b"))
+            counts = (F.col("of_a") != F.col("of_b")) & ((F.col("of_a") == F.col("main")) | (F.col("a") < F.col("b")))
             met_pairs = here.join(there, "key").where(F.coalesce(F.when(counts, near & _first_meeting()), F.lit(False)))
         else:
             led = labelled.join(open_keys.select("key", "leader"), "key").where("component_id <> leader.component_id")
