@@ -470,6 +470,28 @@ def monthly_income_calendar(calendar: DataFrame) -> DataFrame:
     )
 
 
+def symbol_month_calendar(calendar: DataFrame) -> DataFrame:
+    """Confirmed and projected amounts per share by symbol and payment month."""
+    proj = F.col("is_projected")
+    amount = lambda rows: F.sum(F.when(rows, F.col("expected_amount"))).cast("decimal(22,6)")
+    return calendar.where(F.col("payment_date").isNotNull()).groupBy("symbol", F.trunc("payment_date", "month").alias("pay_month")).agg(
+        amount(~proj).alias("confirmed_amount"), amount(proj).alias("projected_amount"))
+
+
+def restatement_history(typed: DataFrame) -> DataFrame:
+    """Every distinct version of each event in the order it first arrived, and which columns changed since the one before.
+
+    Repeated deliveries are counted together first, so a window holds an event's distinct versions only.
+    """
+    versions = typed.groupBy(*EVENT_KEY, *VERSION_FIELDS).agg(
+        _count().alias("rows"), F.min("_ingested_at").alias("first_ingested_at"), F.max("_ingested_at").alias("last_ingested_at"))
+    w = Window.partitionBy(*EVENT_KEY).orderBy(*[F.col(c).asc_nulls_first() for c in ["first_ingested_at", *VERSION_FIELDS]])
+    changed = F.concat_ws(",", *[F.when(~F.col(c).eqNullSafe(F.col("_before")[c]), F.lit(c)) for c in VERSION_FIELDS])
+    return versions.withColumns({"version": F.row_number().over(w), "_before": F.lag(F.struct(*VERSION_FIELDS)).over(w)}).select(
+        *EVENT_KEY, "version", *VERSION_FIELDS, "rows", "first_ingested_at", "last_ingested_at",
+        F.when(F.col("version") > 1, changed).alias("changed"))
+
+
 def silver_diff(full: DataFrame, incremental: DataFrame) -> DataFrame:
     """Keys where two silver versions disagree on presence or on the kept row's write time."""
     f = full.select(*EVENT_KEY, F.col("_ingested_at").alias("full_ingested_at"), F.lit(True).alias("_f"))

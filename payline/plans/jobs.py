@@ -85,7 +85,10 @@ def load_bronze(store: TableStore, raw: DataFrame, full_refresh: bool = False) -
         retired = store.rebuild(land(raw), BRONZE, BRONZE_PARTITIONS)
         if retired:
             log.warning("bronze rebuilt in full; interrupted loads %s will not be published", retired)
-        return BronzeLoad(mode="full")
+        has_null = target_has_null_batch(store.read(BRONZE, BRONZE_SCHEMA))
+        if has_null:
+            log.warning("the rebuilt bronze holds a NULL _batch_id: NOT IN semantics will admit no new batch")
+        return BronzeLoad(mode="full", null_batch_in_target=has_null)
     recovered = store.publish_pending(BRONZE)
     if recovered:
         log.warning("published interrupted bronze loads %s", recovered)

@@ -126,6 +126,11 @@ def dedupe_ties(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.dedupe_ties(inputs.typed_bronze(spark, data_dir))
 
 
+def silver_restatement_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each event, for audits of restated amounts and dates."""
+    return reports.restatement_history(inputs.typed_bronze(spark, data_dir))
+
+
 # -- silver ---------------------------------------------------------------
 
 def load_silver_full(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,6 +314,11 @@ def monthly_income_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_income_calendar(_gold(spark, data_dir, "payout_calendar"))
 
 
+def dividend_calendar_by_symbol_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confirmed and projected amounts per share by symbol and payment month, for portfolio cash flows."""
+    return reports.symbol_month_calendar(_gold(spark, data_dir, "payout_calendar"))
+
+
 # -- whole runs -----------------------------------------------------------
 
 def refresh_full(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -317,6 +327,13 @@ def refresh_full(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.refresh(store, inputs.raw(spark, data_dir), AS_OF, full_refresh=True, loaded_at=LOADED_AT)
 
 
+def refresh_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver after every table was rebuilt from the landing table alone, over tables of earlier runs."""
+    store = seeded_store(spark, data_dir, "refresh_from_landing")
+    jobs.refresh(store, inputs.raw(spark, data_dir), AS_OF, loaded_at=LOADED_AT, rebuild_bronze=True)
+    return store.read(jobs.SILVER, SILVER_SCHEMA)
+
+
 def refresh_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """One scheduled run on top of silver built from the existing bronze; rows per written table."""
     store = silver_store(spark, data_dir, "refresh_incremental")

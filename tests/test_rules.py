@@ -204,3 +204,14 @@ def test_not_null_checks(spark):
     rows = [BASE, {**BASE, "symbol": None}, {**BASE, "symbol": None, "date": None}, {**BASE, "date": ""}]
     got = {r.column_name: (r.null_rows, r.passed) for r in check_not_null(bronze_df(spark, rows)).collect()}
     assert got == {"symbol": (2, False), "date": (1, False), "_ingested_at": (0, True)}
+
+
+def test_restatement_history_names_changed_columns(spark):
+    from payline.operators.cleaning import land, typed_rows
+    from payline.operators.reports import restatement_history
+
+    first = datetime(2025, 1, 1, tzinfo=timezone.utc)
+    rows = [{**BASE, "_ingested_at": first}, {**BASE, "_ingested_at": first + timedelta(days=2)},
+            {**BASE, "adjDividend": "9.5", "recordDate": None, "_ingested_at": first + timedelta(days=1)}]
+    got = restatement_history(typed_rows(land(raw_df(spark, rows)))).orderBy("version").collect()
+    assert [(r.version, r.rows, r.changed) for r in got] == [(1, 2, None), (2, 1, "record_date,dividend_adj")]
