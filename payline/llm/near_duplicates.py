@@ -12,7 +12,11 @@ their sets' Jaccard similarity reaches a threshold; groups are what links connec
    most 23 values have a chunk with at most one difference. So each chunk is
    indexed with each of its values left out, and every such pair meets under one
    of 48 keys.
-4. Pairs that meet and are close enough by signature are confirmed on full sets.
+4. Each class also has a parity bitmap: a bit is set if an odd number of shingles
+   hash to it. Two sets differ in at least as many shingles as their bitmaps in
+   bits, so pairs that differ in too many bits are dropped inside the joins and no
+   link is lost.
+5. Pairs that meet and pass both tests are confirmed on full sets.
 
 A key may hold a very large group of near copies. Its pairs are never all made:
 members are first compared with one leader per key, drawn at random, and only
@@ -41,6 +45,8 @@ from payline.llm.word_hashes import chunks, hash_words, mix
 VALUES, LANES = 48, 4
 CHUNKS = VALUES // LANES
 MOST_DIFFERENT = 2 * CHUNKS - 1
+#: Bits of a parity bitmap, kept as 64-bit numbers.
+BITS = 512
 _MULTIPLY = (mix(np.arange(1, VALUES + 1)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _ADD = (mix(np.arange(1001, VALUES + 1001)) >> np.uint64(32)).astype(np.uint32)
 
@@ -79,7 +85,7 @@ def _shingles(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray, np
 
 
 def _sign(words: int):
-    """Arrow body: each document's set size, a 128-bit fingerprint of its set, and its signature."""
+    """Arrow body: each document's set size, a 128-bit fingerprint of its set, its signature and its parity bitmap."""
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,11 +102,14 @@ def _sign(words: int):
                         signature[filled, k] = (least * np.uint32(0x9E3779B1)) >> np.uint32(18)
                     for k in (0, 1):
                         prints[k, filled] = np.add.reduceat(mix(shingles + np.uint64(k)), starts)
+                bits = np.repeat(np.arange(len(sizes)) * BITS, sizes) + (shingles % np.uint64(BITS)).astype(np.int64)
+                odd = np.packbits(np.bincount(bits, minlength=len(sizes) * BITS) & 1).view("<i8")
+                parity = pa.FixedSizeListArray.from_arrays(pa.array(odd), BITS // 64)
                 chunked = pa.FixedSizeListArray.from_arrays(pa.array(signature.view("<i8").ravel()), CHUNKS)
                 yield pa.RecordBatch.from_arrays([
                     batch["id"].slice(at, len(sizes)), pa.array(sizes, pa.int64()), pa.array(prints[0].view(np.int64)),
-                    pa.array(prints[1].view(np.int64)), chunked.cast(pa.list_(pa.int64()))],
-                    names=["id", "n", "print_a", "print_b", "signature"])
+                    pa.array(prints[1].view(np.int64)), chunked.cast(pa.list_(pa.int64())),
+                    parity.cast(pa.list_(pa.int64()))], names=["id", "n", "print_a", "print_b", "signature", "parity"])
 
     return of
 
@@ -126,9 +135,13 @@ def _differences(a: str, b: str) -> list[Column]:
             for i in range(CHUNKS)]
 
 
-def _close(a: str, b: str) -> Column:
-    """Whether two classes are near enough by signature and set size to be compared in full."""
-    return sum(_differences(f"sig_{a}", f"sig_{b}"), F.lit(0)) <= MOST_DIFFERENT
+def _close(a: str, b: str, percent: int) -> Column:
+    """Whether two classes are near enough by signature, set size and parity to be compared in full."""
+    sizes = 100 * F.least(f"n_{a}", f"n_{b}") >= percent * F.greatest(f"n_{a}", f"n_{b}")
+    apart = sum((F.bit_count(F.col(f"parity_{a}")[i].bitwiseXOR(F.col(f"parity_{b}")[i])) for i in range(BITS // 64)), F.lit(0))
+    # Sets at the similarity differ in at most this share of their summed sizes.
+    parity = (100 + percent) * apart <= (100 - percent) * (F.col(f"n_{a}") + F.col(f"n_{b}"))
+    return sizes & parity & (sum(_differences(f"sig_{a}", f"sig_{b}"), F.lit(0)) <= MOST_DIFFERENT)
 
 
 def _first_meeting() -> Column:
@@ -178,18 +191,20 @@ def group(documents: DataFrame, key: str = "doc_id", text: str = "text", words:
     """
     kind = documents.schema[key].dataType.simpleString()
     rows = documents.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"))
-    signed = saved(rows.mapInArrow(_sign(words), f"id {kind}, n long, print_a long, print_b long, signature array<long>"), "signed")
+    signed = saved(rows.mapInArrow(_sign(words), f"id {kind}, n long, print_a long, print_b long, signature array<long>, parity array<long>"), "signed")
     same = ["n", "print_a", "print_b"]
     filled = signed.where("n > 0 and id is not null")
-    firsts = saved(filled.groupBy(*same).agg(F.min_by("signature", "id").alias("signature"), F.min("id").alias("id")), "classes")
+    firsts = saved(filled.groupBy(*same).agg(F.min_by(F.struct("signature", "parity"), "id").alias("of"), F.min("id").alias("id"))
+                   .select("id", *same, "of.signature", "of.parity"), "classes")
     index = firsts.select("id", "signature").mapInArrow(_index, f"key long, slot int, id {kind}")
     shared = index.groupBy("key").agg(F.min("id").alias("x"), F.max("id").alias("y")).where("x <> y").select("key")
     index = saved(index.join(shared, "key"), "index")
     met = index.select("id").distinct()
     sets = saved(rows.join(met, "id", "left_semi").mapInArrow(_sets(words), f"id {kind}, set array<long>"), "sets")
 
-    signed_as = lambda name: firsts.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("signature").alias(f"sig_{name}"))
-    near = _close("a", "b") & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+    signed_as = lambda name: firsts.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("signature").alias(f"sig_{name}"),
+                                           F.col("parity").alias(f"parity_{name}"))
+    near = _close("a", "b", percent)
 
     links, groups, labelled, before = None, None, index.withColumn("component_id", F.col("id")), float("inf")
     while True:
@@ -210,7 +225,7 @@ def group(documents: DataFrame, key: str = "doc_id", text: str = "text", words:
                 signed_as("a"), F.col("id") == F.col("a")).drop("id")
             # Every pair of two groups has a side outside the key's main group, which may be very large.
             there = here.where("of_a <> main").select("key", F.col("a").alias("b"), F.col("of_a").alias("of_b"), F.col("n_a").alias("n_b"),
-                                                      F.col("sig_a").alias("sig_b"))
+                                                      F.col("sig_a").alias("sig_b"), F.col("parity_a").alias("parity_b"))
             # The branch keeps Spark from comparing signatures before it has seen that the pair counts at all.
             counts = (F.col("of_a") != F.col("of_b")) & ((F.col("of_a") == F.col("main")) | (F.col("a") < F.col("b")))
             met_pairs = here.join(there, "key").where(F.coalesce(F.when(counts, near & _first_meeting()), F.lit(False)))
