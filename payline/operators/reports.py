@@ -239,22 +239,15 @@ def batch_summary(bronze: DataFrame) -> DataFrame:
     repeats shrinks before its per-batch aggregation.
     """
     distinct_rows = bronze.groupBy(*BRONZE_COLUMNS).agg(_count().alias("_copies"))
-    keyed = parse_fields(distinct_rows, keep=["_copies", "_batch_id"]).select(
-        "_batch_id", "_copies", F.struct(*EVENT_KEY).alias("_key"))
-    keys = keyed.groupBy("_batch_id").agg(F.count_distinct("_key").alias("distinct_keys"))
-    per_batch = distinct_rows.groupBy("_batch_id").agg(
-        F.sum("_copies").alias("rows"),
-        _count().alias("_distinct_rows"),
+    keyed = parse_fields(distinct_rows, keep=["_copies", "_batch_id", "_ingested_at", "_source"])
+    return keyed.groupBy("_batch_id").agg(
+        F.sum("_copies").cast("bigint").alias("rows"),
+        F.count_distinct(F.struct(*EVENT_KEY)).alias("distinct_keys"),
+        F.sum(F.col("_copies") - 1).cast("bigint").alias("repeated_rows"),
         F.min("_ingested_at").alias("first_ingested_at"),
         F.max("_ingested_at").alias("last_ingested_at"),
         F.count_distinct("_source").alias("sources"),
     )
-    joined = per_batch.join(keys, per_batch["_batch_id"].eqNullSafe(keys["_batch_id"]), "left")
-    return joined.select(
-        per_batch["_batch_id"], F.col("rows").cast("bigint").alias("rows"), "distinct_keys",
-        (F.col("rows") - F.col("_distinct_rows")).cast("bigint").alias("repeated_rows"),
-        "first_ingested_at", "last_ingested_at", "sources",
-    )
 
 
 def source_volume_by_month(bronze: DataFrame) -> DataFrame:

@@ -6,11 +6,15 @@ reduced to one row per (symbol, ex_date), and merged into the ex_year
 partitions it touches.  The merge keeps, per key, the row with the greatest
 (publish_time, log_partition, log_offset), comparing incoming rows with the
 stored ones, so a late message with an older producer time never replaces a
-newer row and the result does not depend on arrival order.
+newer row.
 
 ``latest_event_per_symbol`` is a stateful streaming aggregation: the state
 store keeps each symbol's greatest (ex_date, publish_time, position) and the
 full result is rewritten on every trigger.
+
+A redelivery may be merged before its first copy arrives and supersedes it.  Both
+tables then choose anew, among all landed records, for the keys that it held, so
+neither depends on arrival order.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ from payline.operators.cleaning import EVENT_KEY, enrich, parse_fields
 from payline.operators.dedupe import keep_latest
 from payline.schemas import SILVER_SCHEMA, TYPED_COLUMNS
 from payline.sources.tables import TableStore
-from payline.streaming.capture import EPOCH, LANDING, LANDING_SCHEMA, SUPERSEDED, SUPERSEDED_SCHEMA
+from payline.streaming.capture import EPOCH, LANDING, LANDING_SCHEMA, SUPERSEDED, SUPERSEDED_SCHEMA, landed_messages
 from payline.streaming.messages import POSITION
 
 STREAM_SILVER = "stream_silver"
@@ -61,6 +65,18 @@ def _without_superseded(store: TableStore, records: DataFrame) -> DataFrame:
     return records.join(gone, POSITION, "left_anti")
 
 
+def _displaced(store: TableStore, held: DataFrame, key: list[str]) -> DataFrame | None:
+    """Cleaned landed records of the keys that superseded rows of ``held`` occupy; None if there are no such rows."""
+    if not store.exists(SUPERSEDED):
+        return None
+    gone = store.read(SUPERSEDED, SUPERSEDED_SCHEMA).select(*POSITION)
+    keys = held.join(gone, POSITION, "left_semi").select(*[F.col(k).alias(f"_{k}") for k in key]).distinct()
+    if keys.isEmpty():
+        return None
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key]
+    return clean_messages(landed_messages(store)).join(keys, same, "left_semi")
+
+
 class SilverUpsert:
     """``foreachBatch`` merge of one micro-batch of landed records into the stream silver table."""
 
@@ -70,7 +86,11 @@ class SilverUpsert:
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         store = self.store
         records = _without_superseded(store, batch.drop(EPOCH))
-        updates = keep_latest(clean_messages(records), EVENT_KEY, NEWEST_FIRST)
+        cleaned = clean_messages(records)
+        if store.exists(STREAM_SILVER):
+            displaced = _displaced(store, store.read(STREAM_SILVER, STREAM_SILVER_SCHEMA), EVENT_KEY)
+            cleaned = cleaned if displaced is None else cleaned.unionByName(displaced)
+        updates = keep_latest(cleaned, EVENT_KEY, NEWEST_FIRST)
         staged = f"{STREAM_SILVER}_updates"
         store.replace(updates, staged)
         updates = store.read(staged, STREAM_SILVER_SCHEMA)
@@ -82,7 +102,7 @@ class SilverUpsert:
             cond = F.col("ex_year").isin(known) if known else F.lit(False)
             if None in years:
                 cond = cond | F.col("ex_year").isNull()
-            existing = store.read(STREAM_SILVER, STREAM_SILVER_SCHEMA).where(cond)
+            existing = _without_superseded(store, store.read(STREAM_SILVER, STREAM_SILVER_SCHEMA).where(cond))
             rows = keep_latest(existing.unionByName(updates), EVENT_KEY, NEWEST_FIRST)
         else:
             rows = updates
@@ -96,33 +116,41 @@ def start_stream_silver(spark: SparkSession, store: TableStore, checkpoint: str,
 
 
 def stream_silver_table(store: TableStore) -> DataFrame:
-    return store.read(STREAM_SILVER, STREAM_SILVER_SCHEMA).select(STREAM_SILVER_COLUMNS)
+    """The merged table; a superseded row that nothing has replaced is left out."""
+    return _without_superseded(store, store.read(STREAM_SILVER, STREAM_SILVER_SCHEMA)).select(STREAM_SILVER_COLUMNS)
 
 
 LATEST_FIELDS = ["payment_date", "dividend_adj", "frequency", "dq_flag"]
+LATEST_COLUMNS = ["symbol", "ex_date", *LATEST_FIELDS, "publish_time"]
 
 
-def latest_event_aggregation(records: DataFrame) -> DataFrame:
-    """Per non-NULL symbol, the newest dated event: greatest ex_date, then newest delivery."""
-    cleaned = clean_messages(records).where(F.col("symbol").isNotNull() & F.col("ex_date").isNotNull())
-    packed = F.struct("ex_date", *NEWEST_FIRST, *LATEST_FIELDS)
-    return cleaned.groupBy("symbol").agg(F.max(packed).alias("_l")).select(
-        "symbol", "_l.ex_date", *[F.col(f"_l.{c}").alias(c) for c in LATEST_FIELDS], "_l.publish_time")
+def latest_event_aggregation(cleaned: DataFrame) -> DataFrame:
+    """Per non-NULL symbol, the newest dated event and its log position: greatest ex_date, then newest delivery."""
+    dated = cleaned.where(F.col("symbol").isNotNull() & F.col("ex_date").isNotNull())
+    packed = F.struct("ex_date", *NEWEST_FIRST, "topic", *LATEST_FIELDS)
+    return dated.groupBy("symbol").agg(F.max(packed).alias("_l")).select("symbol", "_l.*")
 
 
-class ReplaceTable:
-    """``foreachBatch`` sink that rewrites a small result table in full (complete output mode)."""
+class LatestEvents:
+    """``foreachBatch`` sink that rewrites the latest events in full (complete output mode)."""
 
-    def __init__(self, store: TableStore, name: str):
-        self.store, self.name = store, name
+    def __init__(self, store: TableStore):
+        self.store = store
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        self.store.replace(batch, self.name)
+        batch = batch.persist()
+        try:
+            latest, displaced = batch, _displaced(self.store, batch, ["symbol"])
+            if displaced is not None:
+                latest = _without_superseded(self.store, batch).unionByName(latest_event_aggregation(displaced))
+            self.store.replace(latest.select(LATEST_COLUMNS), LATEST_EVENT)
+        finally:
+            batch.unpersist()
 
 
 def start_latest_event(spark: SparkSession, store: TableStore, checkpoint: str, available_now: bool = True):
-    agg = latest_event_aggregation(landing_stream(spark, store).drop(EPOCH))
-    writer = agg.writeStream.outputMode("complete").foreachBatch(ReplaceTable(store, LATEST_EVENT)) \
+    agg = latest_event_aggregation(clean_messages(landing_stream(spark, store).drop(EPOCH)))
+    writer = agg.writeStream.outputMode("complete").foreachBatch(LatestEvents(store)) \
         .option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 

@@ -89,6 +89,37 @@ def test_stream_silver_keeps_newest_publish_time(spark, tmp_path):
         assert set(latest) == {"ABC", "XYZ"} and str(latest["ABC"].dividend_adj) == "0.200000"
 
 
+def test_first_copy_wins_when_it_arrives_after_a_merged_redelivery(spark, tmp_path):
+    from payline.sources.storage import run_store
+
+    # Made-up payloads: the redelivery carries another amount and an ex-date of its own in the second pair.
+    def event(symbol, day, amount):
+        return f'{{"symbol":"{symbol}","date":"{day}","adjDividend":{amount},"dividend":{amount},"yield":0.03,"frequency":"Monthly"}}'
+
+    arrivals = [
+        [msg(7, event("ABC", "2025-01-10", 0.5), "other", minutes=10), msg(9, event("XYZ", "2026-02-01", 1), "moved", minutes=60)],
+        [msg(8, event("ABC", "2025-01-10", 0.9), "twice", minutes=60)],
+        [msg(1, event("ABC", "2025-01-10", 0.1), "twice"), msg(2, event("XYZ", "2025-02-01", 1), "moved")],
+    ]
+    store = run_store(spark, "arrival")
+    for i in range(len(arrivals)):
+        spark.createDataFrame(arrivals[i], MESSAGE_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "log" / f"part{i}"))
+        stream = spark.readStream.schema(MESSAGE_SCHEMA).parquet(str(tmp_path / "log") + "/part*")
+        capture.start_capture(spark, stream, store, store.path("_ck/capture")).awaitTermination()
+        upserts.start_stream_silver(spark, store, store.path("_ck/silver")).awaitTermination()
+        upserts.start_latest_event(spark, store, store.path("_ck/latest")).awaitTermination()
+    expected = {("ABC", "2025-01-10", "0.500000"), ("XYZ", "2025-02-01", "1.000000")}
+    for table in (upserts.stream_silver_table(store), upserts.latest_event_table(store)):
+        assert {(r.symbol, str(r.ex_date), str(r.dividend_adj)) for r in table.collect()} == expected
+        assert table.count() == 2
+
+
+def test_field_profile_counts_a_repeated_name_once(spark):
+    rows = [msg(0, '{"symbol":"A","symbol":null,"Symbol":1}', "r1"), msg(1, '{"symbol":"B"}', "r2"), msg(2, "{}", "r3")]
+    got = {r.field_name: tuple(r)[2:] for r in field_profile(spark.createDataFrame(rows, MESSAGE_SCHEMA)).collect()}
+    assert got == {"symbol": (2, 1, 1), "Symbol": (1, 0, 0)}
+
+
 def test_hourly_counts(spark):
     pos = spark.createDataFrame(MESSAGES, MESSAGE_SCHEMA).select(
         "topic", "log_partition", "log_offset", "publish_time", "message_id",
