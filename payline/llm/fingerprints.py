@@ -1,13 +1,13 @@
-"""Fingerprint documents by winnowing: the least k-gram hash of every window, with its position.
+"""Fingerprint documents by winnowing: the least hash of every window of character runs, with its position.
 
-Every run of ``gram`` tokens is hashed, and every run of ``window`` hashes gives its
-least one, the rightmost of equals. So two texts that share a run of
-``gram + window - 1`` tokens share a hash, and the kept positions tell where.
-Tokens are words. A text of under ``SHORT`` characters also gives hashes of its
-character runs, since it has few words to tell it apart by.
+Every run of ``gram`` characters is hashed, and every row of ``window`` hashes gives
+its least one, the rightmost of equals. So two texts that share ``gram + window - 1``
+characters in a row share a hash, and the kept positions tell where. White space is
+left out first. Texts of any length, with or without spaces between words, are
+treated alike, so a small edit changes few of the hashes.
 
 Everything is column expressions over arrays. Runs at a text's end are shorter, so
-any text with a token has a fingerprint.
+any text with a character has a fingerprint.
 
 Edge cases: a NULL text counts as empty, and an empty text has an empty
 fingerprint; two empty fingerprints are alike; equal texts have equal
@@ -21,10 +21,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from payline.llm.common import WORD
-
-#: Texts with fewer characters than this are also told apart by character runs.
-SHORT = 256
+#: What separates words.
+_WHITE = r"[\x20\x09-\x0D]+"
 #: A hash and its position share one number, position last and counted down, so the least number is the rightmost least hash.
 _POSITION_BITS = 24
 _LAST = (1 << _POSITION_BITS) - 1
@@ -39,20 +37,14 @@ def _shifted(values: Column, by: int) -> Column:
     return F.slice(values, by + 1, 1 << 30)
 
 
-def winnow(tokens: Column, gram: int, window: int) -> Column:
-    """Selected hashes of a token array, packed with their positions, in order."""
-
-    def grams(hashed: Column) -> Column:
-        out = hashed
-        for i in range(1, gram):
-            out = F.zip_with(out, _shifted(hashed, i), lambda x, y: F.xxhash64(x, y))
-        return F.transform(out, lambda g, i: F.shiftleft(F.shiftright(g, _POSITION_BITS), _POSITION_BITS)
-                           + (F.lit(_LAST) - i.bitwiseAND(F.lit(_LAST))))
+def winnow(runs: Column, window: int) -> Column:
+    """Selected hashes of an array of texts, packed with their positions, in order."""
 
     def widened(by: int) -> Callable[[Column], Column]:
         return lambda v: F.zip_with(v, _shifted(v, by), lambda x, y: F.least(x, y))
 
-    least, covered = _once(F.transform(tokens, lambda t: F.xxhash64(t)), grams), 1
+    least, covered = F.transform(runs, lambda g, i: F.shiftleft(F.shiftright(F.xxhash64(g), _POSITION_BITS), _POSITION_BITS)
+                                 + (F.lit(_LAST) - i.bitwiseAND(F.lit(_LAST)))), 1
     while covered < window:
         step = min(covered, window - covered)
         least = _once(least, widened(step))
@@ -60,12 +52,11 @@ def winnow(tokens: Column, gram: int, window: int) -> Column:
     return F.array_distinct(least)
 
 
-def fingerprint(text: Column, gram: int = 3, window: int = 8) -> Column:
+def fingerprint(text: Column, gram: int = 12, window: int = 8) -> Column:
     """The packed fingerprint of a text; see ``hashes`` and ``places``."""
-    text = F.coalesce(text, F.lit(""))
-    words = winnow(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), gram, window)
-    letters = winnow(F.filter(F.split(text, ""), lambda c: c != ""), gram + 1, window // 2)
-    return F.when(F.length(text) < SHORT, F.concat(words, letters)).otherwise(words)
+    letters = F.regexp_replace(F.coalesce(text, F.lit("")), _WHITE, "")
+    # A lookahead takes no characters, so a run is found at each one.
+    return winnow(F.regexp_extract_all(letters, F.lit(f"(?s)(?=(.{{1,{gram}}}))"), F.lit(1)), window)
 
 
 def hashes(packed: Column) -> Column:
@@ -74,7 +65,7 @@ def hashes(packed: Column) -> Column:
 
 
 def places(packed: Column) -> Column:
-    """Each hash with the position of its run's first token."""
+    """Each hash with the position of its run's first character, white space not counted."""
     return F.transform(packed, lambda v: F.struct(F.shiftright(v, _POSITION_BITS).alias("hash"),
                                                   (F.lit(_LAST) - v.bitwiseAND(F.lit(_LAST))).alias("position")))
 

@@ -122,6 +122,19 @@ def test_fingerprints_share_runs_and_place_them(spark):
     assert got[2] == got[3] == {} and got[4]
 
 
+def test_small_edits_keep_fingerprints_alike_at_any_length(spark):
+    r = random.Random(4)
+    # Made-up texts: words, and Chinese characters in random order without spaces.
+    spaced = " ".join("".join(r.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(r.randint(2, 8))) for _ in range(100))
+    solid = "".join(chr(r.randrange(0x4E00, 0x9000)) for _ in range(600))
+    pairs = [(spaced[:260], spaced[:250]), (spaced[:250], spaced[:240]), (spaced[:400], spaced[:200] + "#" + spaced[201:400]),
+             (solid, solid[:300] + "x" + solid[301:]), (solid, solid[:100] + solid[101:]), (solid[:260], solid[:250]), (spaced[:300], spaced[300:])]
+    marks = [fingerprints.hashes(fingerprints.fingerprint(F.col(c))) for c in "ab"]
+    rows = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "i int, a string, b string")
+    *near, other = [x.s for x in rows.select("i", fingerprints.likeness(*marks).alias("s")).orderBy("i").collect()]
+    assert min(near) > 0.7 and other < 0.1
+
+
 def test_secrets_are_scanned_once_per_content_and_rule_version(spark):
     secret = 'password = "abcdefgh12345"'
     rows = [f"é {secret} end", f"é {secret} end", "AKIA" + "A1" * 8, "token=short", None, "", "f" * 40]
