@@ -18,7 +18,7 @@ single windows, which are dealt by their own content instead.
 
 Edge cases: NULL, empty and short texts lose nothing; a text that repeats within
 itself loses those words; rows that repeat lose all their long passages, as each
-occurs elsewhere; an empty table gives no rows; other columns are ignored.
+occurs elsewhere; rows may share an id or have none; an empty table gives no rows; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -187,7 +187,7 @@ def _without(window: int):
 def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text", window: int = 35) -> DataFrame:
     """``key``, ``n_words``, ``n_removed`` and the ``kept`` text of every document, without its repeated passages."""
     kind = documents.schema[key].dataType.simpleString()
-    rows = documents.select(F.col(key).alias("id"), F.xxhash64(key).alias("row"), F.col(text).alias("text"))
+    rows = documents.select(F.col(key).alias("id"), F.xxhash64(key, text).alias("row"), F.col(text).alias("text"))
     texts = rows.select("row", "text")
     anchors = saved(texts.mapInArrow(_anchors(window), "row long, anchor long"), "anchors")
     several = anchors.groupBy("anchor").count().where("count > 1").select("anchor", (F.col("count") > HOT).alias("hot"))

@@ -73,6 +73,16 @@ def test_repeated_passages_equal_brute_force(spark):
     assert got == want and any(n for _, n, _ in want.values())
 
 
+def test_repeats_are_removed_only_from_their_own_text_when_ids_are_shared(spark):
+    passage, clean = " ".join(f"p{i}" for i in range(30)), " ".join(f"c{i}" for i in range(60))
+    rows = [(k, t) for k in (None, 7) for t in (f"start{k} {passage}", clean + f" {k}", "short text")]
+    # The clean texts differ from one another in every word.
+    rows[4] = (7, clean.replace("c", "d"))
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), window=20).collect()
+    want = [(k, t.replace(f" {passage}", "")) for k, t in rows]
+    assert sorted(map(str, ((r.doc_id, r.kept) for r in got))) == sorted(map(str, want))
+
+
 def test_fm_index_counts_patterns():
     from payline.llm.fm_index import FMIndex
 
