@@ -1,17 +1,19 @@
 """Find the licence of every file from licence texts, headers and its folders.
 
-A file's licence notice is compared with templates by the cosine of their TF-IDF
-vectors. Only a template's own words count, so vectors are sparse and a file's
-other text does not dilute its notice. Licence files (LICENSE, COPYING and the
-like) also speak for their folder: a file without a notice of its own takes the
-licence of the nearest folder above it that has one.
-
-Templates are a small fixed table and their words are the only ones that files are
+A template is a notice: a standard header, a licence's title and date, or the
+passage that sets it apart. A file is compared as a whole, whatever its line breaks
+and comment marks: the similarity is the share of a notice's runs of three words
+that the file holds, rare runs weighing more (TF-IDF). So a file's other text does
+not dilute its notice. An SPDX tag names its licence outright. Licence files
+(LICENSE, COPYING and the like) also speak for their folder: a file without a
+notice of its own takes the licence of the nearest folder above it that has one.
+
+Templates are a small fixed table and their runs are the only ones that files are
 searched for. Everything is DataFrame joins and groupings; folders are joined by path.
 
 Edge cases: NULL and empty texts have no notice but still inherit; a NULL path
-inherits nothing; a file that matches several templates equally takes the first by
-name; licence files of one folder that disagree give its best match, then the first
+inherits nothing; a file that matches several templates equally takes the longest,
+then the first by name; licence files of one folder that disagree give its best match, then the first
 by name; rows that repeat are all returned; an empty table gives no rows. Other
 columns are ignored.
 """
@@ -21,18 +23,45 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Notices by SPDX identifier, as headers and licence files state them.
+_GNU = "under the terms of the GNU {0} as published by the Free Software Foundation; either version {1} of the License"
+_GNU_ONLY = "under the terms of the GNU {0} version {1} as published by the Free Software Foundation"
+_BSD_2 = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+          "conditions are met ... Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+          "following disclaimer ... Redistributions in binary form must reproduce the above copyright notice")
+_GPL, _LGPL, _AGPL = "General Public License", "Lesser General Public License", "Affero General Public License"
+
+
+def _gnu(name: str, version: str, date: str) -> str:
+    title = f"GNU {name} Version {version}, {date}"
+    # A licence's text quotes the headers of its relatives, so its own title with the next sentence must be the longest notice.
+    opening = f"{title} ... Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed"
+    return "\n".join([f"This work is licensed under the GNU {name}, version {version}", _GNU.format(name, version),
+                      _GNU_ONLY.format(name, version), title, opening])
+
+
+#: Notices by SPDX identifier, one a line, as headers and licence files state them. Three dots stand for any words.
 TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted",
+    "AGPL-3.0": _gnu(_AGPL, "3", "19 November 2007"),
+    "Apache-2.0": "Licensed under the Apache License, Version 2.0\nApache License Version 2.0, January 2004",
+    "BSD-2-Clause": _BSD_2,
+    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted\n"
+                    + _BSD_2 + " ... names of its contributors may be used to endorse or promote products derived from this software",
     "CC-BY-4.0": "Licensed under the Creative Commons Attribution 4.0 International License CC BY 4.0",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "MIT": "Released under the MIT License",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "GPL-1.0": _gnu(_GPL, "1", "February 1989"),
+    "GPL-2.0": _gnu(_GPL, "2", "June 1991"),
+    "GPL-3.0": _gnu(_GPL, "3", "29 June 2007"),
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    "LGPL-2.0": _gnu("Library General Public License", "2", "June 1991"),
+    "LGPL-2.1": _gnu(_LGPL, "2.1", "February 1999"),
+    "LGPL-3.0": _gnu(_LGPL, "3", "29 June 2007"),
+    "MIT": "Released under the MIT License\nPermission is hereby granted, free of charge, to any person obtaining a copy of this software "
+           "and associated documentation files (the Software), to deal in the Software without restriction",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0\nMozilla Public License Version 2.0",
 }
-#: Lines that can hold a notice name one of these.
-SIGNS = r"(?i)licen[sc]|redistribution|copyright|spdx"
+#: Texts that can hold a notice name one of these.
+SIGNS = r"(?i)licen[sc]|redistribution|copyright|spdx|permission"
+_TAG = r"SPDX-License-Identifier:[ \t]*\(*([A-Za-z0-9.+-]+)"
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying|notice)(\..*)?$"
 
 
@@ -41,34 +70,36 @@ def _terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[a-z0-9]+(?:[.-][a-z0-9]+)*"), F.lit(0))
 
 
+def _runs(text: Column) -> Column:
+    """The distinct runs of three words of a text."""
+    return F.element_at(F.transform(F.array(_terms(text)), lambda w: F.array_distinct(F.transform(
+        F.slice(w, F.lit(1), F.greatest(F.size(w) - 2, F.lit(0))), lambda x, i: F.concat_ws(" ", F.slice(w, i + 1, 3))))), 1)
+
+
 def template_vectors(spark: SparkSession, templates: dict[str, str]) -> DataFrame:
-    """``license``, ``term``, its unit-length TF-IDF ``weight``, and the term's ``idf`` over the templates."""
-    texts = spark.createDataFrame(sorted(templates.items()), "license string, text string")
-    counts = texts.select("license", F.explode(_terms(F.col("text"))).alias("term")).groupBy("license", "term").count()
-    idf = F.log(F.lit(1.0 + len(templates)) / F.count("*").over(Window.partitionBy("term")))
-    weighted = counts.withColumn("idf", idf).withColumn("tfidf", F.col("count") * F.col("idf"))
-    length = F.sqrt(F.sum(F.col("tfidf") ** 2).over(Window.partitionBy("license")))
-    return weighted.select("license", "term", "idf", (F.col("tfidf") / length).alias("weight"))
+    """``license``, ``notice``, its ``length`` in runs, each ``run`` and its ``weight``; a notice's weights sum to 1."""
+    notices = [(name, line) for name, text in sorted(templates.items()) for line in text.split("\n")]
+    runs = spark.createDataFrame(notices, "license string, notice string").select("license", "notice", F.explode(F.split("notice", r" \.\.\. ")).alias("part"))
+    runs = runs.select("license", "notice", F.explode(_runs(F.col("part"))).alias("run")).distinct()
+    idf = F.log(F.lit(1.0 + len(notices)) / F.count("*").over(Window.partitionBy("run")))
+    own = Window.partitionBy("license", "notice")
+    weighed = runs.withColumn("squared", idf ** 2)
+    return weighed.select("license", "notice", "run", F.count("*").over(own).alias("length"), (F.col("squared") / F.sum("squared").over(own)).alias("weight"))
 
 
 def notices(files: DataFrame, templates: dict[str, str], at_least: float) -> DataFrame:
-    """``_row``, ``license`` and ``similarity`` of files whose own text holds a notice, judged line by line."""
+    """``_row``, ``license`` and ``similarity`` of files whose own text holds a notice or an SPDX tag."""
     vectors = template_vectors(files.sparkSession, templates)
-    lines = (files.select("_row", F.explode(F.array_distinct(F.filter(F.split("text", r"\n"), lambda x: x.rlike(SIGNS)))).alias("line"))
-             # One line is compared once, however many files repeat it.
-             .groupBy("line").agg(F.count("*").alias("files")).select("line"))
-    counts = lines.select("line", F.explode(_terms(F.col("line"))).alias("term")).groupBy("line", "term").count()
-    idf = vectors.select("term", "idf").distinct()
-    # Words that no template has are as rare as a word can be among the templates.
-    rare = float(len(templates) + 1)
-    own = counts.join(F.broadcast(idf), "term", "left").withColumn("tfidf", F.col("count") * F.coalesce("idf", F.log(F.lit(rare))))
-    lengths = own.groupBy("line").agg(F.sqrt(F.sum(F.col("tfidf") ** 2)).alias("length"))
-    dots = (own.join(F.broadcast(vectors.select("license", "term", "weight")), "term")
-            .groupBy("line", "license").agg(F.sum(F.col("tfidf") * F.col("weight")).alias("dot")))
-    cosine = (dots.join(lengths, "line").withColumn("similarity", F.col("dot") / F.col("length")).where(F.col("similarity") >= at_least)
-              .groupBy("line").agg(F.min(F.struct((-F.round("similarity", 9)).alias("order"), "license")).alias("best")))
-    held = files.select("_row", F.explode(F.array_distinct(F.filter(F.split("text", r"\n"), lambda x: x.rlike(SIGNS)))).alias("line"))
-    return (held.join(cosine, "line").groupBy("_row").agg(F.min("best").alias("best"))
+    signed = files.where(F.col("text").rlike(SIGNS))
+    held = (signed.select("_row", F.explode(_runs(F.col("text"))).alias("run"))
+            .join(F.broadcast(vectors.select("run").distinct()), "run").distinct())
+    found = (held.join(F.broadcast(vectors), "run").groupBy("_row", "license", "notice", "length")
+             .agg(F.sum("weight").alias("similarity")).where(F.col("similarity") >= at_least))
+    tags = signed.select("_row", F.explode(F.regexp_extract_all("text", F.lit(_TAG), F.lit(1))).alias("tag"))
+    tagged = tags.select("_row", F.regexp_replace("tag", r"(-only|-or-later|\+)$", "").alias("license"), F.lit(1.0).alias("similarity"),
+                         F.lit(1 << 30).cast("long").alias("length"))
+    order = F.struct((-F.round("similarity", 9)).alias("order"), (-F.col("length")).alias("shorter"), "license")
+    return (found.select("_row", "license", "similarity", "length").unionByName(tagged).groupBy("_row").agg(F.min(order).alias("best"))
             .select("_row", "best.license", (-F.col("best.order")).alias("similarity")))
 
 

@@ -169,6 +169,26 @@ def test_files_inherit_the_nearest_folders_license(spark):
                    "a/b/c/d/y.py": ("GPL-3.0", "a/b/c"), "a/b/c/z.py": ("Apache-2.0", "a/b/c/z.py"), "top.py": (None, None), None: (None, None)}
 
 
+def test_common_notices_are_told_apart(spark):
+    gpl = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version {} of the License, or
+# (at your option) any later version."""
+    bsd = licenses.TEMPLATES["BSD-2-Clause"].replace(" ... ", ":\n * 1. ")
+    rows = {"GPL-3.0": [gpl.format(3), "GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007"],
+            "GPL-2.0": [gpl.format(2), "GNU GENERAL PUBLIC LICENSE\n Version 2, June 1991\n Everyone is permitted to copy"],
+            "MIT": ["// SPDX-License-Identifier: MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and "
+                    "associated documentation files (the \"Software\"), to deal\nin the Software without restriction, including",
+                    "The tools in this folder were written last year and are released under the MIT License, as is the manual that comes with them."],
+            "Apache-2.0": ["/* SPDX-License-Identifier: Apache-2.0 */"], "BSD-2-Clause": [bsd],
+            "BSD-3-Clause": [bsd + ".\n * 3. Neither the name of Example nor the names of its contributors may be used to endorse or promote products derived "
+                             "from this software without permission"],
+            None: ["A licence to fish is sold at the harbour.", "Copyright held by MIT researchers"]}
+    files = [(f"{name}{i}/x", text, name) for name, texts in rows.items() for i, text in enumerate(texts)]
+    got = {r.path: r.license for r in licenses.scan(spark.createDataFrame(files, "path string, text string, name string")).collect()}
+    assert got == {path: name for path, _, name in files}
+
+
 def test_empty_tables(spark):
     none = frame(spark, ["x"]).limit(0)
     assert near_duplicates.group(none).count() == repeats.remove_repeats(none).count() == packing.pack(none).count() == 0
