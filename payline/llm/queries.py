@@ -10,7 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payline.llm import mixing, near_duplicates, packing, quality, repeats, secret_scan, toxicity, vector_search
+from payline.llm import (
+    mixing,
+    near_duplicates,
+    packing,
+    quality,
+    repeats,
+    secret_scan,
+    squares_packing,
+    toxicity,
+    vector_search,
+)
 from payline.llm.common import saved, word_count
 
 
@@ -83,3 +93,10 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words every document loses to passages of 35 words found elsewhere, and a checksum of the rest."""
     kept = repeats.remove_repeats(_table(spark, data_dir, "documents"), window=35)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def fewest_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document's tokens lie in as few sequences of 2048 as the sum-of-squares rule needs."""
+    return squares_packing.pack(_table(spark, data_dir, "documents")).select(
+        "doc_id", "piece", "start", (F.length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
+        "sequence_id", "offset")
