@@ -1,7 +1,7 @@
 """The corpus operators applied to the whole tables of a data folder.
 
 Each function takes a session and the folder that holds ``documents.parquet``,
-``labels.parquet`` and ``embeddings.parquet``, and returns one row per document,
+``labels.parquet``, ``embeddings.parquet`` and ``benchmark.parquet``, and returns one row per document,
 piece or match.
 """
 
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payline.llm import (
+    lexical_search,
     mixing,
     near_duplicates,
     packing,
@@ -100,3 +101,8 @@ def fewest_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return squares_packing.pack(_table(spark, data_dir, "documents")).select(
         "doc_id", "piece", "start", (F.length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
         "sequence_id", "offset")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find where a benchmark leaked into the corpus."""
+    return lexical_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), k=10)

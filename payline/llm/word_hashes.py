@@ -36,14 +36,15 @@ def _places(longest: int) -> np.ndarray:
     return _PLACES if longest <= len(_PLACES) else mix(np.arange(1, longest + 1)) | np.uint64(1)
 
 
-def hash_words(data: np.ndarray, ends: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(data: np.ndarray, ends: np.ndarray, lower: bool, gaps: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in adjoining texts, and per text the number of words up to its end.
 
-    ``data`` holds the texts' UTF-8 bytes and ``ends`` where each text stops.
+    ``data`` holds the texts' UTF-8 bytes and ``ends`` where each text stops. ``gaps`` tells
+    for each byte whether it lies between words; by default those are white space.
     """
     if not len(data):
         return np.empty(0, np.uint64), np.zeros(len(ends), np.int64)
-    inside = ~_SPACE[data]
+    inside = ~gaps[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     cuts = ends[ends < len(data)]
