@@ -18,7 +18,7 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def saved(df: DataFrame, label: str) -> DataFrame:
+def saved(df: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """The rows of ``df``, written once as Parquet under the session's shared folder and read back.
 
     Later steps then start from files that every executor can reach, so a lost
@@ -26,5 +26,5 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{shared_root(spark)}/payline-llm/{label}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)

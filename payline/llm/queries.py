@@ -19,6 +19,7 @@ from payline.llm import (
     repeats,
     secret_scan,
     squares_packing,
+    token_alignment,
     toxicity,
     vector_search,
 )
@@ -106,3 +107,14 @@ def fewest_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best, to find where a benchmark leaked into the corpus."""
     return lexical_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), k=10)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, scored by how common each link is in the corpus."""
+    alignment = token_alignment.align(_table(spark, data_dir, "documents"))
+    documents = token_alignment.aligned_documents(alignment).select(
+        "number", F.col("key").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links",
+        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"))
+    sums = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_best", "count_sum")]
+    return documents.join(token_alignment.link_scores(alignment), "number", "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", *sums, "groups_sha256")
