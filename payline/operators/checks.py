@@ -24,17 +24,18 @@ def check_not_null(df: DataFrame, columns: list[str] | None = None) -> DataFrame
     )
 
 
-def null_counts_by_load(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """NULL counts per load, one row each: loads never change, so a check can keep their counts."""
+def counts_by_batch(bronze: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Rows and NULL counts per batch and partition folder of a load (``part``), for rows read from those folders."""
     columns = NOT_NULL_COLUMNS if columns is None else columns
-    return df.groupBy("load").agg(
-        *[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
+    part = F.regexp_extract("_metadata.file_path", r"(load=[^/]+/[^/]+)/[^/]+$", 1)
+    return bronze.groupBy(part.alias("part"), "_batch_id").agg(
+        F.count("*").alias("rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
 
 
-def checks_from_counts(per_load: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """The not-null check result summed from per-load counts."""
+def checks_from_counts(counts: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The not-null check result summed from counts per batch."""
     columns = NOT_NULL_COLUMNS if columns is None else columns
-    totals = per_load.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in columns])
+    totals = counts.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in columns])
     stacked = totals.unpivot([], columns, "column_name", "null_rows")
     return stacked.select(
         "column_name",

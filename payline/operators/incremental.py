@@ -18,6 +18,20 @@ FLOOR_MARK = datetime(1900, 1, 1, tzinfo=timezone.utc)
 FLOOR_MARK_MICROS = -2208988800 * 1_000_000
 
 
+# Ids that are broadcast at most; each takes some tens of bytes.
+BROADCAST_IDS = 500_000
+
+
+def small_enough(ids: DataFrame, limit: int | None = None) -> DataFrame:
+    """``ids`` marked for broadcast if there are few, which is counted first.
+
+    Spark's own estimate for distinct ids is the size of the table they come from, so it would
+    shuffle the other side of the join even for a handful of ids.
+    """
+    limit = BROADCAST_IDS if limit is None else limit
+    return F.broadcast(ids) if ids.limit(limit + 1).count() <= limit else ids
+
+
 def loaded_batches(bronze: DataFrame, batch_col: str = "_batch_id") -> DataFrame:
     """Distinct batch ids already in the target, NULL included."""
     return bronze.select(batch_col).distinct()
@@ -28,10 +42,10 @@ def unseen_batches(incoming: DataFrame, bronze: DataFrame, batch_col: str = "_ba
 
     SQL ``NOT IN`` rules: a row with a NULL id is never kept, and a NULL id in
     the target keeps nothing at all.  The NULL test is an ``EXISTS`` subquery
-    and the membership test an anti join on the batch id, whose small side
-    adaptive execution broadcasts when its measured size allows.
+    and the membership test an anti join on the batch id.  ``bronze`` can be any
+    table that has the batch ids, such as the counts kept per batch.
     """
-    ids = loaded_batches(bronze, batch_col)
+    ids = small_enough(loaded_batches(bronze, batch_col))
     target_has_null = bronze.where(F.col(batch_col).isNull()).exists()
     return (
         incoming.where(F.col(batch_col).isNotNull() & ~target_has_null)
@@ -76,6 +90,21 @@ def newer_than(df: DataFrame, mark_micros: int, ts: str = "_ingested_at") -> Dat
     return df.where(F.col(ts) > mark_literal(mark_micros))
 
 
+def missing_copies(landing: DataFrame, bronze: DataFrame, batch_col: str = "_batch_id") -> DataFrame:
+    """Landing rows that ``bronze`` has fewer copies of, as often as they are missing there.
+
+    Rows compare on all landing columns, text exactly and NULL equal to NULL.  Rows without a batch
+    id are left out, as one of them in bronze blocks every later load.  Only bronze rows of the landing
+    table's batches are looked at, and equal rows are counted before they are shuffled.
+    """
+    named = landing.where(F.col(batch_col).isNotNull())
+    batches = small_enough(named.select(batch_col).distinct())
+    stored = bronze.join(batches, batch_col, "left_semi").select(landing.columns)
+    signed = named.withColumn("_copies", F.lit(1)).unionByName(stored.withColumn("_copies", F.lit(-1)))
+    counts = signed.groupBy(*landing.columns).agg(F.sum("_copies").alias("_copies")).where("_copies > 0")
+    return counts.select(*landing.columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")).drop("_copy")
+
+
 def null_safe_key_match(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     cond = None
     for k in keys:

@@ -14,11 +14,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from payline.operators.checks import check_not_null, checks_from_counts, null_counts_by_load
+from payline.operators.checks import check_not_null, checks_from_counts, counts_by_batch
 from payline.operators.cleaning import EVENT_KEY, enrich, land, parse_fields, silver_shape, stamp
 from payline.operators.dedupe import keep_latest
 from payline.operators.incremental import (
     high_water_mark_micros,
+    missing_copies,
     newer_than,
     null_safe_key_match,
     target_has_null_batch,
@@ -28,7 +29,7 @@ from payline.operators.incremental import (
 from payline.operators.marts import dividend_growth, payout_calendar, yield_history
 from payline.operators.reports import value_parse_failures
 from payline.operators.series import by_series_range, in_series_order
-from payline.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
+from payline.schemas import BRONZE_COUNTS_SCHEMA, BRONZE_SCHEMA, SILVER_SCHEMA
 from payline.sources.tables import TableStore, new_run_id
 
 log = logging.getLogger(__name__)
@@ -37,7 +38,7 @@ BRONZE = "bronze"
 SILVER = "silver"
 GOLD = ("yield_history", "dividend_growth", "payout_calendar")
 BRONZE_CHECKS = "bronze_checks"
-BRONZE_LOAD_COUNTS = "bronze_null_counts_by_load"
+BRONZE_COUNTS = "bronze_counts_by_batch"
 SILVER_UPDATES = "silver_updates"
 UPSERT_REPORT = "silver_upsert_report"
 PARSE_FAILURES = "silver_parse_failures"
@@ -76,61 +77,68 @@ class BronzeLoad:
 def load_bronze(store: TableStore, raw: DataFrame, full_refresh: bool = False) -> BronzeLoad:
     """Append the landing table's unseen batches to bronze, whole batches only.
 
-    Each load becomes visible by one rename.  A load that stopped after staging
-    its rows is published first, so its batches are there before the unseen
-    set is computed.  With ``full_refresh``, or when bronze does not exist yet,
+    Each load becomes visible by one rename.  A load or rebuild that stopped after staging
+    its rows is finished first, so its batches are there before the unseen
+    set is computed.  Which batches those are comes from a small table of counts, not from bronze.  With ``full_refresh``, or when bronze does not exist yet,
     bronze is rebuilt from ``raw`` alone.
     """
+    recovered = store.publish_pending(BRONZE)
+    if recovered:
+        log.warning("finished interrupted bronze loads %s", recovered)
     if full_refresh:
-        retired = store.rebuild(land(raw), BRONZE, BRONZE_PARTITIONS)
-        if retired:
-            log.warning("bronze rebuilt in full; interrupted loads %s will not be published", retired)
-        has_null = target_has_null_batch(store.read(BRONZE, BRONZE_SCHEMA))
+        store.rebuild(land(raw), BRONZE, BRONZE_PARTITIONS)
+        has_null = target_has_null_batch(batch_counts(store))
         if has_null:
             log.warning("the rebuilt bronze holds a NULL _batch_id: NOT IN semantics will admit no new batch")
-        return BronzeLoad(mode="full", null_batch_in_target=has_null)
-    recovered = store.publish_pending(BRONZE)
-    if recovered:
-        log.warning("published interrupted bronze loads %s", recovered)
+        return BronzeLoad(mode="full", recovered_runs=recovered, null_batch_in_target=has_null)
     adopt_columns(store, BRONZE, BRONZE_SCHEMA, BRONZE_PARTITIONS)
     if not store.exists(BRONZE):
         store.add_load(land(raw), BRONZE, BRONZE_PARTITIONS)
         return BronzeLoad(mode="full")
-    current = store.read(BRONZE, BRONZE_SCHEMA)
-    has_null = target_has_null_batch(current)
+    landed = batch_counts(store)
+    has_null = target_has_null_batch(landed)
     if has_null:
         log.warning("bronze holds a NULL _batch_id: NOT IN semantics admit no new batch")
-    store.add_load(land(unseen_batches(raw, current)), BRONZE, BRONZE_PARTITIONS)
+    store.add_load(land(unseen_batches(raw, landed)), BRONZE, BRONZE_PARTITIONS)
     return BronzeLoad(mode="append", recovered_runs=recovered, null_batch_in_target=has_null)
 
 
 def check_bronze(store: TableStore, run_id: str | None = None, incremental: bool = True) -> DataFrame:
     """Run the bronze not-null checks and record them in the store; returns this run's result.
 
-    Loads never change once published, so with ``incremental`` the check keeps
-    NULL counts per load, reads only loads it has not counted yet, and sums the
-    counts of the loads that bronze holds now.
+    With ``incremental`` the check sums the counts kept per batch and reads only
+    partition folders that are new since they were last counted.
     """
     run_id = run_id or new_run_id()
     if incremental:
-        result = checks_from_counts(_load_counts(store))
+        result = checks_from_counts(batch_counts(store))
     else:
         result = check_not_null(store.read(BRONZE, BRONZE_SCHEMA))
     store.append(result.withColumn("run_id", F.lit(run_id)), BRONZE_CHECKS)
     return store.spark.read.parquet(store.path(BRONZE_CHECKS)).where(F.col("run_id") == run_id).drop("run_id")
 
 
-def _load_counts(store: TableStore) -> DataFrame:
-    """NULL counts of every current bronze load, counting only loads not counted before."""
-    spark, current = store.spark, store.loads(BRONZE)
-    known = set()
-    if store.exists(BRONZE_LOAD_COUNTS):
-        known = {r["load"] for r in spark.read.parquet(store.path(BRONZE_LOAD_COUNTS)).select("load").collect()}
-    new = [name for name in current if name not in known]
-    if new or not known:
-        bronze = spark.read.schema(BRONZE_SCHEMA).parquet(store.path(BRONZE))
-        store.append(null_counts_by_load(bronze.where(F.col("load").isin(new))), BRONZE_LOAD_COUNTS)
-    return spark.read.parquet(store.path(BRONZE_LOAD_COUNTS)).where(F.col("load").isin(current))
+def batch_counts(store: TableStore) -> DataFrame:
+    """Rows and NULLs of every batch in bronze, per partition folder of a load.
+
+    Such a folder never changes once published; merging replaces it.  So only folders
+    not counted before are read, and counts of folders that are gone are dropped.
+    """
+    spark, current = store.spark, store.parts(BRONZE)
+    store.publish_pending(BRONZE_COUNTS)
+    known: set[str] = set()
+    if store.exists(BRONZE_COUNTS):
+        counts = store.read(BRONZE_COUNTS, BRONZE_COUNTS_SCHEMA)
+        known = {r.part for r in counts.select("part").distinct().collect()}
+        if gone := known - current:
+            store.rebuild(counts.where(~F.col("part").isin(*gone)), BRONZE_COUNTS)
+    new = sorted(current - known)
+    if new or not store.exists(BRONZE_COUNTS):
+        table = store.path(BRONZE)
+        paths = [f"{table}/{part}" for part in new] if known and new else [table]
+        rows = spark.read.schema(BRONZE_SCHEMA).option("basePath", table).parquet(*paths)
+        store.add_load(counts_by_batch(rows), BRONZE_COUNTS)
+    return store.read(BRONZE_COUNTS, BRONZE_COUNTS_SCHEMA)
 
 
 # -- silver ---------------------------------------------------------------
@@ -169,22 +177,29 @@ def load_silver(store: TableStore, bronze: DataFrame, full_refresh: bool = False
                 loaded_at: datetime | None = None, report: bool = True, year_report: bool = False) -> SilverLoad:
     """Load silver from bronze rows: a full rebuild, or an incremental upsert of rows after the mark.
 
-    An upsert that stopped while swapping years in is finished first, before its
-    mark is read, so none of its rows are taken as loaded when they are not.
+    A write that stopped half-way is finished first, before the mark is read, so none
+    of its rows are taken as loaded when they are not, and none are lost if this load fails too.
     """
+    finish_silver(store)
     if full_refresh or not store.exists(SILVER):
         failures = 0 if strict else record_parse_failures(store, bronze)
         silver, obs = _observed(build_silver(bronze, strict, loaded_at), "silver_full_load")
-        store.abandon_pending(SILVER)
         store.replace_via_copy(silver, SILVER, SILVER_PARTITIONS)
         return SilverLoad(mode="full", parse_failures=failures, written=obs.get)
     adopt_columns(store, SILVER, SILVER_SCHEMA, SILVER_PARTITIONS)
-    for run in store.staged_runs(SILVER):
-        log.warning("finishing interrupted silver upsert %s", run)
-        store.swap_in(SILVER, run, SILVER_SCHEMA, SILVER_PARTITIONS)
     return upsert_silver(store, bronze, strict, loaded_at, report, year_report)
 
 
+def finish_silver(store: TableStore) -> None:
+    """Complete an upsert or a rewrite of silver that stopped after its rows were staged."""
+    for run in store.staged_runs(SILVER):
+        log.warning("finishing interrupted silver write %s", run)
+        if store.replaced_by(SILVER, run):
+            store.take_place(SILVER, run)
+        else:
+            store.swap_in(SILVER, run, store.stored_schema(SILVER) or SILVER_SCHEMA, SILVER_PARTITIONS)
+
+
 def upsert_silver(store: TableStore, bronze: DataFrame, strict: bool = False,
                   loaded_at: datetime | None = None, report: bool = True, year_report: bool = False) -> SilverLoad:
     """Clean and deduplicate bronze rows newer than silver's mark, then upsert them by key.
@@ -332,6 +347,27 @@ def replay_batches(store: TableStore, bronze: DataFrame, strict: bool = False,
     return store.read(SILVER, SILVER_SCHEMA)
 
 
+# -- repairs --------------------------------------------------------------
+
+def repair_missed_rows(store: TableStore, raw: DataFrame, as_of: date | None = None,
+                       loaded_at: datetime | None = None) -> int:
+    """Bring in every landing row that scheduled loads missed; returns how many bronze lacked.
+
+    Missed are rows added later to a batch that had landed, batches kept out by a NULL batch id
+    in bronze, and late rows that silver's mark skipped.  Bronze gets the missing copies as one more load,
+    so history that left the landing table stays.  Silver and gold are then rebuilt from it.
+    """
+    store.publish_pending(BRONZE)
+    bronze = store.read(BRONZE, BRONZE_SCHEMA)
+    run = store.add_load(land(missing_copies(raw, bronze)), BRONZE, BRONZE_PARTITIONS)
+    added = batch_counts(store).where(F.col("part").startswith(f"load=run-{run}/")).agg(F.sum("rows")).first()[0] or 0
+    if added:
+        log.warning("bronze lacked %d landing rows, which are loaded now", added)
+    load_silver(store, store.read(BRONZE, BRONZE_SCHEMA), full_refresh=True, loaded_at=loaded_at)
+    build_gold(store, as_of, loaded_at)
+    return int(added)
+
+
 # -- schema changes -------------------------------------------------------
 
 def align_to(df: DataFrame, schema) -> DataFrame:
@@ -356,11 +392,11 @@ def adopt_columns(store: TableStore, name: str, schema, partition_by: list[str])
     """
     if not store.exists(name):
         return
-    loads = name == BRONZE
-    if _columns(store.stored_schema(name), partition_by) == _columns(schema, partition_by) and (not loads or store.loads(name)):
+    loads, stored = name == BRONZE, store.stored_schema(name)
+    if stored is None or (_columns(stored, partition_by) == _columns(schema, partition_by) and (not loads or store.loads(name))):
         return
     log.warning("rewriting %s with its declared columns", name)
-    rows = align_to(store.spark.read.parquet(store.path(name)), schema)
+    rows = align_to(store.spark.read.schema(stored).parquet(store.path(name)), schema)
     (store.rebuild if loads else store.replace_via_copy)(rows, name, partition_by)
 
 
@@ -371,14 +407,17 @@ def append_syncing_columns(store: TableStore, name: str, incoming: DataFrame,
     When nothing changed this is a plain append; otherwise the whole table is
     rewritten next to itself and swapped in.  Returns the table's column order after the append.
     """
+    if name == BRONZE:
+        store.publish_pending(name)
     if not store.exists(name):
         store.replace(incoming, name, partition_by)
         return incoming.columns
     loads = bool(store.loads(name))
-    if _columns(store.stored_schema(name), partition_by) == _columns(incoming.schema, partition_by):
+    stored = store.stored_schema(name) or incoming.schema
+    if _columns(stored, partition_by) == _columns(incoming.schema, partition_by):
         (store.add_load if loads else store.append)(incoming, name, partition_by)
         return incoming.columns
-    old = store.spark.read.parquet(store.path(name))
+    old = store.spark.read.schema(stored).parquet(store.path(name))
     combined = align_to(old, incoming.schema).unionByName(incoming)
     (store.rebuild if loads else store.replace_via_copy)(combined, name, partition_by)
     return incoming.columns

@@ -400,3 +400,12 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = inputs.raw(spark, data_dir)
     jobs.load_bronze(store, raw)
     return jobs.resume_run(store, raw, AS_OF, loaded_at=LOADED_AT)
+
+
+def repair_missed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver after a scheduled run and then a repair that brings in every row the run missed."""
+    store = silver_store(spark, data_dir, "repair_missed_rows")
+    raw = inputs.raw(spark, data_dir)
+    jobs.load_bronze(store, raw)
+    jobs.repair_missed_rows(store, raw, AS_OF, loaded_at=LOADED_AT)
+    return store.read(jobs.SILVER, SILVER_SCHEMA)

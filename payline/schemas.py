@@ -29,6 +29,12 @@ BRONZE_SCHEMA = T.StructType(
     + [RAW_SCHEMA[c] for c in RAW_COLUMNS[10:]]
 )
 
+# What the loads know about bronze: rows and NULLs of each batch in each partition folder of a load.
+BRONZE_COUNTS_SCHEMA = T.StructType(
+    [T.StructField("part", T.StringType()), T.StructField("_batch_id", T.StringType())]
+    + [T.StructField(c, T.LongType()) for c in ("rows", "symbol", "date", "_ingested_at")]
+)
+
 AMOUNT = T.DecimalType(12, 6)
 YIELD_RATIO = T.DecimalType(18, 10)
 

@@ -9,10 +9,14 @@ operations that Spark's file commit protocol makes safe:
 * ``stage`` writes rows completely to a staging folder and then marks them.
   ``publish`` adds a staged run to a table of loads by one rename, so readers see
   a load whole or not at all.  ``swap_in`` overwrites the partitions of a table
-  with a staged run's, and can be repeated.  A stop leaves the marked run, which the
-  next job finishes (``staged_runs``) or retires (``abandon_pending``);
-* ``rebuild`` and ``replace_via_copy`` write the new version next to the table and
-  rename it into place; the previous version stays beside it.
+  with a staged run's, and can be repeated;
+* a staged run can say what it replaces: the whole table (``rebuild``,
+  ``replace_via_copy``) or some of its folders (``merge_parts``).  Publishing it first
+  moves those beside the table, so old and new rows never stand together.
+
+A stop at any step leaves the marked run, and the next job finishes it before it does
+anything else (``publish_pending``).  The columns of a table are kept beside its files,
+because files of an empty table have none.
 
 Partitioned writes carry a ``rebalance`` hint: adaptive execution then splits
 an oversized partition (a hot ingest date) over several tasks and merges
@@ -21,15 +25,20 @@ tiny ones, so neither one task nor many small files dominate.
 
 from __future__ import annotations
 
+import json
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 STAGING = "_staging"
 STAGED_MARK = "_STAGED"
 PUBLISHED_MARK = "_PUBLISHED"
-ABANDONED_MARK = "_ABANDONED"
+# Lists the folders of the table that a staged run replaces, one a line.
+REPLACES = "_REPLACES"
+WHOLE_TABLE = "."
+COLUMNS = "_COLUMNS"
 
 
 class TableStore:
@@ -62,9 +71,18 @@ class TableStore:
         """
         return self.spark.read.schema(schema).parquet(self.path(name)).select(schema.names)
 
-    def stored_schema(self, name: str) -> T.StructType:
-        """Schema as stored in the files, partition columns included."""
-        return self.spark.read.parquet(self.path(name)).schema
+    def stored_schema(self, name: str) -> T.StructType | None:
+        """Columns that a table was last written with; None if an empty table has kept none."""
+        folders = [self.path(name), *(f"{self.path(name)}/load={load}" for load in self.loads(name))]
+        for folder in folders:
+            if self._fs.exists(self._Path(folder, COLUMNS)):
+                return T.StructType.fromJson(json.loads(self._text(f"{folder}/{COLUMNS}")))
+        try:
+            return self.spark.read.parquet(self.path(name)).schema
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return None
 
     # -- writes ------------------------------------------------------------
     @staticmethod
@@ -80,6 +98,7 @@ class TableStore:
         """Rebuild a table in full.  ``df`` must not read the table it replaces."""
         (self._writer(df, partition_by).mode("overwrite")
          .option("partitionOverwriteMode", "static").parquet(self.path(name)))
+        self._put(f"{self.path(name)}/{COLUMNS}", df.schema.json())
 
     def overwrite_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> None:
         """Rewrite only the partitions that occur in ``df``; other partitions stay as they are."""
@@ -89,23 +108,27 @@ class TableStore:
     def replace_via_copy(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
         """Replace a table with rows that may be read from it.
 
-        The new version is written next to the table and then swapped in by
+        The new version is staged in full and then takes the table's place by
         two renames; the previous version stays beside it under the returned name.
         """
-        tag = uuid.uuid4().hex[:12]
-        fresh, retired = f"{name}.new-{tag}", f"{name}.previous-{tag}"
-        self.replace(df, fresh, partition_by)
-        if self.exists(name):
-            self._move(self.path(name), self.path(retired))
-        self._move(self.path(fresh), self.path(name))
-        return retired
-
-    # -- recoverable appends ----------------------------------------------
-    def stage(self, df: DataFrame, name: str, partition_by: list[str], run_id: str) -> str:
-        """Write rows for a later ``publish`` into a staging folder, then mark them complete."""
+        run = new_run_id()
+        self.stage(df, name, partition_by, run, replaces=[WHOLE_TABLE])
+        self.take_place(name, run)
+        return f"{name}.previous-{run}"
+
+    # -- recoverable writes -----------------------------------------------
+    def stage(self, df: DataFrame, name: str, partition_by: list[str] | None, run_id: str,
+              replaces: list[str] | None = None) -> str:
+        """Write rows for a later ``publish`` into a staging folder, then mark them complete.
+
+        ``replaces`` names the folders of the table that must go when the run is published.
+        """
         folder = f"{self.path(name)}{STAGING}/{run_id}"
         self._writer(df, partition_by).mode("overwrite").parquet(folder)
-        self._touch(f"{folder}/{STAGED_MARK}")
+        self._put(f"{folder}/{COLUMNS}", df.schema.json())
+        if replaces:
+            self._put(f"{folder}/{REPLACES}", "\n".join(replaces))
+        self._put(f"{folder}/{STAGED_MARK}", "")
         return folder
 
     def staged_runs(self, name: str) -> list[str]:
@@ -113,17 +136,34 @@ class TableStore:
         base = self._Path(f"{self.path(name)}{STAGING}")
         if not self._fs.exists(base):
             return []
-        runs = []
-        for status in self._fs.listStatus(base):
-            folder = status.getPath()
-            if (self._fs.exists(self._Path(folder, STAGED_MARK))
-                    and not self._fs.exists(self._Path(folder, PUBLISHED_MARK))
-                    and not self._fs.exists(self._Path(folder, ABANDONED_MARK))):
-                runs.append(folder.getName())
-        return sorted(runs)
+        folders = [status.getPath() for status in self._fs.listStatus(base)]
+        return sorted(f.getName() for f in folders if self._fs.exists(self._Path(f, STAGED_MARK))
+                      and not self._fs.exists(self._Path(f, PUBLISHED_MARK)))
+
+    def replaced_by(self, name: str, run_id: str) -> list[str]:
+        """Folders of the table that a staged run replaces."""
+        mark = f"{self.path(name)}{STAGING}/{run_id}/{REPLACES}"
+        return self._text(mark).splitlines() if self._fs.exists(self._Path(mark)) else []
+
+    def _retire(self, name: str, run_id: str) -> None:
+        """Move what a staged run replaces beside the table; repeating it moves only what is left."""
+        previous = f"{self.path(name)}.previous-{run_id}"
+        for folder in self.replaced_by(name, run_id):
+            if folder == WHOLE_TABLE:
+                if self.exists(name) and not self._fs.exists(self._Path(previous)):
+                    self._move(self.path(name), previous)
+            elif self._fs.exists(self._Path(f"{self.path(name)}/{folder}")):
+                self._fs.mkdirs(self._Path(f"{previous}/{folder}").getParent())
+                self._move(f"{self.path(name)}/{folder}", f"{previous}/{folder}")
+
+    def take_place(self, name: str, run_id: str) -> None:
+        """Let a staged run become the table, in place of what it replaces."""
+        self._retire(name, run_id)
+        self._move(f"{self.path(name)}{STAGING}/{run_id}", self.path(name))
 
     def publish(self, name: str, run_id: str) -> None:
-        """Add a staged run to a table of loads, as its folder ``load=run-<id>``, by one rename."""
+        """Add a staged run to a table of loads, as its folder ``load=run-<id>``, once what it replaces is gone."""
+        self._retire(name, run_id)
         self._fs.mkdirs(self._Path(self.path(name)))
         self._move(f"{self.path(name)}{STAGING}/{run_id}", f"{self.path(name)}/load=run-{run_id}")
 
@@ -134,7 +174,7 @@ class TableStore:
             self.publish(name, run)
         return runs
 
-    def add_load(self, df: DataFrame, name: str, partition_by: list[str]) -> str:
+    def add_load(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
         """Append rows to a table of loads as one load; returns its run id."""
         run = new_run_id()
         self.stage(df, name, partition_by, run)
@@ -146,37 +186,50 @@ class TableStore:
         folders = [s.getPath().getName() for s in self._fs.listStatus(self._Path(self.path(name)))]
         return sorted(f.removeprefix("load=") for f in folders if f.startswith("load="))
 
-    def rebuild(self, df: DataFrame, name: str, partition_by: list[str]) -> list[str]:
-        """Replace a table of loads by one load; returns the staged runs that this retires.
+    def parts(self, name: str) -> set[str]:
+        """The partition folders of a table of loads, as ``load=.../column=value``."""
+        found = self._fs.globStatus(self._Path(f"{self.path(name)}/load=*/*=*")) or []
+        return {f"{path.getParent().getName()}/{path.getName()}" for path in (status.getPath() for status in found)}
 
-        The new load is staged first, so a stop leaves either the old table or a run to publish.
+    def rebuild(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
+        """Replace a table of loads by one load; ``df`` may read from it. Returns the run id.
+
+        Runs that stopped earlier must be published before ``df`` is read.
         """
-        retired, run = self.abandon_pending(name), new_run_id()
-        self.stage(df, name, partition_by, run)
-        if self.exists(name):
-            self._move(self.path(name), f"{self.path(name)}.previous-{run}")
+        run = new_run_id()
+        self.stage(df, name, partition_by, run, replaces=[WHOLE_TABLE])
         self.publish(name, run)
-        return retired
+        return run
+
+    def merge_parts(self, df: DataFrame, name: str, partition_by: list[str], parts: list[str]) -> str:
+        """Replace some partition folders of a table of loads by one load with their rows; returns its run id."""
+        run = new_run_id()
+        self.stage(df, name, partition_by, run, replaces=parts)
+        self.publish(name, run)
+        return run
 
     def swap_in(self, name: str, run_id: str, schema: T.StructType, partition_by: list[str]) -> None:
         """Overwrite the partitions that a staged run holds; repeating it gives the same table."""
         self.overwrite_partitions(self.read(f"{name}{STAGING}/{run_id}", schema), name, partition_by)
-        self._touch(f"{self.path(name)}{STAGING}/{run_id}/{PUBLISHED_MARK}")
-
-    def abandon_pending(self, name: str) -> list[str]:
-        """Mark staged but unpublished runs as never to be published (the table was rebuilt without them)."""
-        runs = self.staged_runs(name)
-        for run in runs:
-            self._touch(f"{self.path(name)}{STAGING}/{run}/{ABANDONED_MARK}")
-        return runs
+        self._put(f"{self.path(name)}{STAGING}/{run_id}/{PUBLISHED_MARK}", "")
 
     def _move(self, source: str, target: str) -> None:
         """Rename a folder; Hadoop reports some failures only by returning false."""
         if self._fs.exists(self._Path(target)) or not self._fs.rename(self._Path(source), self._Path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
-    def _touch(self, path: str) -> None:
-        self._fs.create(self._Path(path), True).close()
+    def _put(self, path: str, text: str) -> None:
+        """Write a small text file."""
+        stream = self._fs.create(self._Path(path), True)
+        stream.write(bytearray(text, "utf-8"))
+        stream.close()
+
+    def _text(self, path: str) -> str:
+        stream = self._fs.open(self._Path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode("utf-8")
+        finally:
+            stream.close()
 
 
 def new_run_id() -> str:

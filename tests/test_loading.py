@@ -224,3 +224,129 @@ def test_loads_adopt_columns_of_an_earlier_release(spark, store):
 def test_replay_keeps_batches_with_empty_and_null_ids(spark, store):
     rows = [ev("K1", "0.20", "", T1), ev("K2", "0.30", None, T2), ev("K3", "0.40", "b1", T3)]
     assert jobs.replay_batches(store, land(raw_df(spark, rows))).count() == 3
+
+
+class Stopped(RuntimeError):
+    pass
+
+
+def stop_at_rename(m, store, number):
+    """Let a store's renames succeed until the given one, which never happens."""
+    done, move = [], store._move
+
+    def renamed(source, target):
+        if len(done) == number:
+            raise Stopped
+        done.append(source)
+        move(source, target)
+
+    m.setattr(store, "_move", renamed)
+
+
+def amounts(store):
+    return sorted(r.dividend for r in store.read(jobs.BRONZE, BRONZE_SCHEMA).collect())
+
+
+@pytest.mark.parametrize("rename", [0, 1, 2])
+def test_stopped_bronze_rebuild_leaves_every_row_once(spark, store, monkeypatch, rename):
+    jobs.load_bronze(store, raw_df(spark, [ev("K1", "0.20", "b1", T1), ev("K1", "0.20", "b1", T1)]))
+    raw = raw_df(spark, [ev("K1", "0.20", "b1", T1), ev("K2", "0.30", "b2", T2)])
+    with monkeypatch.context() as m:
+        stop_at_rename(m, store, rename)
+        if rename < 2:
+            with pytest.raises(Stopped):
+                jobs.load_bronze(store, raw, full_refresh=True)
+    for _ in range(2):
+        jobs.load_bronze(store, raw)
+        # The rebuild was staged in full, so it is finished first: the second copy of the old table is gone.
+        assert amounts(store) == (["0.20", "0.30"] if rename < 2 else ["0.20", "0.20", "0.30"])
+
+
+def test_rebuild_stopped_before_it_was_staged_leaves_the_old_table(spark, store, monkeypatch):
+    jobs.load_bronze(store, raw_df(spark, [ev("K1", "0.20", "b1", T1), ev("K1", "0.20", "b1", T1)]))
+    raw = raw_df(spark, [ev("K1", "0.20", "b1", T1), ev("K2", "0.30", "b2", T2)])
+    put = store._put
+    with monkeypatch.context() as m:
+        m.setattr(store, "_put", lambda path, text: put(path, text) if not path.endswith("_STAGED") else (_ for _ in ()).throw(Stopped))
+        with pytest.raises(Stopped):
+            jobs.load_bronze(store, raw, full_refresh=True)
+    jobs.load_bronze(store, raw)
+    assert amounts(store) == ["0.20", "0.20", "0.30"]
+
+
+@pytest.mark.parametrize("rename", [0, 1])
+def test_stopped_column_change_leaves_every_row_once(spark, store, monkeypatch, rename):
+    rows = [ev("K1", "0.20", "b1", T1), ev("K2", "0.30", "b1", T1)]
+    run(spark, store, rows)
+    for name, schema, parts, rewrite in ((jobs.BRONZE, BRONZE_SCHEMA, jobs.BRONZE_PARTITIONS, store.rebuild),
+                                         (jobs.SILVER, SILVER_SCHEMA, jobs.SILVER_PARTITIONS, store.replace_via_copy)):
+        rewrite(store.read(name, schema).drop("_source").withColumn("currency", F.lit("USD")), name, parts)
+    with monkeypatch.context() as m:
+        stop_at_rename(m, store, rename)
+        with pytest.raises(Stopped):
+            jobs.adopt_columns(store, jobs.SILVER, SILVER_SCHEMA, jobs.SILVER_PARTITIONS)
+    with monkeypatch.context() as m:
+        stop_at_rename(m, store, rename)
+        with pytest.raises(Stopped):
+            jobs.load_bronze(store, raw_df(spark, rows))
+    n, silver = run(spark, store, rows + [ev("K1", "0.25", "b2", T2)])
+    assert n == 3 and {k: str(r.dividend_adj) for k, r in silver.items()} == {"2023-03-01": "0.250000", "2024-03-01": "0.300000"}
+
+
+def test_loads_follow_an_empty_first_load(spark, store):
+    run(spark, store, [])
+    rows = [ev("K1", "0.20", "b1", T1)]
+    n, silver = run(spark, store, rows)
+    assert n == 1 and set(silver) == {"2023-03-01"}
+    jobs.refresh(store, raw_df(spark, rows))
+    assert store.read(jobs.BRONZE, BRONZE_SCHEMA).count() == 1
+
+
+def test_stopped_upsert_and_failed_full_refresh_lose_no_row(spark, store, monkeypatch):
+    rows = [ev("K1", "0.20", "b1", T1), ev("K2", "0.30", "b1", T1)]
+    run(spark, store, rows)
+    rows += [ev("K1", "0.25", "b2", T2), ev("K2", "0.35", "b2", T2)]
+    jobs.load_bronze(store, raw_df(spark, rows))
+    bronze, overwrite = store.read(jobs.BRONZE, BRONZE_SCHEMA), store.overwrite_partitions
+
+    def one_year(df, name, partition_by):
+        overwrite(df.where("ex_year = 2023"), name, partition_by)
+        raise Stopped
+
+    def fail(*args, **kw):
+        raise Stopped
+
+    with monkeypatch.context() as m:
+        m.setattr(store, "overwrite_partitions", one_year)
+        with pytest.raises(Stopped):
+            jobs.load_silver(store, bronze)
+    with monkeypatch.context() as m:
+        m.setattr(store, "replace_via_copy", fail)
+        with pytest.raises(Stopped):
+            jobs.load_silver(store, bronze, full_refresh=True)
+    jobs.load_silver(store, bronze)
+    assert sorted(str(r.dividend_adj) for r in store.read(jobs.SILVER, SILVER_SCHEMA).collect()) == ["0.250000", "0.350000"]
+
+
+def test_landing_table_is_not_shuffled_to_find_new_batches(spark, data_root):
+    from payline.operators.incremental import unseen_batches
+    from payline.plans import inputs
+
+    d = f"{data_root}/sf0.01"
+    plan = unseen_batches(inputs.raw(spark, d), inputs.bronze_landed(spark, d))._jdf.queryExecution().executedPlan().toString()
+    above_landing = plan[plan.index("LeftAnti"):].split("BroadcastExchange")[0]
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in above_landing
+
+
+def test_repair_adds_only_the_missing_copies(spark, store):
+    first = [ev("K1", "0.20", "b1", T1), ev("K1", "0.20", "b1", T1), ev("K2", "0.30", "gone", T1)]
+    run(spark, store, first)
+    landing = first[:2] * 2 + [ev("K3", "0.40", "b1", T1, frequency=None), ev("K3", "0.50", None, T3), ev("K2", "0.10", "gone", T3)]
+    run(spark, store, landing)
+    assert amounts(store) == ["0.20", "0.20", "0.30"]
+    raw = raw_df(spark, landing)
+    assert jobs.repair_missed_rows(store, raw) == 4
+    assert amounts(store) == ["0.10", "0.20", "0.20", "0.20", "0.20", "0.30", "0.40"]
+    silver = {r.ex_date.isoformat(): str(r.dividend_adj) for r in store.read(jobs.SILVER, SILVER_SCHEMA).collect()}
+    assert silver == {"2023-03-01": "0.200000", "2024-03-01": "0.100000", "2024-06-01": "0.400000"}
+    assert jobs.repair_missed_rows(store, raw) == 0 and len(amounts(store)) == 7
