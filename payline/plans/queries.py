@@ -10,9 +10,11 @@ and return the table as stored.  Calendar queries use the run date
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from payline.operators import marts, reports
+from payline.operators import backtest, marts, reports
 from payline.operators.checks import check_not_null
 from payline.operators.incremental import high_water_mark
 from payline.operators.series import by_series_range, in_series_order
@@ -409,3 +411,12 @@ def repair_missed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs.load_bronze(store, raw)
     jobs.repair_missed_rows(store, raw, AS_OF, loaded_at=LOADED_AT)
     return store.read(jobs.SILVER, SILVER_SCHEMA)
+
+
+# Quarter-ends at which the grower screen is tried out on the past.
+QUARTER_ENDS = [date(year, month, day) for year in (2023, 2024) for month, day in ((3, 31), (6, 30), (9, 30), (12, 31))]
+
+
+def growth_screen_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the consistent-grower screen picked at past quarter-ends, and whether the picks cut dividends within a year."""
+    return backtest.screen_backtest(inputs.bronze(spark, data_dir), inputs.silver(spark, data_dir), QUARTER_ENDS)
