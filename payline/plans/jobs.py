@@ -290,7 +290,7 @@ def build_gold(store: TableStore, as_of: date | None = None, loaded_at: datetime
 
 
 def read_gold(store: TableStore, name: str) -> DataFrame:
-    return store.spark.read.parquet(store.path(name))
+    return store.read_stored(name)
 
 
 # -- whole runs -----------------------------------------------------------
@@ -321,7 +321,7 @@ def refresh(store: TableStore, raw: DataFrame, as_of: date | None = None, full_r
 
 def table_counts(store: TableStore) -> DataFrame:
     """Row count of each pipeline table as it is stored now."""
-    counts = [(name, store.spark.read.parquet(store.path(name)).count()) for name in TABLES]
+    counts = [(name, store.read_stored(name).count()) for name in TABLES]
     return store.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -341,7 +341,7 @@ def replay_batches(store: TableStore, bronze: DataFrame, strict: bool = False,
     placed = bronze.join(places, bronze["_batch_id"].eqNullSafe(places["_id"])).drop("_id")
     store.replace(placed, "replay_input", ["_place"])
     source = store.spark.read.schema(placed.schema).parquet(store.path("replay_input"))
-    for i in range(1, summary.count() + 1):
+    for i in range(1, max(1, summary.count()) + 1):  # without a batch, silver is still written, empty
         load_silver(store, source.where(F.col("_place") == i).select(BRONZE_SCHEMA.names), full_refresh=(i == 1), strict=strict,
                     loaded_at=loaded_at, report=False)
     return store.read(SILVER, SILVER_SCHEMA)

@@ -84,6 +84,10 @@ class TableStore:
                 raise
             return None
 
+    def read_stored(self, name: str) -> DataFrame:
+        """Read a table with the columns it was last written with."""
+        return self.spark.read.schema(self.stored_schema(name) or T.StructType()).parquet(self.path(name))
+
     # -- writes ------------------------------------------------------------
     @staticmethod
     def _writer(df: DataFrame, partition_by: list[str] | None):

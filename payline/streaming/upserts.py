@@ -116,7 +116,9 @@ def start_stream_silver(spark: SparkSession, store: TableStore, checkpoint: str,
 
 
 def stream_silver_table(store: TableStore) -> DataFrame:
-    """The merged table; a superseded row that nothing has replaced is left out."""
+    """The merged table; a superseded row that nothing has replaced is left out. Empty before the first record."""
+    if not store.exists(STREAM_SILVER):
+        return store.spark.createDataFrame([], STREAM_SILVER_SCHEMA).select(STREAM_SILVER_COLUMNS)
     return _without_superseded(store, store.read(STREAM_SILVER, STREAM_SILVER_SCHEMA)).select(STREAM_SILVER_COLUMNS)
 
 
@@ -156,4 +158,7 @@ def start_latest_event(spark: SparkSession, store: TableStore, checkpoint: str,
 
 
 def latest_event_table(store: TableStore) -> DataFrame:
-    return store.spark.read.parquet(store.path(LATEST_EVENT))
+    """The newest event of each symbol; empty before the first record."""
+    if not store.exists(LATEST_EVENT):
+        return store.spark.createDataFrame([], STREAM_SILVER_SCHEMA).select(LATEST_COLUMNS)
+    return store.read_stored(LATEST_EVENT)

@@ -206,7 +206,8 @@ def test_nested_number_never_replaces_a_string_field(spark):
     from payline.streaming.messages import landing_records
 
     rows = [("t", 0, i, None, str(i), p) for i, p in enumerate([
-        '{"meta":{"dividend":1.5},"dividend":"1.50"}', '{"dividend":0.000000004}', '{"dividend":null}', '{"dividend":2.50}'])]
+        '{"meta":{"dividend":1.5},"dividend":"1.50"}', '{"dividend":0.000000004}', '{"dividend":null}', '{"dividend":2.50}',
+        '{"dividend":1.5,"meta":{"dividend":1.50}}', '{"notes":"a {b","dividend":1.0,"m":[{"x":{"dividend":1.000},"s":"}"}]}'])]
     df = spark.createDataFrame(rows, "topic string, log_partition int, log_offset long, publish_time timestamp, message_id string, payload string")
     got = {r.log_offset: r.dividend for r in landing_records(df).collect()}
-    assert got == {0: "1.50", 1: "0.000000004", 2: None, 3: "2.50"}
+    assert got == {0: "1.50", 1: "0.000000004", 2: None, 3: "2.50", 4: "1.5", 5: "1.0"}
