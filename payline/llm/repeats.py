@@ -41,7 +41,6 @@ ANCHOR = 14
 SHARD_WORDS = 400_000
 #: Anchors met more often than this have their stretches cut into windows.
 HOT = 5_000
-_PLACE = np.uint64((1 << 24) - 1)
 
 
 def _anchored(hashes: np.ndarray, begins: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -50,15 +49,16 @@ def _anchored(hashes: np.ndarray, begins: np.ndarray, window: int) -> tuple[np.n
     for i in range(1, ANCHOR):
         grams[:-i] = grams[:-i] * np.uint64(0x9E3779B97F4A7C15) + hashes[i:]
     grams = mix(grams)
-    # The place breaks ties, and tells afterwards which run was the least.
-    least, covered, wide = (grams & ~_PLACE) | np.arange(len(grams), dtype=np.uint64), 1, window - ANCHOR + 1
+    # The least run of each window by doubling; of equal runs the first. Places stay apart from hashes, so texts may be of any length.
+    least, place, covered, wide = grams.copy(), np.arange(len(grams)), 1, window - ANCHOR + 1
     while covered < wide:
         step = min(covered, wide - covered)
-        least[:-step] = np.minimum(least[:-step], least[step:])
+        later = least[step:] < least[:-step]
+        least[:-step], place[:-step] = np.where(later, least[step:], least[:-step]), np.where(later, place[step:], place[:-step])
         covered += step
     text = np.repeat(np.arange(len(begins) - 1), np.diff(begins))
     starts = np.flatnonzero(np.arange(len(hashes)) + window <= begins[1:][text])
-    anchor = (least[starts] & _PLACE).astype(np.int64)
+    anchor = place[starts]
     new = np.ones(len(starts), bool)
     new[1:] = (anchor[1:] != anchor[:-1]) | (text[starts][1:] != text[starts][:-1])
     first = np.flatnonzero(new)
