@@ -34,6 +34,8 @@ from payline.llm.common import saved
 #: How the byte-level vocabulary splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = "key {key}, start long, ids binary, doc_tokens long, sequence_id long, offset long, part long"
+#: A mark in a text that the vocabulary has an id of its own for, beyond the ranked tokens.
+MARK, MARK_ID = "<|endoftext|>", 50_256
 #: Open sequences of so many partitions are merged in one task.
 MERGED_TOGETHER = 64
 
@@ -56,7 +58,9 @@ class Encoder:
         return np.array(self._bpe.encode_ordinary(text), "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
-        """The ids of a text, four bytes each."""
+        """The ids of a text, four bytes each; the vocabulary's mark in it counts as one token."""
+        if MARK in text:
+            return np.array([MARK_ID], "<u4").tobytes().join([self.encode(part) if part else b"" for part in text.split(MARK)])
         first, *words = text.split(" ")
         if not words:
             return self._ids(text)
