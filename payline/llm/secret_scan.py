@@ -107,6 +107,7 @@ def spans_by_document(documents: DataFrame, ledger: DataFrame, rules: tuple[Rule
                       text: str = "text") -> DataFrame:
     """Every document with the ``spans`` that the given rule versions found in its content.
 
+    Columns of the documents that are called ``spans`` or ``blob`` are replaced.
     Only blobs with findings are joined, so a content shared by very many clean
     documents never meets the ledger.
     """
@@ -116,7 +117,7 @@ def spans_by_document(documents: DataFrame, ledger: DataFrame, rules: tuple[Rule
         ledger.select("blob", current.alias("spans")).where(F.size("spans") > 0)
         .groupBy("blob").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans"))
     )
-    return (with_blob(documents, text).join(found, "blob", "left")
+    return (with_blob(documents.drop("spans", "blob"), text).join(found, "blob", "left")
             .withColumn("spans", F.coalesce("spans", F.array().cast(SPANS))))
 
 
