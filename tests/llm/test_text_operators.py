@@ -154,7 +154,7 @@ def test_secrets_are_scanned_once_per_content_and_rule_version(spark):
     newer = tuple(r._replace(version=2) if r.kind == "hex" else r for r in secret_scan.RULES)
     again = secret_scan.scan_unseen(docs, ledger, newer)
     assert {tuple(r.rules) for r in again.collect()} == {("hex@2",)}
-    found = secret_scan.spans_by_document(docs, ledger).select(
+    found = secret_scan.spans_by_document(docs.withColumn("spans", F.lit(1)), ledger).select(
         "doc_id", secret_scan.span_list(F.col("spans")).alias("s"), secret_scan.redact(F.col("text"), F.col("spans")).alias("t"))
     got = {r.doc_id: (r.s, r.t) for r in found.collect()}
     assert got[0] == got[1] == ("assign:2:27", 'é [secret]" end')
