@@ -540,3 +540,29 @@ def feed_freshness(typed: DataFrame) -> DataFrame:
         "_batch_id", "rows", "last_ingested_at", "future_events", "newest_past_ex_date",
         F.datediff(utc_date("last_ingested_at"), F.col("newest_past_ex_date")).alias("lag_days"),
     )
+
+
+def landing_log_reconciliation(messages: DataFrame, landing: DataFrame, log_start: Column) -> DataFrame:
+    """Records that the broker log and the landing table hold a different number of times.
+
+    ``messages`` are the log's valid records without redeliveries. Landing rows count from ``log_start`` on, and
+    without a write time. Records compare on all business fields, text exactly; one shuffle of counted records does it.
+    """
+    fields = RAW_COLUMNS[:9]
+    recent = landing.where(F.col("_ingested_at").isNull() | (F.col("_ingested_at") >= log_start))
+    sides = messages.select(*fields, F.lit(1).alias("_message")).unionByName(recent.select(*fields, F.lit(0).alias("_message")))
+    counts = sides.groupBy(*fields).agg(F.sum("_message").alias("message_rows"), F.sum(1 - F.col("_message")).alias("landing_rows"))
+    return counts.where("message_rows != landing_rows")
+
+
+def calendar_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Payments that a run added to the calendar, removed from it, or gave another date or amount."""
+    key, values = [*EVENT_KEY, "is_projected"], ["payment_date", "expected_amount"]
+    # Keys are unique on each side, so one of each side's rows at most meets in a group.
+    side = lambda rows, name: rows.select(*key, *[F.when(F.lit(n == name), F.struct(*values)).alias(n) for n in ("old", "new")])
+    both = side(before, "old").unionByName(side(after, "new")).groupBy(*key).agg(
+        *[F.max(n).alias(n) for n in ("old", "new")])
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return both.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        *key, change.alias("change"), F.col("old.payment_date").alias("old_payment_date"), F.col("new.payment_date").alias("new_payment_date"),
+        F.col("old.expected_amount").alias("old_amount"), F.col("new.expected_amount").alias("new_amount"))

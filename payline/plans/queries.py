@@ -13,6 +13,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payline.operators import backtest, marts, reports
 from payline.operators.checks import check_not_null
@@ -420,3 +421,19 @@ QUARTER_ENDS = [date(year, month, day) for year in (2023, 2024) for month, day i
 def growth_screen_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the consistent-grower screen picked at past quarter-ends, and whether the picks cut dividends within a year."""
     return backtest.screen_backtest(inputs.bronze(spark, data_dir), inputs.silver(spark, data_dir), QUARTER_ENDS)
+
+
+def landing_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records lost between the broker log and the landing table, or landed without a valid message."""
+    log_start = read_messages(spark, table_path(data_dir, inputs.MESSAGES)).agg(F.min("publish_time")).scalar()
+    return reports.landing_log_reconciliation(ingest_messages(spark, data_dir), inputs.raw(spark, data_dir), log_start)
+
+
+def calendar_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a scheduled run changed in the payment calendar, for those who plan with it."""
+    store = silver_store(spark, data_dir, "calendar_changes")
+    calendar = lambda: marts.payout_calendar(store.read(jobs.SILVER, SILVER_SCHEMA), AS_OF, LOADED_AT)
+    store.replace(calendar(), "calendar_before")
+    jobs.load_bronze(store, inputs.raw(spark, data_dir))
+    jobs.load_silver(store, store.read(jobs.BRONZE, BRONZE_SCHEMA), loaded_at=LOADED_AT)
+    return reports.calendar_changes(store.read_stored("calendar_before"), calendar())

@@ -140,3 +140,25 @@ def test_load_progress_reports(spark):
     assert rows(reports.high_water_mark(before)) == Counter([(T[3].replace(tzinfo=None).isoformat(),)])
     full = jobs.build_silver(jobs.bronze_after_load(raw_df(spark, landing), old))
     assert rows(reports.silver_diff(full, before)) == Counter([("BBB", "2024-01-05", True, False, T[4].replace(tzinfo=None).isoformat(), None)])
+
+
+def test_log_and_landing_table_are_reconciled(spark):
+    from pyspark.sql import functions as F
+
+    lost, both, twice = event("AAA", "2025-01-01", "1.0"), event("AAA", "2025-01-01", "1"), event(None, None, "2")
+    messages = bronze_df(spark, [lost, both, twice])
+    landing = bronze_df(spark, [both, twice, {**twice, "_ingested_at": None}, event("OLD", "2025-01-01", "1", _ingested_at=T[0] - timedelta(days=9))])
+    got = reports.landing_log_reconciliation(messages, landing, F.lit(T[0]))
+    assert rows(got, "symbol", "adjDividend", "message_rows", "landing_rows") == Counter([("AAA", "1.0", 1, 0), (None, "2", 1, 2)])
+
+
+def test_calendar_changes_tell_added_moved_and_removed_payments(spark):
+    old = [event("AAA", "2025-05-01", "1", "Special"), event("BBB", "2025-05-01", "1", "Special"), event("CCC", "2025-05-01", "1", "Special"),
+           event(None, "2025-05-01", None, "Special", None)]
+    new = [old[0], event("BBB", "2025-05-01", "1", "Special", 9), event("CCC", "2025-05-01", "1", "Special", dividend="2"),
+           event(None, "2025-05-01", "3", "Special", None), event("DDD", None, None, "Special", None)]
+    before, after = (marts.payout_calendar(jobs.build_silver(bronze_df(spark, e)), AS_OF) for e in (old, new))
+    assert rows(reports.calendar_changes(before, after)) == Counter([
+        ("BBB", "2025-05-01", False, "changed", "2025-05-07", "2025-05-10", "1", "1"),
+        ("CCC", "2025-05-01", False, "removed", "2025-05-07", None, "1", None),
+        (None, "2025-05-01", False, "changed", None, None, None, "3"), ("DDD", None, False, "added", None, None, None, None)])
