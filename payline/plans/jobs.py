@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from payline.operators.checks import check_not_null, checks_from_counts, counts_by_batch
 from payline.operators.cleaning import EVENT_KEY, enrich, land, parse_fields, silver_shape, stamp
 from payline.operators.dedupe import keep_latest
+from payline.operators.forecast import payment_forecasts
 from payline.operators.incremental import (
     high_water_mark_micros,
     missing_copies,
     newer_than,
     null_safe_key_match,
+    small_enough,
     target_has_null_batch,
     unseen_batches,
     upsert_rows,
@@ -29,7 +31,7 @@ from payline.operators.incremental import (
 from payline.operators.marts import dividend_growth, payout_calendar, yield_history
 from payline.operators.reports import value_parse_failures
 from payline.operators.series import by_series_range, in_series_order
-from payline.schemas import BRONZE_COUNTS_SCHEMA, BRONZE_SCHEMA, SILVER_SCHEMA
+from payline.schemas import BRONZE_COUNTS_SCHEMA, BRONZE_SCHEMA, SILVER_SCHEMA, WITHDRAWN_SCHEMA
 from payline.sources.tables import TableStore, new_run_id
 
 log = logging.getLogger(__name__)
@@ -42,6 +44,8 @@ BRONZE_COUNTS = "bronze_counts_by_batch"
 SILVER_UPDATES = "silver_updates"
 UPSERT_REPORT = "silver_upsert_report"
 PARSE_FAILURES = "silver_parse_failures"
+WITHDRAWN = "withdrawn_batches"
+PAYMENT_FORECASTS = "payment_forecasts"
 
 BRONZE_PARTITIONS = ["_ingested_date"]
 SILVER_PARTITIONS = ["ex_year"]
@@ -54,13 +58,16 @@ def bronze_after_load(raw: DataFrame, bronze: DataFrame) -> DataFrame:
     return bronze.select(BRONZE_SCHEMA.names).unionByName(land(unseen_batches(raw, bronze)))
 
 
-def build_silver(bronze: DataFrame, strict: bool = False, loaded_at: datetime | None = None) -> DataFrame:
+def build_silver(bronze: DataFrame, strict: bool = False, loaded_at: datetime | None = None,
+                 keys: DataFrame | None = None) -> DataFrame:
     """Type, normalise and flag bronze rows, then keep the latest delivery per (symbol, ex_date).
 
     Deduplication runs on the parsed columns and enrichment after it, so the
-    derived columns are computed once per kept row.
+    derived columns are computed once per kept row.  With ``keys`` only those events are built.
     """
     parsed = parse_fields(bronze, strict)
+    if keys is not None:
+        parsed = parsed.join(keys, null_safe_key_match(parsed, keys, EVENT_KEY), "left_semi")
     latest = keep_latest(parsed, EVENT_KEY, LATEST_FIRST)
     return silver_shape(stamp(enrich(latest), "_silver_loaded_at", loaded_at))
 
@@ -179,14 +186,17 @@ def load_silver(store: TableStore, bronze: DataFrame, full_refresh: bool = False
 
     A write that stopped half-way is finished first, before the mark is read, so none
     of its rows are taken as loaded when they are not, and none are lost if this load fails too.
+    Rows of withdrawn batches never count.
     """
     finish_silver(store)
+    bronze = without_withdrawn(store, bronze)
     if full_refresh or not store.exists(SILVER):
         failures = 0 if strict else record_parse_failures(store, bronze)
         silver, obs = _observed(build_silver(bronze, strict, loaded_at), "silver_full_load")
         store.replace_via_copy(silver, SILVER, SILVER_PARTITIONS)
         return SilverLoad(mode="full", parse_failures=failures, written=obs.get)
     adopt_columns(store, SILVER, SILVER_SCHEMA, SILVER_PARTITIONS)
+    drop_withdrawn(store, bronze, strict, loaded_at)
     return upsert_silver(store, bronze, strict, loaded_at, report, year_report)
 
 
@@ -289,6 +299,12 @@ def build_gold(store: TableStore, as_of: date | None = None, loaded_at: datetime
     store.replace(in_series_order(payout_calendar(silver, as_of, loaded_at)), "payout_calendar")
 
 
+def forecast_payments(store: TableStore, as_of: date | None = None) -> None:
+    """Write the calendar's projected payments with a forecast amount each, learned from all events in silver."""
+    silver = store.read(SILVER, SILVER_SCHEMA)
+    store.replace(payment_forecasts(silver, payout_calendar(silver, as_of)), PAYMENT_FORECASTS)
+
+
 def read_gold(store: TableStore, name: str) -> DataFrame:
     return store.read_stored(name)
 
@@ -368,6 +384,52 @@ def repair_missed_rows(store: TableStore, raw: DataFrame, as_of: date | None = N
     return int(added)
 
 
+def withdrawn_batches(store: TableStore) -> DataFrame | None:
+    """Ids of the batches withdrawn so far; None if there never were any."""
+    store.publish_pending(WITHDRAWN)
+    return small_enough(store.read(WITHDRAWN, WITHDRAWN_SCHEMA).distinct()) if store.exists(WITHDRAWN) else None
+
+
+def without_withdrawn(store: TableStore, rows: DataFrame) -> DataFrame:
+    """Rows of batches that were not withdrawn; rows without a batch id stay."""
+    ids = withdrawn_batches(store)
+    return rows if ids is None else rows.join(ids, "_batch_id", "left_anti").select(rows.columns)
+
+
+def drop_withdrawn(store: TableStore, bronze: DataFrame, strict: bool = False, loaded_at: datetime | None = None) -> None:
+    """Take silver's events back from withdrawn batches: each returns to its latest delivery in ``bronze``, or goes.
+
+    Which events those are shows in silver itself, so a withdrawal that stopped half-way is completed by the next load.
+    ``bronze`` must be free of withdrawn batches.
+    """
+    ids = withdrawn_batches(store)
+    if ids is None:
+        return
+    silver = store.read(SILVER, SILVER_SCHEMA)
+    stale = silver.join(ids, "_batch_id", "left_semi").select(*EVENT_KEY)
+    if not stale.isEmpty():
+        earlier = build_silver(bronze, strict, loaded_at, keys=small_enough(stale))
+        store.replace_via_copy(without_withdrawn(store, silver).unionByName(earlier), SILVER, SILVER_PARTITIONS)
+
+
+def withdraw_batches(store: TableStore, batches: DataFrame, as_of: date | None = None, strict: bool = False,
+                     loaded_at: datetime | None = None) -> None:
+    """Undo faulty deliveries: silver and gold become as if the batches in ``batches._batch_id`` had never arrived.
+
+    Bronze keeps their rows as a record.  The ids are written down first, and no later load takes these rows into silver.
+    Withdrawing a batch again changes nothing.
+    """
+    named = batches.where(F.col("_batch_id").isNotNull()).select("_batch_id").distinct()
+    new = without_withdrawn(store, named)
+    if not new.isEmpty():
+        store.add_load(new, WITHDRAWN)
+    finish_silver(store)
+    if store.exists(SILVER):
+        adopt_columns(store, SILVER, SILVER_SCHEMA, SILVER_PARTITIONS)
+        drop_withdrawn(store, without_withdrawn(store, store.read(BRONZE, BRONZE_SCHEMA)), strict, loaded_at)
+        build_gold(store, as_of, loaded_at)
+
+
 # -- schema changes -------------------------------------------------------
 
 def align_to(df: DataFrame, schema) -> DataFrame:

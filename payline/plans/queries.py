@@ -10,12 +10,12 @@ and return the table as stored.  Calendar queries use the run date
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payline.operators import backtest, marts, reports
+from payline.operators import backtest, forecast, marts, reports
 from payline.operators.checks import check_not_null
 from payline.operators.incremental import high_water_mark
 from payline.operators.series import by_series_range, in_series_order
@@ -437,3 +437,29 @@ def calendar_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs.load_bronze(store, inputs.raw(spark, data_dir))
     jobs.load_silver(store, store.read(jobs.BRONZE, BRONZE_SCHEMA), loaded_at=LOADED_AT)
     return reports.calendar_changes(store.read_stored("calendar_before"), calendar())
+
+
+# Write times of the deliveries that the withdrawal query treats as faulty: from the first, up to the second.
+FAULTY_FROM, FAULTY_TO = datetime(2025, 5, 1, tzinfo=timezone.utc), datetime(2025, 7, 1, tzinfo=timezone.utc)
+
+
+def withdraw_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver after every batch that was written to in a faulty period was withdrawn."""
+    store = seeded_store(spark, data_dir, "withdraw_batches")
+    jobs.load_bronze(store, inputs.raw(spark, data_dir))
+    bronze = store.read(jobs.BRONZE, BRONZE_SCHEMA)
+    jobs.load_silver(store, bronze, full_refresh=True, loaded_at=LOADED_AT)
+    faulty = bronze.where((F.col("_ingested_at") >= F.lit(FAULTY_FROM)) & (F.col("_ingested_at") < F.lit(FAULTY_TO)))
+    jobs.withdraw_batches(store, faulty, AS_OF, loaded_at=LOADED_AT)
+    return store.read(jobs.SILVER, SILVER_SCHEMA)
+
+
+FORECAST_CUT_OFF = date(2025, 1, 1)
+
+
+def next_dividend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the next amount is forecast from earlier events; also writes forecasts for the calendar's projections."""
+    store = run_store(spark, "next_dividend_forecast")
+    jobs.load_silver(store, inputs.bronze(spark, data_dir), full_refresh=True, loaded_at=LOADED_AT)
+    jobs.forecast_payments(store, AS_OF)
+    return forecast.forecast_check(store.read(jobs.SILVER, SILVER_SCHEMA), FORECAST_CUT_OFF)

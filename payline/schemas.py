@@ -35,6 +35,8 @@ BRONZE_COUNTS_SCHEMA = T.StructType(
     + [T.StructField(c, T.LongType()) for c in ("rows", "symbol", "date", "_ingested_at")]
 )
 
+WITHDRAWN_SCHEMA = T.StructType([T.StructField("_batch_id", T.StringType())])
+
 AMOUNT = T.DecimalType(12, 6)
 YIELD_RATIO = T.DecimalType(18, 10)
 

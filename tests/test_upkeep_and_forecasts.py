@@ -7,10 +7,11 @@ import pytest
 
 from payline.operators.backtest import screen_backtest
 from payline.operators.cleaning import land
-from payline.operators.portfolio import cashflow_forecast
+from payline.operators.forecast import forecast_check
+from payline.operators.portfolio import cashflow_forecast, earned_income
 from payline.plans import jobs, upkeep
 from payline.plans.numbering import number_in_order
-from payline.schemas import BRONZE_SCHEMA
+from payline.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
 from tests.test_loading import Stopped, stop_at_rename
 from tests.test_reports import event
 from tests.test_rules import bronze_df, raw_df
@@ -112,3 +113,62 @@ def test_empty_feed_gives_no_rows(spark, data_root, tmp_path_factory, name):
         spark.read.parquet(f"{data_root}/sf0.001/{table}.parquet").limit(0).write.parquet(f"{folder}/{table}.parquet")
     found = getattr(queries, name)(spark, str(folder)).collect()
     assert not [r for r in found if "row_count" not in r or r.row_count]
+
+
+def test_income_counts_shares_bought_before_the_ex_date(spark):
+    silver = jobs.build_silver(bronze_df(spark, [
+        event("AAA", "2023-03-08", "1"), event("AAA", "2023-06-08", "2"), event("AAA", "2024-03-08", "4"), event("AAA", "2024-06-08", None),
+        event("AAA", "2024-09-08", "-8"), event("BBB", "2024-03-08", None), event(None, "2024-03-08", "9"), event("AAA", None, "9")]))
+    purchases = spark.createDataFrame(
+        [(1, "AAA", 10.0, date(2023, 3, 8)), (1, "AAA", 10.0, date(2023, 3, 8)), (1, "AAA", 1.0, date(2023, 3, 7)), (2, "AAA", 5.0, date(2024, 6, 7)),
+         (3, "BBB", 5.0, date(2020, 1, 1)), (4, "AAA", 5.0, date(2024, 6, 8)), (5, "AAA", 5.0, None), (None, "AAA", 1.0, date(2024, 1, 1))],
+        "account long, symbol string, shares double, bought date")
+    got = {tuple(r) for r in earned_income(purchases, silver).collect()}
+    assert got == {(1, 2023, 43.0), (1, 2024, 84.0), (2, 2024, None), (3, 2024, None), (None, 2024, 4.0)}
+
+
+def test_forecasts_learn_from_earlier_events_alone(spark):
+    yearly = [event(f"Y{i}", f"{2015 + n}-02-01", f"{1.1 ** n:.6f}", "Annual") for i in range(4) for n in range(11)]
+    jumped = [event(f"J{i}", f"2024-0{n + 1}-01", a, "Monthly") for i in range(25) for n, a in enumerate(("1", "20", "1"))]
+    rows = yearly + jumped + [event("JJJ", "2024-05-01", "2", "Monthly"), event("JJJ", "2024-06-01", "40", "Monthly"), event("JJJ", "2025-03-01", "2", "Monthly"),
+                              event("ONE", "2024-05-01", "3"), event("ONE", "2025-01-01", "4"), event("NEW", "2025-05-01", "3"), event("OLD", "2024-05-01", "3")]
+    check = lambda events: {r.symbol: r for r in forecast_check(jobs.build_silver(bronze_df(spark, events)), date(2025, 1, 1)).collect()}
+    got = check(rows)
+    assert set(got) == {"Y0", "Y1", "Y2", "Y3", "JJJ", "ONE"}
+    assert got["Y0"].forecast_amount == pytest.approx(1.1 ** 10, rel=1e-4) and float(got["Y0"].actual_amount) == pytest.approx(1.1 ** 10, rel=1e-4)
+    assert got["JJJ"].forecast_amount == pytest.approx(2.0) and got["ONE"].forecast_amount == 3.0 and got["ONE"].ex_date == date(2025, 1, 1)
+    changed = check([{**r, "adjDividend": "77", "dividend": "77"} if r["date"] >= "2025" else r for r in rows])
+    assert {s: r.forecast_amount for s, r in changed.items()} == {s: r.forecast_amount for s, r in got.items()}
+
+
+def silver_amounts(store):
+    return {(r.symbol, str(r.ex_date)): float(r.dividend_adj) for r in store.read(jobs.SILVER, SILVER_SCHEMA).collect()}
+
+
+@pytest.mark.parametrize("stopped", [False, True])
+def test_withdrawn_batches_stay_out_of_silver(spark, store, monkeypatch, stopped):
+    later = DAY + timedelta(days=1)
+    rows = [event("AAA", "2024-01-02", "1", _batch_id="good", _ingested_at=DAY), event("AAA", "2024-01-02", "9", _batch_id="bad", _ingested_at=later),
+            event(None, "2023-01-02", "2", _batch_id="good", _ingested_at=DAY), event(None, "2023-01-02", "9", _batch_id="bad", _ingested_at=later),
+            event("BBB", "2022-01-02", "9", _batch_id="bad", _ingested_at=None), event("CCC", "2022-01-02", "3", _batch_id="Bad", _ingested_at=DAY)]
+    load = lambda full=False: (jobs.load_bronze(store, raw_df(spark, rows)),
+                               jobs.load_silver(store, store.read(jobs.BRONZE, BRONZE_SCHEMA), full_refresh=full))
+    load()
+    before = stored(store)
+    faulty = spark.createDataFrame([("bad",), ("bad",), (None,)], "_batch_id string")
+    if stopped:
+        with monkeypatch.context() as m:
+            stop_at_rename(m, store, 1)
+            with pytest.raises(Stopped):
+                jobs.withdraw_batches(store, faulty)
+    else:
+        jobs.withdraw_batches(store, faulty)
+        assert store.read_stored("dividend_growth").count() == 3
+        jobs.withdraw_batches(store, faulty)
+    good = {("AAA", "2024-01-02"): 1.0, (None, "2023-01-02"): 2.0, ("CCC", "2022-01-02"): 3.0}
+    for full in (False, True):
+        load(full)
+        assert silver_amounts(store) == good and stored(store) == before
+    rows.append(event("BBB", "2022-01-02", "4", _batch_id="next", _ingested_at=later))
+    load()
+    assert silver_amounts(store) == good | {("BBB", "2022-01-02"): 4.0}
