@@ -183,12 +183,42 @@ def test_common_notices_are_told_apart(spark):
             "Apache-2.0": ["/* SPDX-License-Identifier: Apache-2.0 */"], "BSD-2-Clause": [bsd],
             "BSD-3-Clause": [bsd + ".\n * 3. Neither the name of Example nor the names of its contributors may be used to endorse or promote products derived "
                              "from this software without permission"],
+            "MIT OR Apache-2.0": ["# SPDX-License-Identifier: MIT OR Apache-2.0", "/* (SPDX-License-Identifier: (MIT OR Apache-2.0)) */"],
+            "GPL-2.0 WITH Classpath-exception-2.0": ["SPDX-License-Identifier: GPL-2.0-or-later WITH Classpath-exception-2.0\nimport java"],
+            "BSL-1.0": ["// Distributed under the Boost Software License, Version 1.0.\n// (See accompanying file LICENSE_1_0.txt)"],
+            "Unlicense": ["This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy"],
+            "NCSA": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
+                     "(the \"Software\"), to deal with the Software without restriction, including"],
             None: ["A licence to fish is sold at the harbour.", "Copyright held by MIT researchers"]}
     files = [(f"{name}{i}/x", text, name) for name, texts in rows.items() for i, text in enumerate(texts)]
     got = {r.path: r.license for r in licenses.scan(spark.createDataFrame(files, "path string, text string, name string")).collect()}
     assert got == {path: name for path, _, name in files}
 
 
+def test_similarity_is_the_best_windows_cosine(spark):
+    """Against dense vectors of every window of a notice's length and a little more."""
+    notice = "one two three four five six seven eight nine ten"
+    templates = {"A": notice, "B": "one two three license text"}
+    runs = lambda text: [" ".join(w[i:i + 3]) for w in [re.findall("[a-z]+", text)] for i in range(len(w) - 2)]
+    count = Counter(r for t in templates.values() for r in set(runs(t)))
+    idf = lambda run: np.log(3) - np.log(count.get(run, 1))
+
+    def cosine(window):
+        tf, own = Counter(window), {r: idf(r) for r in runs(notice)}
+        dot = sum(n * idf(r) * own.get(r, 0) for r, n in tf.items())
+        unknown = sum(n for r, n in tf.items() if r not in count)
+        return dot / np.sqrt(sum(v * v for v in own.values())) / np.sqrt(sum((n * idf(r)) ** 2 for r, n in tf.items() if r in count) + unknown * np.log(3) ** 2)
+
+    fill = " ".join(f"license {c}" for c in "abcdefghijk")
+    texts = [notice + " license", f"{fill} {notice} {fill}", f"{fill} {notice.replace('six', 'sex')} {fill}", f"{notice} {notice} {fill}"]
+    rows = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)] * 2, "path string, text string")
+    got = {r.path: r.similarity for r in licenses.scan(rows, templates=templates, at_least=0.3).where("license = 'A'").collect()}
+    width, step = 8 + 2 - 1, 1
+    for i, text in enumerate(texts):
+        whole = runs(text)
+        assert got[str(i)] == pytest.approx(max(cosine(whole[max(0, a):a + width]) for a in range(-8, len(whole), step) if whole[max(0, a):a + width]), abs=1e-6)
+
+
 def test_empty_tables(spark):
     none = frame(spark, ["x"]).limit(0)
     assert near_duplicates.group(none).count() == repeats.remove_repeats(none).count() == packing.pack(none).count() == 0
