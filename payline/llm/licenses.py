@@ -95,12 +95,13 @@ def _runs(text: Column) -> Column:
 def template_vectors(spark: SparkSession, templates: dict[str, str]) -> DataFrame:
     """``license``, ``notice``, its ``length`` in runs and ``norm``, and each ``run`` with its ``idf``; ``rare`` is the idf of any other run."""
     notices = [(name, line) for name, text in sorted(templates.items()) for line in text.split("\n")]
-    runs = spark.createDataFrame(notices, "license string, notice string").select("license", "notice", F.explode(F.split("notice", r" \.\.\. ")).alias("part"))
-    runs = runs.select("license", "notice", F.explode(_runs(F.col("part"))).alias("run")).distinct()
+    parts = F.transform(F.split("notice", r" \.\.\. "), _runs)
+    runs = (spark.createDataFrame(notices, "license string, notice string").select("license", "notice", F.flatten(parts).alias("runs"))
+            .select("license", "notice", F.size("runs").alias("length"), F.explode(F.array_distinct("runs")).alias("run")))
     rare = F.log(F.lit(1.0 + len(notices)))
-    weighed = runs.withColumn("idf", rare - F.log(F.count("*").over(Window.partitionBy("run"))))
+    weighed = runs.distinct().withColumn("idf", rare - F.log(F.count("*").over(Window.partitionBy("run"))))
     own = Window.partitionBy("license", "notice")
-    return weighed.select("license", "notice", "run", "idf", rare.alias("rare"), F.count("*").over(own).alias("length"),
+    return weighed.select("license", "notice", "run", "idf", rare.alias("rare"), "length",
                           F.sqrt(F.sum(F.col("idf") ** 2).over(own)).alias("norm"))
 
 
