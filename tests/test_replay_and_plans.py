@@ -98,3 +98,22 @@ def test_sorted_gold_needs_one_shuffle(spark, data_root, store):
     ranged = by_series_range(store.read(jobs.SILVER, SILVER_SCHEMA))
     for df in (marts.yield_history(ranged), marts.dividend_growth(ranged)):
         assert plan_text(in_series_order(df)).count("Exchange") == 1
+
+
+def test_replay_writes_each_batch_once(spark, store, monkeypatch):
+    """A batch's load writes its own rows alone, however much silver holds by then."""
+    rows = [{**BASE, "symbol": f"S{i}", "_batch_id": f"b{i}", "_ingested_at": T + timedelta(hours=i)} for i in range(4)]
+    written, stage = [], store.stage
+
+    def counted(df, name, *rest, **options):
+        folder = stage(df, name, *rest, **options)
+        written.append((name, spark.read.parquet(folder).count()))
+        return folder
+
+    monkeypatch.setattr(store, "stage", counted)
+    assert jobs.replay_batches(store, land(raw_df(spark, rows))).count() == 4
+    assert written == [(jobs.SILVER_LOADS, 1)] * 4 + [(jobs.SILVER, 4)]
+
+
+def test_replay_without_batches_gives_an_empty_silver(spark, store):
+    assert jobs.replay_batches(store, land(raw_df(spark, []))).count() == 0
