@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from payline.functions.cleaning import iso_date
 from payline.operators import marts
 from payline.operators.checks import check_not_null
 from payline.operators.cleaning import typed_rows
@@ -215,3 +216,10 @@ def test_restatement_history_names_changed_columns(spark):
             {**BASE, "adjDividend": "9.5", "recordDate": None, "_ingested_at": first + timedelta(days=1)}]
     got = restatement_history(typed_rows(land(raw_df(spark, rows)))).orderBy("version").collect()
     assert [(r.version, r.rows, r.changed) for r in got] == [(1, 2, None), (2, 1, "record_date,dividend_adj")]
+
+
+def test_lenient_dates_are_cast_and_allow_nothing_around_them(spark):
+    texts = ["2024-02-29", "0001-01-01", "2023-02-29", "2024-02-09\n", " 2024-02-09", "2024-02-09 ", "2024-2-9", "", None]
+    parsed = spark.createDataFrame([(t,) for t in texts], "text string").select(iso_date("text").alias("date"))
+    assert [r.date and r.date.isoformat() for r in parsed.collect()] == ["2024-02-29", "0001-01-01"] + [None] * 7
+    assert "gettimestamp" not in parsed._jdf.queryExecution().executedPlan().toString()
