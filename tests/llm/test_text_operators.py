@@ -54,6 +54,27 @@ def test_near_duplicate_groups_equal_brute_force(spark, size):
     assert got == {i: (len(s), group[i], group[i] == i) for i, s in enumerate(sets)}
 
 
+def test_near_copies_are_compared_with_few_leaders(spark, monkeypatch):
+    r = random.Random(7)
+    base = [f"b{i}" for i in range(200)]
+    rows = []
+    for i in range(600):
+        words = base[:]
+        for j in r.sample(range(200), 5):
+            words[j] = f"new{i}-{j}"
+        rows.append(" ".join(words))
+    compared, confirm = [], near_duplicates._confirmed
+
+    def counted(pairs, sets, percent):
+        compared.append(pairs.count())
+        return confirm(pairs, sets, percent)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counted)
+    got = near_duplicates.group(frame(spark, rows), words=2)
+    assert {x.component_id for x in got.collect()} == {0}
+    assert sum(compared) <= 5 * len(rows)
+
+
 def test_large_group_of_near_copies_is_one_group(spark):
     base = [f"b{i}" for i in range(100)]
     rows = [" ".join(base[:i] + [f"new{i}"] + base[i + 1:]) for i in range(100)]
