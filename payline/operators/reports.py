@@ -25,7 +25,7 @@ from payline.functions.cleaning import (
     utc_month,
 )
 from payline.operators.cleaning import EVENT_KEY, clean_rows, land, parse_fields
-from payline.operators.incremental import high_water_mark, null_safe_key_match, unseen_batches
+from payline.operators.incremental import high_water_mark, null_safe_key_match, small_enough, unseen_batches
 from payline.operators.series import series_window
 from payline.schemas import BRONZE_COLUMNS, RAW_COLUMNS, YIELD_RATIO
 
@@ -277,10 +277,13 @@ def exact_duplicate_rows(bronze: DataFrame) -> DataFrame:
 
 
 def _row_multiset_diff(raw: DataFrame, bronze: DataFrame) -> DataFrame:
-    """Per distinct twelve-column row value: copies in raw and in bronze (one shuffle, no join)."""
+    """Per distinct twelve-column row value: copies in raw and in bronze (one shuffle, no join).
+
+    Rows are dealt out by value before they are counted, so a task counts its share of the values and not all of a split.
+    """
     tagged = raw.select(*RAW_COLUMNS, F.lit(1).alias("_in_raw"), F.lit(0).alias("_in_bronze")).unionByName(
         bronze.select(*RAW_COLUMNS, F.lit(0).alias("_in_raw"), F.lit(1).alias("_in_bronze")))
-    return tagged.groupBy(*RAW_COLUMNS).agg(
+    return tagged.repartition(*RAW_COLUMNS).groupBy(*RAW_COLUMNS).agg(
         F.sum("_in_raw").alias("raw_copies"), F.sum("_in_bronze").alias("bronze_copies"))
 
 
@@ -299,11 +302,12 @@ def bronze_raw_reconciliation(bronze: DataFrame, raw: DataFrame) -> DataFrame:
 
 
 def rows_missing_from_landed_batches(raw: DataFrame, bronze: DataFrame) -> DataFrame:
-    """Raw rows filed under batch ids bronze holds, which bronze lacks; no load will add them."""
-    ids = bronze.where(F.col("_batch_id").isNotNull()).select("_batch_id").distinct()
-    in_landed = raw.join(ids, "_batch_id", "left_semi")
-    landed = bronze.join(ids, "_batch_id", "left_semi")
-    diff = _row_multiset_diff(in_landed, landed)
+    """Raw rows filed under batch ids bronze holds, which bronze lacks; no load will add them.
+
+    Only batches that both tables hold are compared, so bronze's older history stays where it is.
+    """
+    ids = small_enough(raw.select("_batch_id").distinct().join(bronze.select("_batch_id").distinct(), "_batch_id"))
+    diff = _row_multiset_diff(raw.join(ids, "_batch_id", "left_semi"), bronze.join(ids, "_batch_id", "left_semi"))
     return diff.where(F.col("raw_copies") > F.col("bronze_copies")).select(
         *RAW_COLUMNS, (F.col("raw_copies") - F.col("bronze_copies")).cast("bigint").alias("missing_copies"))
 

@@ -162,3 +162,12 @@ def test_calendar_changes_tell_added_moved_and_removed_payments(spark):
         ("BBB", "2025-05-01", False, "changed", "2025-05-07", "2025-05-10", "1", "1"),
         ("CCC", "2025-05-01", False, "removed", "2025-05-07", None, "1", None),
         (None, "2025-05-01", False, "changed", None, None, None, "3"), ("DDD", None, False, "added", None, None, None, None)])
+
+
+def test_row_comparison_counts_after_rows_are_dealt_out(spark, data_root):
+    from payline.operators.reports import _row_multiset_diff
+    from payline.plans import inputs
+
+    d = f"{data_root}/sf0.01"
+    plan = _row_multiset_diff(inputs.raw(spark, d), inputs.bronze_landed(spark, d))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
