@@ -2,12 +2,12 @@
 
 The winner is the first row of its key in a window ordered by the ordering
 columns and then every other column, all descending with NULL last, kept by
-``row_number() == 1``.  Spark plans that filter with a partial
-``WindowGroupLimit`` before the shuffle: every input partition sends at most
-one row per key, so a key delivered in every batch (a hot symbol re-sent
-thousands of times) shrinks before it moves, and no task holds a whole
-group.  The trailing columns break ties deterministically, so reruns pick
-the same row.
+``row_number() == 1``.  Spark plans that filter with a ``WindowGroupLimit``, so
+no task holds a whole group.  It runs once before the shuffle too, where every
+input partition sends at most one row per key but is sorted for that in full.
+Callers with large input partitions and few repeats in each deal the rows out by key
+first, which leaves one sort of a bounded share.  The trailing columns break ties
+deterministically, so reruns pick the same row.
 """
 
 from __future__ import annotations

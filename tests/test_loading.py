@@ -350,3 +350,11 @@ def test_repair_adds_only_the_missing_copies(spark, store):
     silver = {r.ex_date.isoformat(): str(r.dividend_adj) for r in store.read(jobs.SILVER, SILVER_SCHEMA).collect()}
     assert silver == {"2023-03-01": "0.200000", "2024-03-01": "0.100000", "2024-06-01": "0.400000"}
     assert jobs.repair_missed_rows(store, raw) == 0 and len(amounts(store)) == 7
+
+
+def test_events_are_dealt_out_before_they_are_sorted(spark, data_root):
+    from payline.plans import inputs
+
+    landed = inputs.bronze_landed(spark, f"{data_root}/sf0.01")
+    plan = jobs.build_silver(landed)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Sort" not in plan.split("Exchange")[1]
