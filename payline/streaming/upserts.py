@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from payline.operators.cleaning import EVENT_KEY, enrich, parse_fields
 from payline.operators.dedupe import keep_latest
 from payline.schemas import SILVER_SCHEMA, TYPED_COLUMNS
-from payline.sources.tables import TableStore
+from payline.sources.tables import TableStore, by_partition
 from payline.streaming.capture import EPOCH, LANDING, LANDING_SCHEMA, SUPERSEDED, SUPERSEDED_SCHEMA, landed_messages
 from payline.streaming.messages import POSITION
 
@@ -106,7 +106,7 @@ class SilverUpsert:
             rows = keep_latest(existing.unionByName(updates), EVENT_KEY, NEWEST_FIRST)
         else:
             rows = updates
-        store.overwrite_partitions(rows, STREAM_SILVER, ["ex_year"])
+        store.overwrite_partitions(by_partition(rows, ["ex_year"]), STREAM_SILVER, ["ex_year"])
 
 
 def start_stream_silver(spark: SparkSession, store: TableStore, checkpoint: str, available_now: bool = True):

@@ -358,3 +358,23 @@ def test_events_are_dealt_out_before_they_are_sorted(spark, data_root):
     landed = inputs.bronze_landed(spark, f"{data_root}/sf0.01")
     plan = jobs.build_silver(landed)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Sort" not in plan.split("Exchange")[1]
+
+
+def test_a_silver_load_shuffles_its_rows_once(spark, store, data_root, monkeypatch):
+    from payline.plans import inputs
+
+    plans, writer = [], store._writer
+
+    def planned(df, partition_by, arranged=False):
+        if partition_by == jobs.SILVER_PARTITIONS:
+            rows = df if arranged else df.hint("rebalance", *partition_by)
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return writer(df, partition_by, arranged)
+
+    monkeypatch.setattr(store, "_writer", planned)
+    landed = inputs.bronze_landed(spark, f"{data_root}/sf0.001")
+    earlier = landed.where("_ingested_at < '2024-06-01'")
+    jobs.load_silver(store, earlier, loaded_at=inputs.LOADED_AT)
+    jobs.load_silver(store, landed, loaded_at=inputs.LOADED_AT)
+    # A full load, the merged rows of an upsert, and the years they replace.
+    assert [plan.count("Exchange") for plan in plans] == [1, 1, 0]
