@@ -172,3 +172,10 @@ def test_withdrawn_batches_stay_out_of_silver(spark, store, monkeypatch, stopped
     rows.append(event("BBB", "2022-01-02", "4", _batch_id="next", _ingested_at=later))
     load()
     assert silver_amounts(store) == good | {("BBB", "2022-01-02"): 4.0}
+
+
+def test_events_are_not_copied_to_meet_purchases(spark):
+    silver = jobs.build_silver(bronze_df(spark, [event("AAA", "2024-02-01", "1")]))
+    purchases = spark.createDataFrame([(1, "AAA", 10.0, date(2023, 3, 8))], "account long, symbol string, shares double, bought date")
+    plan = earned_income(purchases, silver)._jdf.queryExecution().optimizedPlan().toString()
+    assert "explode" not in plan
