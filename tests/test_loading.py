@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from payline.operators.cleaning import land
 from payline.plans import jobs
 from payline.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
+from payline.sources import tables
 from tests.test_rules import BASE, raw_df
 
 T1 = datetime(2025, 1, 1, tzinfo=timezone.utc)
@@ -378,3 +379,42 @@ def test_a_silver_load_shuffles_its_rows_once(spark, store, data_root, monkeypat
     jobs.load_silver(store, landed, loaded_at=inputs.LOADED_AT)
     # A full load, the merged rows of an upsert, and the years they replace.
     assert [plan.count("Exchange") for plan in plans] == [1, 1, 0]
+
+
+@pytest.fixture
+def no_partition_shuffle(monkeypatch):
+    """Fail a write that would shuffle its rows to bring partitions together."""
+    def refuse(df, partition_by):
+        raise AssertionError(f"rows are shuffled by {partition_by}")
+
+    return lambda: monkeypatch.setattr(tables, "by_partition", refuse)
+
+
+def test_rows_that_lie_by_partition_are_recognised(spark):
+    rows = spark.range(0, 1000, 1, 4)
+    assert tables.lies_by_partition(rows.select((F.col("id") / 10).cast("int").alias("day")), ["day"])
+    assert not tables.lies_by_partition(rows.select((F.col("id") % 100).alias("day")), ["day"])
+
+
+def test_bronze_rows_in_order_of_arrival_are_not_shuffled(spark, store, no_partition_shuffle):
+    no_partition_shuffle()
+    rows = [ev("K1", "0.20", "b1", T1), ev("K2", "0.30", "b2", T2), ev("K3", "0.40", "b3", T3)]
+    jobs.load_bronze(store, raw_df(spark, rows[:1]).coalesce(1))
+    jobs.load_bronze(store, raw_df(spark, rows).coalesce(1))
+    assert amounts(store) == ["0.20", "0.30", "0.40"]
+
+
+def test_column_changes_leave_rows_where_they_lie(spark, store, no_partition_shuffle):
+    run(spark, store, [ev("K1", "0.20", "b1", T1), ev("K2", "0.30", "b1", T1)])
+    store.replace_via_copy(store.read(jobs.SILVER, SILVER_SCHEMA).drop("_source"), jobs.SILVER, jobs.SILVER_PARTITIONS)
+    no_partition_shuffle()
+    jobs.adopt_columns(store, jobs.SILVER, SILVER_SCHEMA, jobs.SILVER_PARTITIONS)
+    assert [r._source for r in store.read(jobs.SILVER, SILVER_SCHEMA).collect()] == [None, None]
+
+
+def test_a_withdrawal_leaves_other_rows_where_they_lie(spark, store, no_partition_shuffle):
+    run(spark, store, [ev("K1", "0.20", "b1", T1), ev("K2", "0.30", "b1", T1), ev("K1", "0.25", "b2", T2)])
+    no_partition_shuffle()
+    jobs.withdraw_batches(store, spark.createDataFrame([("b2",)], "_batch_id string"))
+    silver = {r.ex_date.isoformat(): str(r.dividend_adj) for r in store.read(jobs.SILVER, SILVER_SCHEMA).collect()}
+    assert silver == {"2023-03-01": "0.200000", "2024-03-01": "0.300000"}
